@@ -81,16 +81,21 @@ def overlay(*maps: Column) -> Column:
     for i, m in enumerate(parts):
         later = parts[i + 1:]
         if later:
-            m = F.map_filter(
-                m,
-                lambda k, _v, later=later: ~F.greatest(
-                    *[F.map_contains_key(x, k) for x in later], F.lit(False)
-                ),
-            )
+            m = F.map_filter(m, _not_in(later))
         out.append(m)
     return F.map_concat(*out) if len(out) > 1 else out[0]
 
 
+def _not_in(later: list[Column]):
+    def keep(k: Column, _v: Column) -> Column:
+        hit = F.map_contains_key(later[0], k)
+        for x in later[1:]:
+            hit = hit | F.map_contains_key(x, k)
+        return ~hit
+
+    return keep
+
+
 def single(key: str, value: Column) -> Column:
     """A one-entry ``map<string,string>``."""
     return F.create_map(F.lit(key), value.cast("string"))
