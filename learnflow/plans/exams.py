@@ -204,3 +204,62 @@ def exams_with_unknown_paper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exams whose paper is unknown (reject table of the course lookup)."""
     raw = _changes(spark, data_dir)
     return ex.exams_with_unknown_paper(ch.exam_rows(raw), raw)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+# Change-feed records that are JSON objects of site-database inserts into one
+# table, with a non-empty data object and an id; one per data.id (lowest seq).
+_FACT_INSERTS_SQL = """
+WITH src AS (
+  SELECT DISTINCT seq, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes
+), obj AS (
+  SELECT seq, j FROM src WHERE json_type(j) = 'OBJECT'
+), rows AS (
+  SELECT seq, j FROM obj
+  WHERE j->>'database' = 'edu' AND j->>'table' = '{table}' AND j->>'type' = 'insert'
+    AND json_type(j, '$.data') = 'OBJECT' AND json_array_length(json_keys(j, '$.data')) > 0
+    AND (j->'$.data'->>'id') IS NOT NULL
+), firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY j->'$.data'->>'id' ORDER BY seq) AS rn FROM rows
+)
+SELECT j->'$.data'->>'id' AS {id_name}, {fields},
+       CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'ts' AS BIGINT) END AS ts
+FROM firsts WHERE rn = 1
+"""
+
+EXAM_FACTS_SQL = _FACT_INSERTS_SQL.format(
+    table="test_exam",
+    id_name="exam_id",
+    fields=", ".join(f"j->'$.data'->>'{f}' AS {f}" for f in ("user_id", "paper_id", "score", "duration_sec", "submit_time")),
+)
+
+ANSWER_FACTS_SQL = _FACT_INSERTS_SQL.format(
+    table="test_exam_question",
+    id_name="answer_id",
+    fields=", ".join(
+        f"j->'$.data'->>'{f}' AS {f}"
+        for f in ("exam_id", "paper_id", "question_id", "user_id", "answer", "is_correct", "score", "create_time")
+    ),
+)
+
+PAPER_DAILY_ATTEMPTS_SQL = f"""
+WITH exams AS ({EXAM_FACTS_SQL}),
+scored AS (
+  SELECT *, TRY_CAST(trim(score) AS DOUBLE) AS s,
+         CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day
+  FROM exams WHERE paper_id IS NOT NULL AND user_id IS NOT NULL
+), usable AS (
+  SELECT *, CASE WHEN regexp_matches(score, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+                   AND s >= 0 THEN s END AS us
+  FROM scored
+), per_user AS (
+  SELECT day, paper_id, user_id, count(*) AS n, sum(us) AS ss, count(us) AS sn FROM usable GROUP BY ALL
+)
+SELECT day, paper_id, CAST(sum(n) AS BIGINT) AS attempts, CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS retake_users,
+       sum(ss) / nullif(sum(sn), 0) AS avg_score
+FROM per_user GROUP BY ALL
+"""

@@ -296,3 +296,84 @@ def land_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     df = parts[0].unionByName(parts[1]).dropDuplicates(["topic", "seq"])
     return df.withColumn("day", day_of_timestamp("kafka_ts"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+# Each distinct app-log record with its first failing check, or null if valid.
+_LOG_CHECKS_SQL = """
+SELECT seq, kafka_ts, value,
+  CASE
+    WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+    WHEN json_type(j, '$.common') IS DISTINCT FROM 'OBJECT'
+         OR coalesce(j->'$.common'->>'mid', '') = '' THEN 'no_mid'
+    WHEN json_type(j, '$.ts') IS NULL OR json_type(j, '$.ts') NOT IN ('BIGINT', 'UBIGINT')
+         OR CAST(j->>'ts' AS BIGINT) < 1000000000000 THEN 'bad_ts'
+  END AS reason,
+  j
+FROM (SELECT DISTINCT seq, kafka_ts, value,
+             CASE WHEN value IS NOT NULL AND json_valid(value) THEN value END AS j FROM app_logs)
+"""
+
+LOG_QUARANTINE_SQL = f"""
+SELECT seq, reason, kafka_ts FROM ({_LOG_CHECKS_SQL}) WHERE reason IS NOT NULL
+"""
+
+# Valid records, identical texts once under their lowest seq.
+_LOG_RECORDS_SQL = f"""
+SELECT min(seq) AS seq, any_value(j) AS j FROM ({_LOG_CHECKS_SQL}) WHERE reason IS NULL GROUP BY value
+"""
+
+DAILY_ACTIVE_DEVICES_SQL = f"""
+WITH r AS (
+  SELECT CAST(DATE '1970-01-01' + CAST(floor(CAST(j->>'ts' AS BIGINT) / 86400000) AS INTEGER) AS DATE) AS day,
+         j->'$.common'->>'mid' AS mid, nullif(j->'$.common'->>'uid', '') AS uid
+  FROM ({_LOG_RECORDS_SQL})
+)
+SELECT day, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT mid) AS BIGINT) AS devices,
+       CAST(count(DISTINCT uid) AS BIGINT) AS users
+FROM r GROUP BY day
+"""
+
+NEW_VISITOR_REPAIR_SQL = f"""
+WITH r AS (
+  SELECT seq, j->'$.common'->>'mid' AS mid, CAST(j->>'ts' AS BIGINT) AS ts, j->'$.common'->>'is_new' AS sent
+  FROM ({_LOG_RECORDS_SQL})
+), m AS (
+  SELECT *, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS DATE) AS day FROM r
+), k AS (
+  SELECT *, CASE WHEN sent = '1' THEN day WHEN sent = '0' THEN CAST(day - INTERVAL 1 DAY AS DATE) END AS mark FROM m
+), firsts AS (
+  SELECT mid, first(mark ORDER BY ts, seq) FILTER (WHERE mark IS NOT NULL) AS first_mark FROM k GROUP BY mid
+), f AS (
+  SELECT k.*, firsts.first_mark FROM k LEFT JOIN firsts USING (mid)
+)
+SELECT seq, mid, ts, sent AS is_new_sent,
+       CASE WHEN sent = '1' THEN CASE WHEN first_mark = day THEN '1' ELSE '0' END
+            WHEN sent = '0' THEN '0' ELSE sent END AS is_new
+FROM f
+"""
+
+PLAY_FLAGS_SQL = f"""
+WITH r AS (
+  SELECT seq, j->'$.common'->>'mid' AS mid, CAST(j->>'ts' AS BIGINT) AS ts,
+         j->'$.appVideo'->>'video_id' AS video_id, j->'$.appVideo'->>'play_sec' AS pt
+  FROM ({_LOG_RECORDS_SQL})
+  WHERE json_type(j, '$.start') IS DISTINCT FROM 'OBJECT' AND json_type(j, '$.appVideo') = 'OBJECT'
+), v AS (
+  SELECT seq, mid, ts, video_id, CAST(trim(pt) AS BIGINT) AS play_sec FROM r
+  WHERE video_id IS NOT NULL AND regexp_matches(pt, '^\\s*[+-]?[0-9]+\\s*$')
+), w AS (
+  SELECT *,
+    max(CASE WHEN play_sec > 20 THEN 1 ELSE 0 END) OVER (PARTITION BY mid ORDER BY ts, seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS armed,
+    lag(video_id) OVER (PARTITION BY mid ORDER BY ts, seq) AS prev_video,
+    lag(play_sec) OVER (PARTITION BY mid ORDER BY ts, seq) AS prev_sec
+  FROM v
+)
+SELECT seq, mid, ts, video_id, play_sec,
+  CAST(CASE WHEN play_sec > 20 OR (armed = 1 AND prev_video <> video_id AND prev_sec <= 20) THEN 1 ELSE 0 END AS INTEGER) AS is_play
+FROM w
+"""

@@ -1,0 +1,65 @@
+"""Queries against their DuckDB reference SQL on the small tables, and a sweep over odd rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import duckdb
+import pytest
+
+from learnflow.plans import exams, logs
+
+PAIRS = {
+    "exam_facts": (exams.exam_facts, exams.EXAM_FACTS_SQL),
+    "answer_facts": (exams.answer_facts, exams.ANSWER_FACTS_SQL),
+    "paper_daily_attempts": (exams.paper_daily_attempts, exams.PAPER_DAILY_ATTEMPTS_SQL),
+    "log_quarantine": (logs.log_quarantine, logs.LOG_QUARANTINE_SQL),
+    "daily_active_devices": (logs.daily_active_devices, logs.DAILY_ACTIVE_DEVICES_SQL),
+    "new_visitor_repair": (logs.new_visitor_repair, logs.NEW_VISITOR_REPAIR_SQL),
+    "play_flags": (logs.play_flags, logs.PLAY_FLAGS_SQL),
+}
+
+
+def _norm(rows):
+    out = []
+    for r in rows:
+        vals = []
+        for x in r:
+            if isinstance(x, float):
+                x = round(x, 9)
+            elif isinstance(x, dt.datetime) and x.tzinfo is not None:
+                x = x.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            vals.append(x)
+        out.append(tuple(vals))
+    return sorted(out, key=repr)
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in ("db_changes", "app_logs", "rule_changes", "lexicon"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    fn, sql = PAIRS[name]
+    got = _norm([tuple(r) for r in fn(spark, path).collect()])
+    want = _norm(_duck(path).sql(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_every_query_runs_on_odd_rows(spark, odd_dir):
+    names = [n for n in dir(exams) + dir(logs) if not n.startswith("_")]
+    modules = {n: getattr(exams, n, None) or getattr(logs, n) for n in names}
+    skip = {"read_table", "scan_earlier", "day_of_millis", "day_of_timestamp", "date", "question_stats_for_days"}
+    for name, fn in sorted(modules.items()):
+        if name in skip or not callable(fn) or name.isupper() or name[0].isupper():
+            continue
+        df = fn(spark, odd_dir)
+        df.collect()
