@@ -22,14 +22,16 @@ LOG_PARTS = ("common", "ts", "start", "page", "displays", "actions", "appVideo",
 SCAN_CHUNK_MILLIS = 3_600_000
 
 
-def parse_log_records(raw: DataFrame) -> DataFrame:
+def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every feed record with its parsed parts and the first reason it is invalid.
 
-    Columns: ``seq, kafka_ts, _vk*, reason, mid`` and the log parts. ``reason``
-    is null for valid records, else ``not_json``, ``no_mid`` or ``bad_ts``.
+    Columns: ``seq, kafka_ts, _vk*, reason, mid`` and the log parts (and the
+    raw ``value`` when asked). ``reason`` is null for valid records, else
+    ``not_json``, ``no_mid`` or ``bad_ts``.
     """
     parsed, is_object = parse_object(F.col("value"), LOG_SCHEMA)
-    df = raw.select("seq", "kafka_ts", *value_key("value"), parsed.alias("_j"), is_object.alias("_ok"))
+    kept = ["value"] if keep_value else []
+    df = raw.select("seq", "kafka_ts", *kept, *value_key("value"), parsed.alias("_j"), is_object.alias("_ok"))
     mid = F.col("_j.common")["mid"]
     ts = F.col("_j.ts")
     reason = (
@@ -38,7 +40,7 @@ def parse_log_records(raw: DataFrame) -> DataFrame:
         .when(ts.isNull() | (ts < MIN_EPOCH_MILLIS), F.lit(BAD_TS))
     )
     return df.select(
-        "seq", "kafka_ts", *VALUE_KEY_COLUMNS, reason.alias("reason"), mid.alias("mid"),
+        "seq", "kafka_ts", *kept, *VALUE_KEY_COLUMNS, reason.alias("reason"), mid.alias("mid"),
         *[F.col(f"_j.{p}").alias(p) for p in LOG_PARTS],
     )
 
