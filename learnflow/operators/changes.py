@@ -163,6 +163,15 @@ def latest_rows(raw: DataFrame, tables: list[str], types: tuple[str, ...] = UPSE
     ).select("table", "id", "_w.type", "_w.data")
 
 
+def latest_rows_with_order(raw: DataFrame, tables: list[str], types: tuple[str, ...] = UPSERT_TYPES) -> DataFrame:
+    """Latest change per (table, id) with its ordering: ``table, id, ts, seq, type, data``."""
+    df = site_changes(raw, tables=tables, types=types).where(F.col("data")["id"].isNotNull())
+    df = df.select("table", F.col("data")["id"].alias("id"), "seq", "ts", "type", "data")
+    return df.groupBy("table", "id").agg(
+        F.max_by(F.struct("ts", "seq", "type", "data"), F.struct("ts", "seq")).alias("_w")
+    ).select("table", "id", "_w.ts", "_w.seq", "_w.type", "_w.data")
+
+
 def dimension_attribute(raw: DataFrame, table: str, field: str, name: str) -> DataFrame:
     """One attribute of a dimension table: ``id, <name>`` from the latest change per id."""
     return latest_rows(raw, [table]).select("id", F.col("data")[field].alias(name))

@@ -284,3 +284,81 @@ def landed_records(feeds: dict[str, DataFrame], delay: str = "4 days") -> DataFr
         df = df.unionByName(p)
     df = df.withWatermark("kafka_ts", delay).dropDuplicates(["topic", "seq", "kafka_ts"])
     return df.withColumn("day", day_of_timestamp("kafka_ts"))
+
+
+# --------------------------------------------------------------------------
+# Course summary with lookups against dimensions kept current by the feed
+# --------------------------------------------------------------------------
+
+COURSE_DIMENSIONS = ("test_paper", "course_info")
+
+
+def start_dimension_changelog(changes: DataFrame, out: str, checkpoint: str, tables=COURSE_DIMENSIONS,
+                              available_now: bool = True) -> StreamingQuery:
+    """Append, per micro-batch, the newest change of each (table, id) of some dimension tables."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ch.latest_rows_with_order(batch, list(tables)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
+    return w.start()
+
+
+def current_attribute(spark: SparkSession, changelog: str, table: str, field: str, name: str) -> DataFrame:
+    """``id, <name>`` of the newest change per id in a dimension changelog."""
+    log = spark.read.parquet(changelog).where(F.col("table") == table)
+    latest = log.groupBy("id").agg(F.max_by("data", F.struct("ts", "seq")).alias("data"))
+    return latest.select("id", F.col("data")[field].alias(name))
+
+
+def start_coursed_exams(changes: DataFrame, changelog: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                        available_now: bool = True) -> StreamingQuery:
+    """Scored exams with the course of their paper, looked up in the current dimensions per micro-batch.
+
+    Exams whose paper has no course go to ``out/../quarantine``.
+    """
+    exams = ex.scored_exams(exam_fact_stream(changes, delay)).drop("event_time")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        papers = current_attribute(spark, changelog, "test_paper", "course_id", "course_id").withColumnRenamed("id", "paper_id")
+        joined = batch.join(papers, "paper_id", "left")
+        joined.where(F.col("course_id").isNotNull()).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        joined.where(F.col("course_id").isNull()).write.mode("overwrite").parquet(f"{out}_quarantine/batch={batch_id}")
+
+    w = exams.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
+    return w.start()
+
+
+def course_stats_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Daily course summary over coursed exams: last attempt per user and day, then per course."""
+    df = coursed.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    last = df.groupBy(F.window("event_time", "1 day"), "course_id", "user_id").agg(
+        F.max_by(F.struct("score_value", "duration_value"), F.struct("ts", "seq")).alias("_w")
+    )
+    out = last.groupBy(F.window(F.window_time("window"), "1 day"), "course_id").agg(
+        F.count(F.lit(1)).alias("number_exam"),
+        F.avg("_w.score_value").alias("average_score"),
+        F.avg("_w.duration_value").alias("average_duration"),
+    )
+    return out.select(*_bounds(), "course_id", "number_exam", "average_score", "average_duration")
+
+
+def start_course_stats(coursed: DataFrame, changelog: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                       available_now: bool = True) -> StreamingQuery:
+    """Append each closed day of the course summary, named with the course names known at emit time."""
+    stats = course_stats_stream(coursed, delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        names = current_attribute(batch.sparkSession, changelog, "course_info", "course_name", "course_name")
+        rows = batch.join(names.withColumnRenamed("id", "course_id"), "course_id", "left").select(
+            "stt", "edt", "course_id", "course_name", "number_exam", "average_score", "average_duration",
+            emit_millis().alias("ts"),
+        )
+        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    w = stats.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
+    return w.start()
