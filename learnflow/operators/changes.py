@@ -110,7 +110,12 @@ ANSWER_FIELDS = ("exam_id", "paper_id", "question_id", "user_id", "answer", "is_
 
 
 def fact_rows(
-    raw: DataFrame, table: str, id_name: str, fields: tuple[str, ...], ts_range: tuple[int, int] | None = None
+    raw: DataFrame,
+    table: str,
+    id_name: str,
+    fields: tuple[str, ...],
+    ts_range: tuple[int, int] | None = None,
+    with_arrival: bool = False,
 ) -> DataFrame:
     """Inserted rows of one table as an append-only fact table.
 
@@ -119,29 +124,31 @@ def fact_rows(
     seq keeps its lowest seq. Fields stay text, as sent. ``ts_range``
     (epoch seconds, end exclusive) keeps only changes committed in it; it is
     applied before the de-duplication, which repeats of one message share.
+    ``with_arrival`` adds the record's ``kafka_ts``.
     """
     df = site_changes(raw, tables=[table], types=("insert",)).where(
         (F.size("data") > 0) & F.col("data")["id"].isNotNull()
     )
     if ts_range is not None:
         df = df.where((F.col("ts") >= ts_range[0]) & (F.col("ts") < ts_range[1]))
+    arrival = ["kafka_ts"] if with_arrival else []
     df = df.select(
         "seq",
-        "kafka_ts",
+        *arrival,
         "ts",
         F.col("data")["id"].alias(id_name),
         *[F.col("data")[f].alias(f) for f in fields],
     )
-    return keep_lowest_seq(df, [id_name], [id_name, "kafka_ts", "ts", *fields])
+    return keep_lowest_seq(df, [id_name], [id_name, *arrival, "ts", *fields])
 
 
-def exam_rows(raw: DataFrame) -> DataFrame:
-    """Submitted exams: ``seq, kafka_ts, ts, exam_id, user_id, paper_id, score, duration_sec, submit_time``."""
-    return fact_rows(raw, "test_exam", "exam_id", EXAM_FIELDS)
+def exam_rows(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """Submitted exams: ``seq, ts, exam_id, user_id, paper_id, score, duration_sec, submit_time`` (and ``kafka_ts``)."""
+    return fact_rows(raw, "test_exam", "exam_id", EXAM_FIELDS, with_arrival=with_arrival)
 
 
 def answer_rows(raw: DataFrame, ts_range: tuple[int, int] | None = None) -> DataFrame:
-    """Answered questions: ``seq, kafka_ts, ts, answer_id`` and the answer fields."""
+    """Answered questions: ``seq, ts, answer_id`` and the answer fields."""
     return fact_rows(raw, "test_exam_question", "answer_id", ANSWER_FIELDS, ts_range)
 
 

@@ -252,7 +252,7 @@ def late_rows(spark: SparkSession, data_dir: str, chunk_millis: int = ARRIVAL_CH
     over the whole feed, computed with a chunked scan over arrival time so
     that no single task holds the feed.
     """
-    exams = ch.exam_rows(_changes(spark, data_dir)).select(
+    exams = ch.exam_rows(_changes(spark, data_dir), with_arrival=True).select(
         F.lit("exam").alias("source"),
         F.col("exam_id").alias("record_id"),
         "kafka_ts",
