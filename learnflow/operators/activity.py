@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.functions import day_of_millis, read_whole
+from learnflow.operators.exams import distinct_estimate
 from learnflow.operators.logs import no_start
 
 
@@ -24,12 +25,11 @@ def daily_active_devices(records: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_devices_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact records and a HyperLogLog++ estimate of distinct devices."""
-    out = _day(records).groupBy("day").agg(
-        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("mid", rsd).alias("devices_est")
+def daily_active_devices_approx(records: DataFrame) -> DataFrame:
+    """Per day: exact records and a sketch estimate of distinct devices."""
+    return _day(records).groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"), distinct_estimate(F.col("mid")).alias("devices_est")
     )
-    return out.select("day", "records", F.col("devices_est").cast("double"))
 
 
 def daily_new_visitors(repaired: DataFrame) -> DataFrame:

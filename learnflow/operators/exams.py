@@ -174,21 +174,25 @@ def question_daily_stats_compat(answers: DataFrame) -> DataFrame:
     )
 
 
-def question_users_approx(answers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per question and day: exact attempts and HyperLogLog++ estimates of users and correct users."""
+def distinct_estimate(col, lg_k: int = 14):
+    """HyperLogLog estimate of distinct values (DataSketches, 2^lg_k buckets).
+
+    lg_k 14 gives a relative standard error near 0.8%; small groups stay in
+    the sketch's exact list mode. Sketches are merged in partial
+    aggregation, so a group's shuffle cost is bounded by the sketch size.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
+
+
+def question_users_approx(answers: DataFrame) -> DataFrame:
+    """Per question and day: exact attempts and sketch estimates of users and correct users."""
     df = answered(answers)
     out = df.groupBy("day", "question_id").agg(
         F.count(F.lit(1)).alias("answer_times"),
-        F.approx_count_distinct("user_id", rsd).alias("users_est"),
-        F.approx_count_distinct(F.when(F.col("correct"), F.col("user_id")), rsd).alias("correct_users_est"),
-    )
-    return out.select(
-        "day",
-        "question_id",
-        "answer_times",
-        F.col("users_est").cast("double"),
-        F.col("correct_users_est").cast("double"),
+        distinct_estimate(F.col("user_id")).alias("users_est"),
+        distinct_estimate(F.when(F.col("correct"), F.col("user_id"))).alias("correct_users_est"),
     )
+    return out.select("day", "question_id", "answer_times", "users_est", "correct_users_est")
 
 
 def first_answer_flags(answers: DataFrame) -> DataFrame:

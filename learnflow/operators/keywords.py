@@ -10,12 +10,8 @@ longest match first, left to right.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from learnflow.functions import day_of_millis
 from learnflow.operators.logs import no_start
@@ -27,14 +23,14 @@ HAN_RUN = r"[\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{20000}-\x{323AF}]+"
 STOP_KIND = "stop"
 
 
-@F.pandas_udf(T.StringType())
-def _nfkc_lower(text: pd.Series) -> pd.Series:
-    return text.map(lambda t: unicodedata.normalize("NFKC", t).lower(), na_action="ignore")
+# ICU's static NFKC entry point (compose with compatibility mapping); ICU4J
+# ships with Spark, and ``reflect`` keeps the call inside the JVM.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def normalise(text: Column) -> Column:
-    """NFKC-normalised, lower-cased text (Arrow-batched; Spark has no NFKC built-in)."""
-    return _nfkc_lower(text)
+    """NFKC-normalised, lower-cased text."""
+    return F.lower(F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), text, F.lit(True)))
 
 
 def searches(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from learnflow.functions import day_end_text, day_of_millis, day_start_text, emit_millis, read_whole
 from learnflow.operators.changes import dimension_attribute
+from learnflow.operators.exams import distinct_estimate
 from learnflow.operators.logs import SCAN_CHUNK_MILLIS, log_records, no_start
 from learnflow.operators.sequence import scan_earlier
 
@@ -125,13 +126,12 @@ def chapter_daily_stats(flagged: DataFrame, raw_changes: DataFrame) -> DataFrame
     )
 
 
-def chapter_viewers_approx(beats: DataFrame, raw_changes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per chapter and day: exact heartbeats and a HyperLogLog++ estimate of distinct devices."""
+def chapter_viewers_approx(beats: DataFrame, raw_changes: DataFrame) -> DataFrame:
+    """Per chapter and day: exact heartbeats and a sketch estimate of distinct devices."""
     df = with_chapter(beats, raw_changes).withColumn("day", day_of_millis("ts"))
-    out = df.groupBy("day", "chapter_id").agg(
-        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("mid", rsd).alias("viewers_est")
+    return df.groupBy("day", "chapter_id").agg(
+        F.count(F.lit(1)).alias("records"), distinct_estimate(F.col("mid")).alias("viewers_est")
     )
-    return out.select("day", "chapter_id", "records", F.col("viewers_est").cast("double"))
 
 
 def video_with_chapter(beats: DataFrame, raw_changes: DataFrame) -> DataFrame:
