@@ -38,8 +38,14 @@ def parse_change_records(raw: DataFrame) -> DataFrame:
 
     Columns: ``seq, kafka_ts, is_object, database, table, type, ts,
     event_time, data, old``. Records that are not JSON objects keep
-    ``is_object = false`` and null fields.
+    ``is_object = false`` and null fields. A table already parsed by
+    :func:`learnflow.plans.ods.run_ods` (no ``value`` column) passes through.
     """
+    if "value" not in raw.columns:
+        return raw.select(
+            "seq", "kafka_ts", F.lit(True).alias("is_object"),
+            "database", "table", "type", "ts", "event_time", "data", "old",
+        )
     parsed, is_object = parse_object(F.col("value"), CHANGE_SCHEMA)
     df = raw.select("seq", "kafka_ts", parsed.alias("_j"), is_object.alias("is_object"))
     return df.select(
@@ -255,13 +261,22 @@ def routing_rules(raw_rules: DataFrame, sink_type: str | None = None) -> DataFra
     )
 
 
+# Largest rule set joined by broadcast; a larger one is joined by shuffle.
+MAX_BROADCAST_RULES = 100_000
+
+
 def route(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each change with its table's rule and keep only the rule's columns.
 
-    The rule set holds one row per routed source table, so it is small and
-    joined by broadcast; unmatched changes are dropped.
+    The rule set holds one row per routed source table. Its size is checked
+    (a count over the small rule feed) and it is broadcast when within
+    :data:`MAX_BROADCAST_RULES`, so the change side is never shuffled for
+    routing; beyond that the join is left to the planner. Unmatched changes
+    are dropped.
     """
-    joined = candidates.join(F.broadcast(rules), candidates["table"] == rules["source_table"])
+    small = rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES
+    side = F.broadcast(rules) if small else rules
+    joined = candidates.join(side, candidates["table"] == rules["source_table"])
     return joined.withColumn(
         "data", F.map_filter("data", lambda k, _v: F.array_contains(F.col("columns"), k))
     )

@@ -54,8 +54,12 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def log_records(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Valid records, identical texts once (lowest seq), with ``seq`` and ``columns``.
 
-    Only the requested columns travel through the de-duplicating shuffle.
+    Only the requested columns travel through the de-duplicating shuffle. A
+    table of records already validated and de-duplicated by
+    :func:`learnflow.plans.ods.run_ods` (no ``value`` column) is only projected.
     """
+    if "value" not in raw.columns:
+        return raw.select("seq", *columns)
     valid = parse_log_records(raw).where(F.col("reason").isNull())
     return keep_lowest_seq(valid, VALUE_KEY_COLUMNS, ["seq", *columns])
 
