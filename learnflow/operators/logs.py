@@ -205,3 +205,49 @@ def repair_new_visitors_compat(records: DataFrame, chunk_millis: int = SCAN_CHUN
         lasts={"prev_mark": (F.col("mark"), F.col("mark").isNotNull())},
     )
     return df.withColumn("is_new", _repaired(F.col("is_new_sent"), F.col("day"), F.col("prev_mark")))
+
+
+# --------------------------------------------------------------------------
+# The whole split
+# --------------------------------------------------------------------------
+
+SPLIT_OUTPUTS = ("start", "page", "display", "action", "video", "error")
+
+
+def with_repaired_flag(records: DataFrame) -> DataFrame:
+    """Put the repaired ``is_new`` back into ``common`` (records from :func:`repair_new_visitors`)."""
+    return records.withColumn(
+        "common",
+        F.when(F.col("common").isNotNull(), overlay(F.col("common"), single("is_new", F.col("is_new")))),
+    )
+
+
+def split_outputs(records: DataFrame) -> dict[str, DataFrame]:
+    """The six outputs of validated (and repaired) log records."""
+    return {
+        "start": start_output(records),
+        "page": page_output(records),
+        "display": display_output(records),
+        "action": action_output(records),
+        "video": video_output(records),
+        "error": error_output(records),
+    }
+
+
+def tagged_split(outputs: dict[str, DataFrame]) -> DataFrame:
+    """The six outputs as one table: ``output, seq, pos, mid, ts, fields``.
+
+    Error rows carry common, then ts, then the error payload in ``fields``;
+    ``pos`` is the item position for displays and actions, else null.
+    """
+    parts = []
+    for name, df in outputs.items():
+        if name == "error":
+            df = df.select("seq", "mid", "ts", overlay(F.col("common"), _ts_map(F.col("ts")), F.col("err")).alias("fields"))
+        if "pos" not in df.columns:
+            df = df.withColumn("pos", F.lit(None).cast("int"))
+        parts.append(df.select(F.lit(name).alias("output"), "seq", "pos", "mid", "ts", "fields"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -80,22 +80,8 @@ def run_log_split(spark: SparkSession, data_dir: str, out: str) -> None:
     raw = read_table(spark, data_dir, "app_logs")
     write_table(lg.quarantine(raw), f"{out}/quarantine")
     records = lg.log_records(raw, ["mid", *lg.LOG_PARTS])
-    repaired = lg.repair_new_visitors(records)
-    repaired = repaired.withColumn(
-        "common", F.when(F.col("common").isNotNull(), F.map_concat(
-            F.map_filter("common", lambda k, _v: k != "is_new"),
-            F.create_map(F.lit("is_new"), F.col("is_new")),
-        ))
-    ).checkpoint(eager=True)
-    outputs = {
-        "start": lg.start_output(repaired),
-        "page": lg.page_output(repaired),
-        "display": lg.display_output(repaired),
-        "action": lg.action_output(repaired),
-        "video": lg.video_output(repaired),
-        "error": lg.error_output(repaired),
-    }
-    for name, df in outputs.items():
+    repaired = lg.with_repaired_flag(lg.repair_new_visitors(records)).checkpoint(eager=True)
+    for name, df in lg.split_outputs(repaired).items():
         write_table(df, f"{out}/{name}")
 
 

@@ -94,6 +94,12 @@ def log_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.error_output(_records(spark, data_dir, "mid", "ts", "common", "start", "err"))
 
 
+def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated logs with repaired new-visitor flags, split six ways, as one tagged table."""
+    records = lg.repair_new_visitors(_records(spark, data_dir, "mid", *lg.LOG_PARTS))
+    return lg.tagged_split(lg.split_outputs(lg.with_repaired_flag(records)))
+
+
 def new_visitor_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log record with its new-visitor flag corrected (first day only)."""
     df = lg.repair_new_visitors(_records(spark, data_dir, "mid", "ts", "common"))

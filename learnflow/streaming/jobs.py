@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from learnflow.functions import day_end_text, day_of_timestamp, day_start_text, emit_millis, overlay, single
+from learnflow.functions import day_end_text, day_of_timestamp, day_start_text, emit_millis
 from learnflow.operators import changes as ch
 from learnflow.operators import exams as ex
 from learnflow.operators import logs as lg
@@ -163,23 +163,14 @@ def chapter_stats_stream(flagged: DataFrame, chapters: DataFrame, delay: str = D
     )
 
 
-LOG_OUTPUTS = ("start", "page", "display", "action", "video", "error")
+LOG_OUTPUTS = lg.SPLIT_OUTPUTS
 
 
 def split_batch(repaired: DataFrame) -> dict[str, DataFrame]:
     """The six outputs of one micro-batch of repaired records (``seq, is_new, value``)."""
     parsed = lg.parse_log_records(repaired.select("seq", F.lit(None).cast("timestamp").alias("kafka_ts"), "value"))
-    records = parsed.join(repaired.select("seq", "is_new"), "seq").withColumn(
-        "common", overlay(F.col("common"), single("is_new", F.col("is_new")))
-    )
-    return {
-        "start": lg.start_output(records),
-        "page": lg.page_output(records),
-        "display": lg.display_output(records),
-        "action": lg.action_output(records),
-        "video": lg.video_output(records),
-        "error": lg.error_output(records),
-    }
+    records = parsed.join(repaired.select("seq", "is_new"), "seq")
+    return lg.split_outputs(lg.with_repaired_flag(records))
 
 
 # --------------------------------------------------------------------------
