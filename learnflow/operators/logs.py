@@ -234,20 +234,47 @@ def split_outputs(records: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def tagged_split(outputs: dict[str, DataFrame]) -> DataFrame:
-    """The six outputs as one table: ``output, seq, pos, mid, ts, fields``.
-
-    Error rows carry common, then ts, then the error payload in ``fields``;
-    ``pos`` is the item position for displays and actions, else null.
+def tagged_split(records: DataFrame) -> DataFrame:
+    """All six outputs of validated records as one table: ``output, seq, pos, mid, ts, fields``.
+
+    One pass: each record builds the array of its output rows (a start row;
+    or a page, video and error row and one row per display and action), and
+    a single ``explode`` turns them into rows, so the records are read,
+    parsed and repaired once for all six outputs. Error rows carry common,
+    then ts, then the error payload in ``fields``; ``pos`` is the item
+    position for displays and actions, else null; ``ts`` is an action's own
+    time when it has one.
     """
-    parts = []
-    for name, df in outputs.items():
-        if name == "error":
-            df = df.select("seq", "mid", "ts", overlay(F.col("common"), _ts_map(F.col("ts")), F.col("err")).alias("fields"))
-        if "pos" not in df.columns:
-            df = df.withColumn("pos", F.lit(None).cast("int"))
-        parts.append(df.select(F.lit(name).alias("output"), "seq", "pos", "mid", "ts", "fields"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ts = F.col("ts")
+    common = F.col("common")
+    none = F.lit(None).cast("int")
+
+    def row(name, pos, at, fields):
+        return F.struct(F.lit(name).alias("output"), pos.alias("pos"), at.alias("ts"), fields.alias("fields"))
+
+    def one(cond, name, fields):
+        return F.when(cond, F.array(row(name, none, ts, fields)))
+
+    not_start = F.col("start").isNull()
+    displays = F.transform(
+        F.coalesce(F.col("displays"), F.array().cast("array<map<string,string>>")),
+        lambda d, i: row("display", i, ts, overlay(d, _ts_map(ts), common)),
+    )
+
+    def action_row(a, i):
+        at = F.coalesce(read_whole(a["ts"]), ts)
+        return row("action", i, at, overlay(a, _ts_map(at), common))
+
+    actions = F.transform(F.coalesce(F.col("actions"), F.array().cast("array<map<string,string>>")), action_row)
+    parts = [
+        one(~not_start, "start", overlay(common, _ts_map(ts), F.col("start"))),
+        one(not_start & F.col("page").isNotNull(), "page", overlay(common, _ts_map(ts), F.col("page"))),
+        F.when(not_start, displays),
+        F.when(not_start, actions),
+        one(not_start & F.col("appVideo").isNotNull(), "video", overlay(common, _ts_map(ts), F.col("appVideo"))),
+        one(not_start & F.col("err").isNotNull(), "error", overlay(common, _ts_map(ts), F.col("err"))),
+    ]
+    rows = F.flatten(F.filter(F.array(*parts), lambda x: x.isNotNull()))
+    out = records.select("seq", "mid", F.explode(rows).alias("r"))
+    return out.select(F.col("r.output").alias("output"), "seq", F.col("r.pos").alias("pos"), "mid",
+                      F.col("r.ts").alias("ts"), F.col("r.fields").alias("fields"))

@@ -97,7 +97,7 @@ def log_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated logs with repaired new-visitor flags, split six ways, as one tagged table."""
     records = lg.repair_new_visitors(_records(spark, data_dir, "mid", *lg.LOG_PARTS))
-    return lg.tagged_split(lg.split_outputs(lg.with_repaired_flag(records)))
+    return lg.tagged_split(lg.with_repaired_flag(records))
 
 
 def new_visitor_repair(spark: SparkSession, data_dir: str) -> DataFrame:

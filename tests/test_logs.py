@@ -122,3 +122,20 @@ def test_keywords_plain_and_dictionary(spark):
     )
     cut = sorted((r.seq, r.keyword) for r in kw.dictionary_keywords(searched, lexicon).collect())
     assert cut == [(0, "spark"), (0, "大数据"), (0, "实战"), (1, "flink"), (1, "kafka"), (2, "入门教程"), (2, "数据仓库")]
+
+
+def test_tagged_split_equals_the_six_outputs(spark, small_dir):
+    from learnflow.plans import logs as plans
+
+    tagged = plans.log_split(spark, small_dir)
+    counts = {r.output: r.n for r in tagged.groupBy("output").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts["display"] == plans.log_display(spark, small_dir).count()
+    assert counts["action"] == plans.log_action(spark, small_dir).count()
+    assert counts["start"] == plans.log_start(spark, small_dir).count()
+    assert counts["error"] == plans.log_error(spark, small_dir).count()
+    actions = {(r.seq, r.pos): r.ts for r in plans.log_action(spark, small_dir).collect()}
+    for r in tagged.where("output = 'action'").collect():
+        assert actions[(r.seq, r.pos)] == r.ts
+    repaired = {r.seq: r.is_new for r in plans.new_visitor_repair(spark, small_dir).collect()}
+    for r in tagged.where("output = 'page'").collect():
+        assert r.fields.get("is_new") == repaired[r.seq]
