@@ -25,7 +25,8 @@ from learnflow.operators import changes as ch
 from learnflow.operators import exams as ex
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
-from learnflow.sources.feeds import VALUE_KEY_COLUMNS
+from learnflow.sinks.files import write_batch
+from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, parse_object
 from learnflow.streaming import state as st
 
 DEFAULT_DELAY = "0 seconds"
@@ -166,11 +167,17 @@ def chapter_stats_stream(flagged: DataFrame, chapters: DataFrame, delay: str = D
 LOG_OUTPUTS = lg.SPLIT_OUTPUTS
 
 
-def split_batch(repaired: DataFrame) -> dict[str, DataFrame]:
-    """The six outputs of one micro-batch of repaired records (``seq, is_new, value``)."""
-    parsed = lg.parse_log_records(repaired.select("seq", F.lit(None).cast("timestamp").alias("kafka_ts"), "value"))
-    records = parsed.join(repaired.select("seq", "is_new"), "seq")
-    return lg.split_outputs(lg.with_repaired_flag(records))
+def split_stream(repaired: DataFrame) -> DataFrame:
+    """The six outputs of repaired records (``seq, is_new, value``) as one tagged stream.
+
+    The records were validated before the repair; their text is parsed
+    again here (a stateless step) to rebuild the log parts.
+    """
+    parsed, _ = parse_object(F.col("value"), LOG_SCHEMA)
+    records = repaired.select("seq", "is_new", parsed.alias("_j")).select(
+        "seq", "is_new", F.col("_j.common")["mid"].alias("mid"), *[F.col(f"_j.{p}").alias(p) for p in lg.LOG_PARTS]
+    )
+    return lg.tagged_split(lg.with_repaired_flag(records))
 
 
 # --------------------------------------------------------------------------
@@ -190,19 +197,8 @@ def start_to_files(df: DataFrame, out: str, checkpoint: str, partition_by: list[
 
 
 def start_split(repaired: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Fan repaired log records out to six folders, one per output, per micro-batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, df in split_batch(batch).items():
-                df.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    w = repaired.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
-    return w.start()
+    """Fan repaired log records out to six folders (``out/output=<name>``) with the exactly-once file sink."""
+    return start_to_files(split_stream(repaired), out, checkpoint, partition_by=["output"], available_now=available_now)
 
 
 def start_chapter_stats(flagged: DataFrame, raw_changes_reader, out: str, checkpoint: str,
@@ -217,7 +213,7 @@ def start_chapter_stats(flagged: DataFrame, raw_changes_reader, out: str, checkp
             "stt", "edt", "chapter_id", "chapter_name", "number_playback", "duration_playback", "views",
             "duration_capita", emit_millis().alias("ts"),
         )
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_batch(rows, f"{out}/batch={batch_id}")
 
     w = stats.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
@@ -243,7 +239,7 @@ def start_dimension_sync(changes: DataFrame, rules_reader, out: str, checkpoint:
         newest = routed.groupBy("sink_table", "rule_seq", "pk").agg(
             F.max_by(F.struct("columns", "data", "ts", "seq"), F.struct("ts", "seq")).alias("_w")
         ).select("sink_table", "rule_seq", "pk", "_w.columns", "_w.data", "_w.ts", "_w.seq")
-        newest.write.mode("overwrite").parquet(f"{out}/changelog/batch={batch_id}")
+        write_batch(newest, f"{out}/changelog/batch={batch_id}")
 
     w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
@@ -289,7 +285,7 @@ def start_dimension_changelog(changes: DataFrame, out: str, checkpoint: str, tab
     """Append, per micro-batch, the newest change of each (table, id) of some dimension tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ch.latest_rows_with_order(batch, list(tables)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_batch(ch.latest_rows_with_order(batch, list(tables)), f"{out}/batch={batch_id}")
 
     w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
@@ -315,8 +311,8 @@ def start_coursed_exams(changes: DataFrame, changelog: str, out: str, checkpoint
         spark = batch.sparkSession
         papers = current_attribute(spark, changelog, "test_paper", "course_id", "course_id").withColumnRenamed("id", "paper_id")
         joined = batch.join(papers, "paper_id", "left")
-        joined.where(F.col("course_id").isNotNull()).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        joined.where(F.col("course_id").isNull()).write.mode("overwrite").parquet(f"{out}_quarantine/batch={batch_id}")
+        write_batch(joined.where(F.col("course_id").isNull()), f"{out}_quarantine/batch={batch_id}")
+        write_batch(joined.where(F.col("course_id").isNotNull()), f"{out}/batch={batch_id}")
 
     w = exams.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
@@ -348,7 +344,7 @@ def start_course_stats(coursed: DataFrame, changelog: str, out: str, checkpoint:
             "stt", "edt", "course_id", "course_name", "number_exam", "average_score", "average_duration",
             emit_millis().alias("ts"),
         )
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_batch(rows, f"{out}/batch={batch_id}")
 
     w = stats.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")

@@ -33,7 +33,17 @@ def test_log_split_writes_six_outputs(spark, small_dir):
 
 
 def test_route_facts_one_folder_per_sink(spark, small_dir):
-    out = tempfile.mkdtemp(prefix="learnflow-route-")
+    out = os.path.join(tempfile.mkdtemp(prefix="learnflow-route-"), "routed")
     jobs.run_route_facts(spark, small_dir, out)
     sinks = {r.sink_table for r in exams.route_fact_rows(spark, small_dir).select("sink_table").distinct().collect()}
     assert {d.split("=", 1)[1] for d in os.listdir(out) if "=" in d} == sinks
+
+
+def test_writers_never_replace_an_existing_table(spark, small_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    out = tempfile.mkdtemp(prefix="learnflow-keep-")
+    jobs.run_exam_facts(spark, small_dir, out)
+    with pytest.raises(AnalysisException):
+        jobs.run_exam_facts(spark, small_dir, out)
