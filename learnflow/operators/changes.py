@@ -334,7 +334,8 @@ def dimension_rows(raw: DataFrame, raw_rules: DataFrame) -> DataFrame:
     """
     routed = route(dimension_candidates(raw), routing_rules(raw_rules, "dim"))
     keyed = routed.select(
-        "sink_table", "columns", F.col("data")[F.col("pk_name")].alias("pk"), "ts", "seq", "data"
+        "sink_table", F.array_distinct("columns").alias("columns"), F.col("data")[F.col("pk_name")].alias("pk"),
+        "ts", "seq", "data",
     ).where(F.col("pk").isNotNull())
     latest = keyed.groupBy("sink_table", "pk").agg(
         F.max_by(F.struct("columns", "data"), F.struct("ts", "seq")).alias("_w")

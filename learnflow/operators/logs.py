@@ -64,10 +64,6 @@ def log_records(raw: DataFrame, columns: list[str]) -> DataFrame:
     return keep_lowest_seq(valid, VALUE_KEY_COLUMNS, ["seq", *columns])
 
 
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", day_of_millis("ts"))
-
-
 def no_start(df: DataFrame) -> DataFrame:
     """Records that are not start records (start records feed only the start output)."""
     return df.where(F.col("start").isNull())

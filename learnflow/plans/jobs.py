@@ -57,6 +57,18 @@ def run_chapter_summary(spark: SparkSession, data_dir: str, out: str) -> None:
     write_table(logs.heartbeats_without_chapter(spark, data_dir), f"{out}/quarantine_video_without_chapter")
 
 
+def run_exam_with_course(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Exams enriched with their course, and the exams whose paper is unknown."""
+    write_table(exams.exam_with_course(spark, data_dir), f"{out}/exam_with_course")
+    write_table(exams.exams_with_unknown_paper(spark, data_dir), f"{out}/reject_exam_unknown_paper")
+
+
+def run_video_with_chapter(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Heartbeats enriched with their chapter, and the heartbeats whose video is unknown."""
+    write_table(logs.video_with_chapter(spark, data_dir), f"{out}/video_with_chapter")
+    write_table(logs.heartbeats_with_unknown_video(spark, data_dir), f"{out}/reject_video_unknown")
+
+
 def run_route_facts(spark: SparkSession, data_dir: str, out: str) -> None:
     """Changes routed by fact-type rules, one folder per sink table."""
     write_per_sink(exams.route_fact_rows(spark, data_dir), out)

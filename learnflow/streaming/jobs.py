@@ -234,7 +234,8 @@ def start_dimension_sync(changes: DataFrame, rules_reader, out: str, checkpoint:
         rules = ch.routing_rules(rules_reader(), "dim")
         cands = ch.dimension_candidates(batch)
         routed = ch.route(cands, rules).select(
-            "sink_table", "rule_seq", "columns", F.col("data")[F.col("pk_name")].alias("pk"), "ts", "seq", "data"
+            "sink_table", "rule_seq", F.array_distinct("columns").alias("columns"),
+            F.col("data")[F.col("pk_name")].alias("pk"), "ts", "seq", "data",
         ).where(F.col("pk").isNotNull())
         newest = routed.groupBy("sink_table", "rule_seq", "pk").agg(
             F.max_by(F.struct("columns", "data", "ts", "seq"), F.struct("ts", "seq")).alias("_w")

@@ -47,3 +47,18 @@ def test_writers_never_replace_an_existing_table(spark, small_dir):
     jobs.run_exam_facts(spark, small_dir, out)
     with pytest.raises(AnalysisException):
         jobs.run_exam_facts(spark, small_dir, out)
+
+
+def test_every_writer_job_runs(spark, small_dir):
+    import inspect
+
+    out = tempfile.mkdtemp(prefix="learnflow-all-")
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if not name.startswith("run_") or fn.__module__ != jobs.__name__:
+            continue
+        target = os.path.join(out, name)
+        if name == "run_question_backfill":
+            fn(spark, small_dir, target, "2025-09-10", "2025-09-12")
+        else:
+            fn(spark, small_dir, target)
+        assert os.listdir(target)
