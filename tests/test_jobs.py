@@ -62,3 +62,14 @@ def test_every_writer_job_runs(spark, small_dir):
         else:
             fn(spark, small_dir, target)
         assert os.listdir(target)
+
+
+def test_replayed_batch_is_written_once(spark):
+    from learnflow.sinks.files import write_batch
+
+    path = os.path.join(tempfile.mkdtemp(prefix="learnflow-batch-"), "batch=7")
+    write_batch(spark.range(3), path)
+    first = sorted(os.listdir(path))
+    write_batch(spark.range(5), path)
+    assert sorted(os.listdir(path)) == first
+    assert spark.read.parquet(path).count() == 3
