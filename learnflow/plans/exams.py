@@ -263,3 +263,56 @@ SELECT day, paper_id, CAST(sum(n) AS BIGINT) AS attempts, CAST(count(*) AS BIGIN
        sum(ss) / nullif(sum(sn), 0) AS avg_score
 FROM per_user GROUP BY ALL
 """
+
+CURRENT_RULES_SQL = """
+WITH src AS (
+  SELECT seq, CASE WHEN json_valid(value) THEN value END AS j FROM rule_changes
+), ch AS (
+  SELECT seq, j->>'op' AS op, CASE WHEN j->>'op' = 'd' THEN j->'$.before' ELSE j->'$.after' END AS r
+  FROM src WHERE json_type(j) = 'OBJECT' AND j->>'op' IN ('r', 'c', 'u', 'd')
+  UNION ALL
+  SELECT seq, 'd' AS op, j->'$.before' AS r
+  FROM src WHERE json_type(j) = 'OBJECT' AND j->>'op' = 'u' AND json_type(j, '$.before') = 'OBJECT'
+    AND ((j->'$.before'->>'source_table') IS DISTINCT FROM (j->'$.after'->>'source_table')
+      OR (j->'$.before'->>'source_type') IS DISTINCT FROM (j->'$.after'->>'source_type'))
+), keyed AS (
+  SELECT *, r->>'source_table' AS st, r->>'source_type' AS sty,
+         row_number() OVER (PARTITION BY r->>'source_table', r->>'source_type' ORDER BY seq DESC, op = 'd' DESC) AS rn
+  FROM ch
+)
+SELECT st AS source_table, sty AS source_type, r->>'sink_table' AS sink_table, r->>'sink_type' AS sink_type,
+       r->>'sink_columns' AS sink_columns, r->>'sink_pk' AS sink_pk, r->>'sink_extend' AS sink_extend
+FROM keyed WHERE rn = 1 AND op <> 'd'
+"""
+
+SCORE_BANDS_SQL = f"""
+WITH exams AS ({EXAM_FACTS_SQL}),
+v AS (
+  SELECT exam_id, paper_id, CAST(CAST(trim(score) AS DOUBLE) AS FLOAT) AS s FROM exams
+  WHERE regexp_matches(score, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+)
+SELECT exam_id, paper_id, s AS score,
+       CASE WHEN s < 75 THEN 'cheer_up' WHEN s < 95 THEN 'better_up' ELSE 'super_up' END AS band
+FROM v WHERE s >= 0 AND NOT isnan(s)
+"""
+
+FIRST_ANSWER_FLAGS_SQL = f"""
+WITH a AS (
+  SELECT answer_id, question_id, user_id, ts, is_correct = '1' AS c,
+         CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day
+  FROM ({ANSWER_FACTS_SQL}) WHERE question_id IS NOT NULL AND user_id IS NOT NULL
+), s AS (
+  SELECT r.*, f.seq FROM a r JOIN (
+    SELECT j->'$.data'->>'id' AS answer_id, min(seq) AS seq FROM (
+      SELECT DISTINCT seq, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes)
+    WHERE json_type(j) = 'OBJECT' AND j->>'database' = 'edu' AND j->>'table' = 'test_exam_question'
+      AND j->>'type' = 'insert' GROUP BY 1
+  ) f USING (answer_id)
+), o AS (
+  SELECT *, coalesce(c, false) AS correct,
+    row_number() OVER (PARTITION BY day, question_id, user_id ORDER BY ts, seq, answer_id) AS rn,
+    row_number() OVER (PARTITION BY day, question_id, user_id, coalesce(c, false) ORDER BY ts, seq, answer_id) AS rc
+  FROM s
+)
+SELECT answer_id, day, question_id, user_id, correct, rn = 1 AS is_first, correct AND rc = 1 AS is_first_correct FROM o
+"""

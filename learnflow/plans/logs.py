@@ -383,3 +383,79 @@ SELECT seq, mid, ts, video_id, play_sec,
   CAST(CASE WHEN play_sec > 20 OR (armed = 1 AND prev_video <> video_id AND prev_sec <= 20) THEN 1 ELSE 0 END AS INTEGER) AS is_play
 FROM w
 """
+
+# Valid records with their UTC day.
+_LOG_DAYS_SQL = f"""
+SELECT seq, j, j->'$.common'->>'mid' AS mid, CAST(j->>'ts' AS BIGINT) AS ts,
+       CAST(DATE '1970-01-01' + CAST(floor(CAST(j->>'ts' AS BIGINT) / 86400000) AS INTEGER) AS DATE) AS day,
+       json_type(j, '$.start') = 'OBJECT' AS is_start
+FROM ({_LOG_RECORDS_SQL})
+"""
+
+PAGE_VIEWS_DAILY_SQL = f"""
+SELECT day, j->'$.page'->>'page_id' AS page_id, CAST(count(*) AS BIGINT) AS views,
+       CAST(count(DISTINCT mid) AS BIGINT) AS devices,
+       CAST(coalesce(sum(CASE WHEN json_type(j, '$.page.during_time') IN ('BIGINT', 'UBIGINT')
+                              THEN CAST(j->'$.page'->>'during_time' AS BIGINT) END), 0) AS BIGINT) AS during_ms
+FROM ({_LOG_DAYS_SQL})
+WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT' AND (j->'$.page'->>'page_id') IS NOT NULL
+GROUP BY ALL
+"""
+
+DISPLAY_DAILY_SQL = f"""
+WITH d AS (
+  SELECT day, mid, unnest(from_json(j->'$.displays', '["JSON"]')) AS x
+  FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY'
+)
+SELECT day, x->>'item_type' AS item_type, x->>'item' AS item, CAST(count(*) AS BIGINT) AS displays,
+       CAST(count(DISTINCT mid) AS BIGINT) AS devices
+FROM d WHERE (x->>'item') IS NOT NULL GROUP BY ALL
+"""
+
+ACTION_DAILY_SQL = f"""
+WITH a AS (
+  SELECT ts, mid, unnest(from_json(j->'$.actions', '["JSON"]')) AS x
+  FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'
+), t AS (
+  SELECT mid, x->>'action_id' AS action_id,
+         CASE WHEN json_type(x, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(x->>'ts' AS BIGINT) ELSE ts END AS act_ts
+  FROM a
+)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(act_ts / 86400000) AS INTEGER) AS DATE) AS day, action_id,
+       CAST(count(*) AS BIGINT) AS actions, CAST(count(DISTINCT mid) AS BIGINT) AS devices
+FROM t WHERE action_id IS NOT NULL GROUP BY ALL
+"""
+
+ERROR_DAILY_SQL = f"""
+SELECT day, j->'$.err'->>'error_code' AS error_code, CAST(count(*) AS BIGINT) AS errors,
+       CAST(count(DISTINCT mid) AS BIGINT) AS devices,
+       CAST(count(DISTINCT j->'$.common'->>'vc') AS BIGINT) AS app_versions
+FROM ({_LOG_DAYS_SQL})
+WHERE NOT coalesce(is_start, false) AND json_type(j, '$.err') = 'OBJECT'
+GROUP BY ALL
+"""
+
+START_DAILY_SQL = f"""
+SELECT day, j->'$.start'->>'entry' AS entry, j->'$.common'->>'ch' AS channel, CAST(count(*) AS BIGINT) AS starts,
+       CAST(count(DISTINCT mid) AS BIGINT) AS devices,
+       avg(CASE WHEN json_type(j, '$.start.loading_time') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(j->'$.start'->>'loading_time' AS BIGINT) END) AS avg_loading_ms
+FROM ({_LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
+GROUP BY ALL
+"""
+
+VIDEO_DAILY_STATS_SQL = f"""
+SELECT CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS DATE) AS day, video_id,
+       CAST(sum(is_play) AS BIGINT) AS plays, CAST(sum(play_sec) AS BIGINT) AS watch_sec,
+       CAST(count(DISTINCT mid) AS BIGINT) AS devices
+FROM ({PLAY_FLAGS_SQL}) GROUP BY ALL
+"""
+
+DAILY_NEW_VISITORS_SQL = f"""
+WITH r AS ({NEW_VISITOR_REPAIR_SQL})
+SELECT CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS DATE) AS day,
+       CAST(count(DISTINCT mid) AS BIGINT) AS active_devices,
+       CAST(count(DISTINCT mid) FILTER (WHERE is_new_sent = '1' AND is_new = '1') AS BIGINT) AS new_devices,
+       CAST(count(DISTINCT mid) FILTER (WHERE is_new_sent = '1') AS BIGINT) AS claimed_new_devices
+FROM r GROUP BY ALL
+"""

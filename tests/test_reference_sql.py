@@ -18,6 +18,16 @@ PAIRS = {
     "daily_active_devices": (logs.daily_active_devices, logs.DAILY_ACTIVE_DEVICES_SQL),
     "new_visitor_repair": (logs.new_visitor_repair, logs.NEW_VISITOR_REPAIR_SQL),
     "play_flags": (logs.play_flags, logs.PLAY_FLAGS_SQL),
+    "current_rules": (exams.current_rules, exams.CURRENT_RULES_SQL),
+    "score_bands": (exams.score_bands, exams.SCORE_BANDS_SQL),
+    "first_answer_flags": (exams.first_answer_flags, exams.FIRST_ANSWER_FLAGS_SQL),
+    "page_views_daily": (logs.page_views_daily, logs.PAGE_VIEWS_DAILY_SQL),
+    "display_daily": (logs.display_daily, logs.DISPLAY_DAILY_SQL),
+    "action_daily": (logs.action_daily, logs.ACTION_DAILY_SQL),
+    "error_daily": (logs.error_daily, logs.ERROR_DAILY_SQL),
+    "start_daily": (logs.start_daily, logs.START_DAILY_SQL),
+    "video_daily_stats": (logs.video_daily_stats, logs.VIDEO_DAILY_STATS_SQL),
+    "daily_new_visitors": (logs.daily_new_visitors, logs.DAILY_NEW_VISITORS_SQL),
 }
 
 
