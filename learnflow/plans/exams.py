@@ -214,11 +214,11 @@ def exams_with_unknown_paper(spark: SparkSession, data_dir: str) -> DataFrame:
 # table, with a non-empty data object and an id; one per data.id (lowest seq).
 _FACT_INSERTS_SQL = """
 WITH src AS (
-  SELECT DISTINCT seq, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes
+  SELECT DISTINCT seq, kafka_ts, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes
 ), obj AS (
-  SELECT seq, j FROM src WHERE json_type(j) = 'OBJECT'
+  SELECT seq, kafka_ts, j FROM src WHERE json_type(j) = 'OBJECT'
 ), rows AS (
-  SELECT seq, j FROM obj
+  SELECT seq, kafka_ts, j FROM obj
   WHERE j->>'database' = 'edu' AND j->>'table' = '{table}' AND j->>'type' = 'insert'
     AND json_type(j, '$.data') = 'OBJECT' AND json_array_length(json_keys(j, '$.data')) > 0
     AND (j->'$.data'->>'id') IS NOT NULL
@@ -226,14 +226,17 @@ WITH src AS (
   SELECT *, row_number() OVER (PARTITION BY j->'$.data'->>'id' ORDER BY seq) AS rn FROM rows
 )
 SELECT j->'$.data'->>'id' AS {id_name}, {fields},
-       CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'ts' AS BIGINT) END AS ts
+       CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'ts' AS BIGINT) END AS ts{extra}
 FROM firsts WHERE rn = 1
 """
 
-EXAM_FACTS_SQL = _FACT_INSERTS_SQL.format(
-    table="test_exam",
-    id_name="exam_id",
-    fields=", ".join(f"j->'$.data'->>'{f}' AS {f}" for f in ("user_id", "paper_id", "score", "duration_sec", "submit_time")),
+_EXAM_FIELDS_SQL = ", ".join(
+    f"j->'$.data'->>'{f}' AS {f}" for f in ("user_id", "paper_id", "score", "duration_sec", "submit_time")
+)
+EXAM_FACTS_SQL = _FACT_INSERTS_SQL.format(table="test_exam", id_name="exam_id", fields=_EXAM_FIELDS_SQL, extra="")
+# The same rows with the seq and arrival time of the kept record.
+EXAM_ROWS_SQL = _FACT_INSERTS_SQL.format(
+    table="test_exam", id_name="exam_id", fields=_EXAM_FIELDS_SQL, extra=", seq, kafka_ts"
 )
 
 ANSWER_FACTS_SQL = _FACT_INSERTS_SQL.format(
@@ -243,6 +246,7 @@ ANSWER_FACTS_SQL = _FACT_INSERTS_SQL.format(
         f"j->'$.data'->>'{f}' AS {f}"
         for f in ("exam_id", "paper_id", "question_id", "user_id", "answer", "is_correct", "score", "create_time")
     ),
+    extra="",
 )
 
 PAPER_DAILY_ATTEMPTS_SQL = f"""
@@ -316,3 +320,73 @@ WITH a AS (
 )
 SELECT answer_id, day, question_id, user_id, correct, rn = 1 AS is_first, correct AND rc = 1 AS is_first_correct FROM o
 """
+
+# Latest insert, update or snapshot row per (table, id) of the site database, by (ts, seq).
+DIMENSION_ROWS_SQL = """
+SELECT tbl, id, data FROM (
+  SELECT j->>'table' AS tbl, j->'$.data'->>'id' AS id, j->'$.data' AS data,
+         row_number() OVER (PARTITION BY j->>'table', j->'$.data'->>'id'
+                            ORDER BY CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+                                          THEN CAST(j->>'ts' AS BIGINT) END DESC NULLS LAST, seq DESC) AS rn
+  FROM (SELECT DISTINCT seq, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes)
+  WHERE json_type(j) = 'OBJECT' AND j->>'database' = 'edu' AND j->>'type' IN ('insert', 'update', 'bootstrap-insert')
+    AND (j->'$.data'->>'id') IS NOT NULL
+) WHERE rn = 1
+"""
+
+EXAM_WITH_COURSE_SQL = f"""
+WITH e AS ({EXAM_FACTS_SQL}), d AS ({DIMENSION_ROWS_SQL}),
+p AS (SELECT id AS paper_id, data->>'course_id' AS course_id FROM d WHERE tbl = 'test_paper'),
+c AS (SELECT id AS course_id, data->>'course_name' AS course_name FROM d WHERE tbl = 'course_info')
+SELECT e.exam_id, e.user_id, e.paper_id, p.course_id, c.course_name, e.score, e.duration_sec, e.ts
+FROM e JOIN p USING (paper_id) LEFT JOIN c ON c.course_id = p.course_id
+"""
+
+_DECIMAL_SQL = "'^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
+
+# Scored exams with the course of their paper.
+_COURSED_EXAMS_SQL = f"""
+WITH e AS ({EXAM_ROWS_SQL}), d AS ({DIMENSION_ROWS_SQL}),
+p AS (SELECT id AS paper_id, data->>'course_id' AS course_id FROM d WHERE tbl = 'test_paper')
+SELECT e.*, p.course_id, TRY_CAST(trim(score) AS DOUBLE) AS s, TRY_CAST(trim(duration_sec) AS DOUBLE) AS du,
+       CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day
+FROM e JOIN p USING (paper_id)
+WHERE regexp_matches(score, {_DECIMAL_SQL}) AND regexp_matches(duration_sec, {_DECIMAL_SQL}) AND p.course_id IS NOT NULL
+"""
+
+LATEST_ATTEMPT_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY day, course_id, user_id ORDER BY ts DESC, seq DESC) AS rn,
+         count(*) OVER (PARTITION BY day, course_id, user_id) AS n
+  FROM ({_COURSED_EXAMS_SQL})
+)
+SELECT day, course_id, user_id, exam_id, s AS score, du AS duration_sec, CAST(n AS BIGINT) AS attempts FROM r WHERE rn = 1
+"""
+
+# Without the emit time: the course summary's other columns.
+COURSE_DAILY_STATS_SQL = f"""
+WITH l AS ({LATEST_ATTEMPT_SQL}), d AS ({DIMENSION_ROWS_SQL}),
+c AS (SELECT id AS course_id, data->>'course_name' AS course_name FROM d WHERE tbl = 'course_info')
+SELECT CAST(day AS VARCHAR) || ' 00:00:00' AS stt, CAST(CAST(day + INTERVAL 1 DAY AS DATE) AS VARCHAR) || ' 00:00:00' AS edt,
+       l.course_id, c.course_name, CAST(count(*) AS BIGINT) AS number_exam, avg(score) AS average_score,
+       avg(duration_sec) AS average_duration
+FROM l LEFT JOIN c ON c.course_id = l.course_id GROUP BY ALL
+"""
+
+# Without the emit time: the question summary's other columns.
+QUESTION_DAILY_STATS_SQL = f"""
+WITH a AS (
+  SELECT question_id, user_id, is_correct = '1' AS c,
+         CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day
+  FROM ({ANSWER_FACTS_SQL}) WHERE question_id IS NOT NULL AND user_id IS NOT NULL
+), g AS (
+  SELECT day, question_id, CAST(count(*) FILTER (WHERE c) AS BIGINT) AS correct_count, CAST(count(*) AS BIGINT) AS answer_times,
+         CAST(count(DISTINCT user_id) FILTER (WHERE c) AS BIGINT) AS correct_uct,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS answer_uct
+  FROM a GROUP BY ALL
+)
+SELECT CAST(day AS VARCHAR) || ' 00:00:00' AS stt, CAST(CAST(day + INTERVAL 1 DAY AS DATE) AS VARCHAR) || ' 00:00:00' AS edt,
+       question_id, correct_count, answer_times, correct_uct, answer_uct,
+       correct_uct / answer_uct AS rate, correct_count / answer_times AS accuracy
+FROM g
+"""

@@ -16,6 +16,7 @@ from learnflow.operators import keywords as kw
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
 from learnflow.operators.sequence import scan_earlier
+from learnflow.plans.exams import DIMENSION_ROWS_SQL, EXAM_FACTS_SQL, EXAM_ROWS_SQL
 from learnflow.sources.feeds import read_table
 
 # Chunk length of the arrival-order scan in late-row detection.
@@ -329,7 +330,8 @@ SELECT seq, reason, kafka_ts FROM ({_LOG_CHECKS_SQL}) WHERE reason IS NOT NULL
 
 # Valid records, identical texts once under their lowest seq.
 _LOG_RECORDS_SQL = f"""
-SELECT min(seq) AS seq, any_value(j) AS j FROM ({_LOG_CHECKS_SQL}) WHERE reason IS NULL GROUP BY value
+SELECT min(seq) AS seq, arg_min(kafka_ts, seq) AS kafka_ts, any_value(j) AS j
+FROM ({_LOG_CHECKS_SQL}) WHERE reason IS NULL GROUP BY value
 """
 
 DAILY_ACTIVE_DEVICES_SQL = f"""
@@ -459,3 +461,70 @@ SELECT CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS DATE) A
        CAST(count(DISTINCT mid) FILTER (WHERE is_new_sent = '1') AS BIGINT) AS claimed_new_devices
 FROM r GROUP BY ALL
 """
+
+NEW_VISITOR_REPAIR_COMPAT_SQL = f"""
+WITH r AS (
+  SELECT seq, j->'$.common'->>'mid' AS mid, CAST(j->>'ts' AS BIGINT) AS ts, j->'$.common'->>'is_new' AS sent
+  FROM ({_LOG_RECORDS_SQL})
+), m AS (
+  SELECT *, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS DATE) AS day FROM r
+), k AS (
+  SELECT *, CASE WHEN sent = '1' THEN day WHEN sent = '0' THEN CAST(day - INTERVAL 1 DAY AS DATE) END AS mark FROM m
+), f AS (
+  SELECT *, last_value(mark IGNORE NULLS) OVER (PARTITION BY mid ORDER BY ts, seq
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_mark
+  FROM k
+)
+SELECT seq, mid, ts, sent AS is_new_sent,
+       CASE WHEN sent = '1' THEN CASE WHEN prev_mark = day THEN '1' ELSE '0' END
+            WHEN sent = '0' THEN '0' ELSE sent END AS is_new
+FROM f
+"""
+
+# Valid non-start records with an appVideo object.
+_HEARTBEATS_SQL = f"""
+SELECT seq, kafka_ts, j->'$.common'->>'mid' AS mid, CAST(j->>'ts' AS BIGINT) AS ts,
+       j->'$.appVideo'->>'video_id' AS video_id, j->'$.appVideo'->>'play_sec' AS play_sec
+FROM ({_LOG_RECORDS_SQL})
+WHERE json_type(j, '$.start') IS DISTINCT FROM 'OBJECT' AND json_type(j, '$.appVideo') = 'OBJECT'
+"""
+
+VIDEO_WITH_CHAPTER_SQL = f"""
+WITH d AS ({DIMENSION_ROWS_SQL}),
+v AS (SELECT id AS video_id, data->>'chapter_id' AS chapter_id FROM d WHERE tbl = 'video_info'),
+c AS (SELECT id AS chapter_id, data->>'chapter_name' AS chapter_name FROM d WHERE tbl = 'chapter_info')
+SELECT h.seq, h.mid, h.ts, h.video_id, h.play_sec, v.chapter_id, c.chapter_name
+FROM ({_HEARTBEATS_SQL}) h JOIN v ON v.video_id = h.video_id LEFT JOIN c ON c.chapter_id = v.chapter_id
+WHERE v.chapter_id IS NOT NULL
+"""
+
+MISSING_DIMENSION_KEYS_SQL = f"""
+WITH d AS ({DIMENSION_ROWS_SQL})
+SELECT 'exam' AS source, exam_id AS record_id, paper_id AS missing_key FROM ({EXAM_FACTS_SQL}) e
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.tbl = 'test_paper' AND d.id = e.paper_id)
+UNION ALL
+SELECT 'video', CAST(seq AS VARCHAR), video_id FROM ({_HEARTBEATS_SQL}) h
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.tbl = 'video_info' AND d.id = h.video_id)
+"""
+
+LATE_ROWS_SQL = f"""
+WITH r AS (
+  SELECT 'exam' AS source, exam_id AS record_id, kafka_ts, seq, ts * 1000 AS ems FROM ({EXAM_ROWS_SQL})
+  UNION ALL
+  SELECT 'video', CAST(seq AS VARCHAR), kafka_ts, seq, ts FROM ({_HEARTBEATS_SQL})
+), w AS (
+  SELECT *, max(ems) OVER (PARTITION BY source ORDER BY kafka_ts, seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM r
+)
+SELECT source, record_id, CAST(DATE '1970-01-01' + CAST(floor(ems / 86400000) AS INTEGER) AS DATE) AS day,
+       kafka_ts, make_timestamp(wm * 1000) AS watermark
+FROM w WHERE wm >= (floor(ems / 86400000) + 1) * 86400000
+"""
+
+LAND_TOPIC_RECORDS_SQL = """
+SELECT DISTINCT 'ods_db' AS topic, seq, src_partition, kafka_ts, value, CAST(timezone('UTC', kafka_ts) AS DATE) AS day
+FROM db_changes
+UNION ALL
+SELECT DISTINCT 'ods_log', seq, src_partition, kafka_ts, value, CAST(timezone('UTC', kafka_ts) AS DATE) FROM app_logs
+"""

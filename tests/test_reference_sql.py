@@ -28,6 +28,16 @@ PAIRS = {
     "start_daily": (logs.start_daily, logs.START_DAILY_SQL),
     "video_daily_stats": (logs.video_daily_stats, logs.VIDEO_DAILY_STATS_SQL),
     "daily_new_visitors": (logs.daily_new_visitors, logs.DAILY_NEW_VISITORS_SQL),
+    "new_visitor_repair_compat": (logs.new_visitor_repair_compat, logs.NEW_VISITOR_REPAIR_COMPAT_SQL),
+    "exam_with_course": (exams.exam_with_course, exams.EXAM_WITH_COURSE_SQL),
+    "latest_attempt": (exams.latest_attempt, exams.LATEST_ATTEMPT_SQL),
+    "video_with_chapter": (logs.video_with_chapter, logs.VIDEO_WITH_CHAPTER_SQL),
+    "missing_dimension_keys": (logs.missing_dimension_keys, logs.MISSING_DIMENSION_KEYS_SQL),
+    "late_rows": (logs.late_rows, logs.LATE_ROWS_SQL),
+    "land_topic_records": (logs.land_topic_records, logs.LAND_TOPIC_RECORDS_SQL),
+    # Emit time left out: it is the wall clock of the run.
+    "course_daily_stats": (lambda s, d: exams.course_daily_stats(s, d).drop("ts"), exams.COURSE_DAILY_STATS_SQL),
+    "question_daily_stats": (lambda s, d: exams.question_daily_stats(s, d).drop("ts"), exams.QUESTION_DAILY_STATS_SQL),
 }
 
 
