@@ -99,3 +99,26 @@ def _not_in(later: list[Column]):
 def single(key: str, value: Column) -> Column:
     """A one-entry ``map<string,string>``."""
     return F.create_map(F.lit(key), value.cast("string"))
+
+
+def _utc_wall_clock(millis: Column) -> Column:
+    """The UTC wall-clock time of an epoch in ms, as a zone-free timestamp."""
+    base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return base + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), millis / F.lit(1000.0))
+
+
+def format_day(millis: Column | str) -> Column:
+    """``yyyy-MM-dd`` of an epoch in ms, in UTC."""
+    return F.date_format(_utc_wall_clock(col_of(millis)), "yyyy-MM-dd")
+
+
+def format_datetime(millis: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of an epoch in ms, in UTC."""
+    return F.date_format(_utc_wall_clock(col_of(millis)), "yyyy-MM-dd HH:mm:ss")
+
+
+def day_to_epoch_millis(day_text: Column | str) -> Column:
+    """Epoch ms of UTC midnight of a ``yyyy-MM-dd`` text; null for text that is not such a date."""
+    t = col_of(day_text)
+    day = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.unix_date(day).cast("long") * MILLIS_PER_DAY
