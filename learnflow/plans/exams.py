@@ -390,3 +390,65 @@ SELECT CAST(day AS VARCHAR) || ' 00:00:00' AS stt, CAST(CAST(day + INTERVAL 1 DA
        correct_uct / answer_uct AS rate, correct_count / answer_times AS accuracy
 FROM g
 """
+
+# Rule changes: fields from before for deletes, else after; a key-changing update also deletes the old key.
+PARSE_RULE_CHANGES_SQL = """
+WITH src AS (
+  SELECT seq, CASE WHEN json_valid(value) THEN value END AS j FROM rule_changes
+), ch AS (
+  SELECT seq, j->>'op' AS op, CASE WHEN j->>'op' = 'd' THEN j->'$.before' ELSE j->'$.after' END AS r
+  FROM src WHERE json_type(j) = 'OBJECT' AND j->>'op' IN ('r', 'c', 'u', 'd')
+  UNION ALL
+  SELECT seq, 'd', j->'$.before' FROM src
+  WHERE json_type(j) = 'OBJECT' AND j->>'op' = 'u' AND json_type(j, '$.before') = 'OBJECT'
+    AND ((j->'$.before'->>'source_table') IS DISTINCT FROM (j->'$.after'->>'source_table')
+      OR (j->'$.before'->>'source_type') IS DISTINCT FROM (j->'$.after'->>'source_type'))
+)
+SELECT seq, op, r->>'source_table' AS source_table, r->>'source_type' AS source_type, r->>'sink_table' AS sink_table,
+       r->>'sink_type' AS sink_type, r->>'sink_columns' AS sink_columns, r->>'sink_pk' AS sink_pk,
+       r->>'sink_extend' AS sink_extend
+FROM ch
+"""
+
+DIMENSION_TABLE_LIFECYCLE_SQL = f"""
+SELECT sink_table, coalesce(sink_pk, 'id') AS pk,
+       list_transform(string_split(sink_columns, ','), lambda c: trim(c, ' ')) AS columns, sink_extend
+FROM ({CURRENT_RULES_SQL}) WHERE sink_type = 'dim'
+"""
+
+# Site-database changes that can feed dimensions, one per seq, with data as a text map.
+DIMENSION_CANDIDATE_CHANGES_SQL = """
+SELECT seq, j->>'table' AS "table", regexp_replace(j->>'type', '^bootstrap-', '') AS type,
+       CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'ts' AS BIGINT) END AS ts,
+       json_transform(j->'$.data', '"MAP(VARCHAR, VARCHAR)"') AS data
+FROM (SELECT DISTINCT seq, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes)
+WHERE json_type(j) = 'OBJECT' AND j->>'database' = 'edu' AND j->>'type' IN ('insert', 'update', 'bootstrap-insert')
+  AND json_type(j, '$.data') = 'OBJECT' AND json_array_length(json_keys(j, '$.data')) > 0
+"""
+
+ROUTED_CHANGES_SQL = f"""
+WITH c AS ({DIMENSION_CANDIDATE_CHANGES_SQL}),
+r AS (
+  SELECT source_table, sink_table, sink_type, list_transform(string_split(sink_columns, ','), lambda x: trim(x, ' ')) AS cols
+  FROM ({CURRENT_RULES_SQL}) WHERE source_type = 'ALL'
+)
+SELECT c.seq, c."table", r.sink_table, r.sink_type, c.type AS op_type, c.ts,
+       map_from_entries(list_filter(map_entries(c.data), lambda e: list_contains(r.cols, e.key))) AS data
+FROM c JOIN r ON r.source_table = c."table"
+"""
+
+DIMENSION_SYNC_SQL = f"""
+WITH c AS ({DIMENSION_CANDIDATE_CHANGES_SQL}),
+r AS (
+  SELECT source_table, sink_table, coalesce(trim(sink_pk, ' '), 'id') AS pk_name,
+         list_distinct(list_transform(string_split(sink_columns, ','), lambda x: trim(x, ' '))) AS cols
+  FROM ({CURRENT_RULES_SQL}) WHERE source_type = 'ALL' AND sink_type = 'dim'
+), k AS (
+  SELECT r.sink_table, r.cols, c.data[r.pk_name] AS pk, c.data, c.ts, c.seq FROM c JOIN r ON r.source_table = c."table"
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY sink_table, pk ORDER BY ts DESC NULLS LAST, seq DESC) AS rn
+  FROM k WHERE pk IS NOT NULL
+)
+SELECT sink_table, pk, map_from_entries(list_transform(cols, lambda x: struct_pack(k := x, v := data[x]))) AS fields
+FROM w WHERE rn = 1
+"""

@@ -528,3 +528,36 @@ FROM db_changes
 UNION ALL
 SELECT DISTINCT 'ods_log', seq, src_partition, kafka_ts, value, CAST(timezone('UTC', kafka_ts) AS DATE) FROM app_logs
 """
+
+_TEXT_MAP = "'\"MAP(VARCHAR, VARCHAR)\"'"
+
+LOG_START_SQL = f"""
+SELECT seq, mid, ts,
+       map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
+                  json_transform(j->'$.start', {_TEXT_MAP})) AS fields
+FROM ({_LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
+"""
+
+LOG_DISPLAY_SQL = f"""
+WITH r AS (SELECT * FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY')
+SELECT seq, CAST(i AS INTEGER) AS pos, mid, ts,
+       map_concat(json_transform(j->('$.displays[' || i || ']'), {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
+                  json_transform(j->'$.common', {_TEXT_MAP})) AS fields
+FROM r, range(0, CAST(json_array_length(j, '$.displays') AS BIGINT)) t(i)
+"""
+
+LOG_ACTION_SQL = f"""
+WITH r AS (SELECT * FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'),
+a AS (SELECT seq, i, mid, ts AS log_ts, j, j->('$.actions[' || i || ']') AS x
+      FROM r, range(0, CAST(json_array_length(j, '$.actions') AS BIGINT)) t(i)),
+t AS (SELECT *, CASE WHEN json_type(x, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(x->>'ts' AS BIGINT) ELSE log_ts END AS act_ts FROM a)
+SELECT seq, CAST(i AS INTEGER) AS pos, mid, act_ts AS ts,
+       map_concat(json_transform(x, {_TEXT_MAP}), MAP {{'ts': CAST(act_ts AS VARCHAR)}},
+                  json_transform(j->'$.common', {_TEXT_MAP})) AS fields
+FROM t
+"""
+
+LOG_ERROR_SQL = f"""
+SELECT seq, mid, ts, json_transform(j->'$.common', {_TEXT_MAP}) AS common, json_transform(j->'$.err', {_TEXT_MAP}) AS err
+FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.err') = 'OBJECT'
+"""

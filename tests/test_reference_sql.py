@@ -38,6 +38,15 @@ PAIRS = {
     # Emit time left out: it is the wall clock of the run.
     "course_daily_stats": (lambda s, d: exams.course_daily_stats(s, d).drop("ts"), exams.COURSE_DAILY_STATS_SQL),
     "question_daily_stats": (lambda s, d: exams.question_daily_stats(s, d).drop("ts"), exams.QUESTION_DAILY_STATS_SQL),
+    "parse_rule_changes": (exams.parse_rule_changes, exams.PARSE_RULE_CHANGES_SQL),
+    "dimension_table_lifecycle": (exams.dimension_table_lifecycle, exams.DIMENSION_TABLE_LIFECYCLE_SQL),
+    "dimension_candidate_changes": (exams.dimension_candidate_changes, exams.DIMENSION_CANDIDATE_CHANGES_SQL),
+    "routed_changes": (exams.routed_changes, exams.ROUTED_CHANGES_SQL),
+    "dimension_sync": (exams.dimension_sync, exams.DIMENSION_SYNC_SQL),
+    "log_start": (logs.log_start, logs.LOG_START_SQL),
+    "log_display": (logs.log_display, logs.LOG_DISPLAY_SQL),
+    "log_action": (logs.log_action, logs.LOG_ACTION_SQL),
+    "log_error": (logs.log_error, logs.LOG_ERROR_SQL),
 }
 
 
@@ -46,6 +55,10 @@ def _norm(rows):
     for r in rows:
         vals = []
         for x in r:
+            if isinstance(x, dict):
+                x = tuple(sorted(x.items()))
+            elif isinstance(x, list):
+                x = tuple(x)
             if isinstance(x, float):
                 x = round(x, 9)
             elif isinstance(x, dt.datetime) and x.tzinfo is not None:
