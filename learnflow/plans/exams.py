@@ -452,3 +452,85 @@ r AS (
 SELECT sink_table, pk, map_from_entries(list_transform(cols, lambda x: struct_pack(k := x, v := data[x]))) AS fields
 FROM w WHERE rn = 1
 """
+
+PARSE_CHANGES_SQL = """
+SELECT seq, j->>'database' AS database, j->>'table' AS "table", j->>'type' AS type,
+       CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'ts' AS BIGINT) END AS ts,
+       CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN make_timestamp(CAST(j->>'ts' AS BIGINT) * 1000000) END
+         AS event_time,
+       CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN json_transform(j->'$.data', '"MAP(VARCHAR, VARCHAR)"') END AS data,
+       CASE WHEN json_type(j, '$.old') = 'OBJECT' THEN json_transform(j->'$.old', '"MAP(VARCHAR, VARCHAR)"') END AS old
+FROM (SELECT DISTINCT seq, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes)
+WHERE json_type(j) = 'OBJECT'
+"""
+
+REPLAY_SOURCE_TABLES_SQL = """
+SELECT tbl AS "table", id, fields FROM (
+  SELECT j->>'table' AS tbl, j->'$.data'->>'id' AS id, j->>'type' AS type,
+         json_transform(j->'$.data', '"MAP(VARCHAR, VARCHAR)"') AS fields,
+         row_number() OVER (PARTITION BY j->>'table', j->'$.data'->>'id'
+                            ORDER BY CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+                                          THEN CAST(j->>'ts' AS BIGINT) END DESC NULLS LAST, seq DESC) AS rn
+  FROM (SELECT DISTINCT seq, CASE WHEN json_valid(value) THEN value END AS j FROM db_changes)
+  WHERE json_type(j) = 'OBJECT' AND j->>'database' = 'edu'
+    AND j->>'type' IN ('insert', 'update', 'delete', 'bootstrap-insert')
+    AND json_type(j, '$.data') = 'OBJECT' AND (j->'$.data'->>'id') IS NOT NULL
+) WHERE rn = 1 AND type <> 'delete'
+"""
+
+ROUTE_FACT_ROWS_SQL = f"""
+SELECT sink_table, seq, op_type, ts, data FROM ({ROUTED_CHANGES_SQL}) WHERE sink_type = 'dwd'
+"""
+
+_DAY_BOUNDS_SQL = (
+    "CAST(day AS VARCHAR) || ' 00:00:00' AS stt, "
+    "CAST(CAST(day + INTERVAL 1 DAY AS DATE) AS VARCHAR) || ' 00:00:00' AS edt"
+)
+
+# Without the emit time.
+PAPER_SCORE_DISTRIBUTION_SQL = f"""
+WITH b AS (
+  SELECT e.paper_id, b.band, CAST(DATE '1970-01-01' + CAST(floor(e.ts / 86400) AS INTEGER) AS DATE) AS day
+  FROM ({SCORE_BANDS_SQL}) b JOIN ({EXAM_FACTS_SQL}) e USING (exam_id) WHERE e.paper_id IS NOT NULL
+)
+SELECT {_DAY_BOUNDS_SQL}, paper_id,
+       CAST(count(*) FILTER (WHERE band = 'cheer_up') AS BIGINT) AS cheer_up,
+       CAST(count(*) FILTER (WHERE band = 'better_up') AS BIGINT) AS better_up,
+       CAST(count(*) FILTER (WHERE band = 'super_up') AS BIGINT) AS super_up
+FROM b GROUP BY day, paper_id
+"""
+
+# Without the emit time.
+QUESTION_DAILY_STATS_COMPAT_SQL = f"""
+WITH a AS (
+  SELECT question_id, is_correct = '1' AS c, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day
+  FROM ({ANSWER_FACTS_SQL}) WHERE question_id IS NOT NULL AND user_id IS NOT NULL
+), g AS (
+  SELECT day, question_id, CAST(count(*) FILTER (WHERE c) AS BIGINT) AS k, CAST(count(*) AS BIGINT) AS n FROM a GROUP BY ALL
+)
+SELECT {_DAY_BOUNDS_SQL}, question_id, k AS correct_count, n AS answer_times, k AS correct_uct, n AS answer_uct,
+       k / n AS rate
+FROM g
+"""
+
+# Without the emit time: each attempt cancels the previous attempt's duration, per course and user over all days.
+COURSE_DAILY_STATS_COMPAT_SQL = f"""
+WITH x AS (
+  SELECT *, lag(du) OVER (PARTITION BY course_id, user_id ORDER BY ts, seq) AS prev,
+         row_number() OVER (PARTITION BY course_id, user_id ORDER BY ts, seq) AS k
+  FROM ({_COURSED_EXAMS_SQL})
+), g AS (
+  SELECT day, course_id, CAST(count(*) FILTER (WHERE k = 1) AS BIGINT) AS number_exam, sum(s) AS total_score,
+         sum(du - coalesce(prev, 0)) AS total_duration
+  FROM x GROUP BY ALL
+), d AS ({DIMENSION_ROWS_SQL}),
+c AS (SELECT id AS course_id, data->>'course_name' AS course_name FROM d WHERE tbl = 'course_info')
+SELECT {_DAY_BOUNDS_SQL}, g.course_id, c.course_name, number_exam,
+       total_score / nullif(number_exam, 0) AS average_score, total_duration / nullif(number_exam, 0) AS average_duration
+FROM g LEFT JOIN c ON c.course_id = g.course_id
+"""
+
+# Without the emit time: the question summary of 2025-09-10 to 2025-09-12.
+QUESTION_STATS_BACKFILL_SQL = f"""
+SELECT * FROM ({QUESTION_DAILY_STATS_SQL}) WHERE stt BETWEEN '2025-09-10' AND '2025-09-12 99'
+"""

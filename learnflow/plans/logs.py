@@ -561,3 +561,76 @@ LOG_ERROR_SQL = f"""
 SELECT seq, mid, ts, json_transform(j->'$.common', {_TEXT_MAP}) AS common, json_transform(j->'$.err', {_TEXT_MAP}) AS err
 FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.err') = 'OBJECT'
 """
+
+LOG_PAGE_SQL = f"""
+SELECT seq, mid, ts,
+       map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
+                  json_transform(j->'$.page', {_TEXT_MAP})) AS fields
+FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT'
+"""
+
+LOG_PAGE_COMPAT_SQL = f"""
+SELECT seq, mid, map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}}) AS fields
+FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT'
+"""
+
+LOG_START_COMPAT_SQL = f"""
+SELECT seq, json_transform(j->'$.start', {_TEXT_MAP}) AS fields FROM ({_LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
+"""
+
+LOG_VIDEO_SQL = f"""
+SELECT seq, mid, ts,
+       map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
+                  json_transform(j->'$.appVideo', {_TEXT_MAP})) AS fields
+FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.appVideo') = 'OBJECT'
+"""
+
+# All items of an array merged in order, later items winning; an empty array gives an empty map.
+_FOLD_SQL = (
+    "CASE WHEN json_array_length(j, '$.{part}') = 0 THEN MAP {{}}::MAP(VARCHAR, VARCHAR) ELSE list_reduce("
+    "list_transform(from_json(j->'$.{part}', '[\"JSON\"]'), lambda x: json_transform(x, {text_map})), "
+    "lambda a, b: map_concat(a, b)) END"
+)
+
+LOG_DISPLAY_COMPAT_SQL = f"""
+SELECT seq, mid, ts,
+       map_concat({_FOLD_SQL.format(part="displays", text_map=_TEXT_MAP)}, MAP {{'ts': CAST(ts AS VARCHAR)}},
+                  json_transform(j->'$.common', {_TEXT_MAP})) AS fields
+FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY'
+"""
+
+LOG_ACTION_COMPAT_SQL = f"""
+SELECT seq, mid,
+       map_concat({_FOLD_SQL.format(part="actions", text_map=_TEXT_MAP)}, json_transform(j->'$.common', {_TEXT_MAP})) AS fields
+FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'
+"""
+
+# Without the emit time: plays by the 20-second rule over heartbeats of videos with a chapter.
+CHAPTER_VIDEO_DAILY_STATS_SQL = f"""
+WITH d AS ({DIMENSION_ROWS_SQL}),
+v AS (SELECT id AS video_id, data->>'chapter_id' AS chapter_id FROM d WHERE tbl = 'video_info' AND (data->>'chapter_id') IS NOT NULL),
+c AS (SELECT id AS chapter_id, data->>'chapter_name' AS chapter_name FROM d WHERE tbl = 'chapter_info'),
+h AS (
+  SELECT h.seq, h.mid, h.ts, h.video_id, v.chapter_id, CAST(trim(h.play_sec) AS BIGINT) AS play_sec
+  FROM ({_HEARTBEATS_SQL}) h JOIN v ON v.video_id = h.video_id
+  WHERE h.video_id IS NOT NULL AND regexp_matches(h.play_sec, '^\\s*[+-]?[0-9]+\\s*$')
+), w AS (
+  SELECT *,
+    max(CASE WHEN play_sec > 20 THEN 1 ELSE 0 END) OVER (PARTITION BY mid ORDER BY ts, seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS armed,
+    lag(video_id) OVER (PARTITION BY mid ORDER BY ts, seq) AS prev_video,
+    lag(play_sec) OVER (PARTITION BY mid ORDER BY ts, seq) AS prev_sec
+  FROM h
+), f AS (
+  SELECT *, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS DATE) AS day,
+         CASE WHEN play_sec > 20 OR (armed = 1 AND prev_video <> video_id AND prev_sec <= 20) THEN 1 ELSE 0 END AS is_play
+  FROM w
+), g AS (
+  SELECT day, chapter_id, CAST(sum(is_play) AS BIGINT) AS number_playback, CAST(sum(play_sec) AS BIGINT) AS duration_playback,
+         CAST(count(DISTINCT mid) AS BIGINT) AS views
+  FROM f GROUP BY ALL
+)
+SELECT CAST(day AS VARCHAR) || ' 00:00:00' AS stt, CAST(CAST(day + INTERVAL 1 DAY AS DATE) AS VARCHAR) || ' 00:00:00' AS edt,
+       g.chapter_id, c.chapter_name, number_playback, duration_playback, views, duration_playback / views AS duration_capita
+FROM g LEFT JOIN c ON c.chapter_id = g.chapter_id
+"""

@@ -47,6 +47,25 @@ PAIRS = {
     "log_display": (logs.log_display, logs.LOG_DISPLAY_SQL),
     "log_action": (logs.log_action, logs.LOG_ACTION_SQL),
     "log_error": (logs.log_error, logs.LOG_ERROR_SQL),
+    "log_page": (logs.log_page, logs.LOG_PAGE_SQL),
+    "log_page_compat": (logs.log_page_compat, logs.LOG_PAGE_COMPAT_SQL),
+    "log_start_compat": (logs.log_start_compat, logs.LOG_START_COMPAT_SQL),
+    "log_video": (logs.log_video, logs.LOG_VIDEO_SQL),
+    "log_display_compat": (logs.log_display_compat, logs.LOG_DISPLAY_COMPAT_SQL),
+    "log_action_compat": (logs.log_action_compat, logs.LOG_ACTION_COMPAT_SQL),
+    "parse_changes": (exams.parse_changes, exams.PARSE_CHANGES_SQL),
+    "replay_source_tables": (exams.replay_source_tables, exams.REPLAY_SOURCE_TABLES_SQL),
+    "route_fact_rows": (exams.route_fact_rows, exams.ROUTE_FACT_ROWS_SQL),
+    "paper_score_distribution": (lambda s, d: exams.paper_score_distribution(s, d).drop("ts"),
+                                 exams.PAPER_SCORE_DISTRIBUTION_SQL),
+    "question_daily_stats_compat": (lambda s, d: exams.question_daily_stats_compat(s, d).drop("ts"),
+                                    exams.QUESTION_DAILY_STATS_COMPAT_SQL),
+    "course_daily_stats_compat": (lambda s, d: exams.course_daily_stats_compat(s, d).drop("ts"),
+                                  exams.COURSE_DAILY_STATS_COMPAT_SQL),
+    "question_stats_backfill": (lambda s, d: exams.question_stats_backfill(s, d).drop("ts"),
+                                exams.QUESTION_STATS_BACKFILL_SQL),
+    "chapter_video_daily_stats": (lambda s, d: logs.chapter_video_daily_stats(s, d).drop("ts"),
+                                  logs.CHAPTER_VIDEO_DAILY_STATS_SQL),
 }
 
 
