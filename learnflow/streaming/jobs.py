@@ -65,6 +65,24 @@ def answer_fact_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame
     return fact_stream(feed, "test_exam_question", "answer_id", ch.ANSWER_FIELDS, delay)
 
 
+def reject_stream(feed: DataFrame) -> DataFrame:
+    """Feed records that are not JSON objects: ``seq, kafka_ts, value`` (the quarantine)."""
+    _, is_object = parse_object(F.col("value"), ch.CHANGE_SCHEMA)
+    return feed.where(~is_object).select("seq", "kafka_ts", "value")
+
+
+def start_fact_streams(feed: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                       available_now: bool = True) -> list[StreamingQuery]:
+    """Exam facts, answer facts and the quarantine of one change feed, each with its own checkpoint."""
+    return [
+        start_to_files(exam_fact_stream(feed, delay).select("exam_id", *ch.EXAM_FIELDS, "ts"), f"{out}/exam_facts",
+                       f"{checkpoint}/exam_facts", available_now=available_now),
+        start_to_files(answer_fact_stream(feed, delay).select("answer_id", *ch.ANSWER_FIELDS, "ts"),
+                       f"{out}/answer_facts", f"{checkpoint}/answer_facts", available_now=available_now),
+        start_to_files(reject_stream(feed), f"{out}/quarantine", f"{checkpoint}/quarantine", available_now=available_now),
+    ]
+
+
 def _bounds(window_col: str = "window"):
     day = day_of_timestamp(F.col(window_col)["start"])
     return day_start_text(day).alias("stt"), day_end_text(day).alias("edt")
