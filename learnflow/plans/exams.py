@@ -207,7 +207,8 @@ def exams_with_unknown_paper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names)
+# Equivalent SQL (DuckDB, tables registered as views under their names): an independent
+# statement of what each job returns, used by the tests.
 # --------------------------------------------------------------------------
 
 # Change-feed records that are JSON objects of site-database inserts into one

@@ -306,7 +306,8 @@ def land_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names)
+# Equivalent SQL (DuckDB, tables registered as views under their names): an independent
+# statement of what each job returns, used by the tests.
 # --------------------------------------------------------------------------
 
 # Each distinct app-log record with its first failing check, or null if valid.

@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL on the small tables, and a sweep over odd rows."""
+"""Queries against their equivalent DuckDB SQL on the small tables, and a sweep over odd rows."""
 
 from __future__ import annotations
 
@@ -97,7 +97,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_equivalent_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     fn, sql = PAIRS[name]
     got = _norm([tuple(r) for r in fn(spark, path).collect()])
