@@ -16,6 +16,7 @@ from learnflow.sources.feeds import (
     RULE_CHANGE_SCHEMA,
     RULE_FIELDS,
     keep_lowest_seq,
+    may_mention,
     parse_object,
 )
 
@@ -80,8 +81,11 @@ def site_changes(raw: DataFrame, tables: list[str] | None = None, types: tuple[s
     """JSON-object changes of the site database, optionally of some tables and types.
 
     The filters run before any de-duplication, so repeats of unrelated
-    records never reach a shuffle.
+    records never reach a shuffle; with ``tables`` given, records whose text
+    cannot name one of them are not even parsed (:func:`may_mention`).
     """
+    if tables is not None and "value" in raw.columns:
+        raw = raw.where(may_mention(tables))
     df = parse_change_records(raw).where(F.col("is_object") & (F.col("database") == SITE_DATABASE))
     if tables is not None:
         df = df.where(F.col("table").isin(list(tables)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from learnflow.functions import day_of_millis, overlay, read_whole, single
 from learnflow.operators.sequence import scan_earlier
-from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, keep_lowest_seq, parse_object, value_key
+from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, keep_lowest_seq, may_mention, parse_object, value_key
 
 MIN_EPOCH_MILLIS = 10**12
 NOT_JSON, NO_MID, BAD_TS = "not_json", "no_mid", "bad_ts"
@@ -51,15 +51,19 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return bad.groupBy("seq").agg(F.any_value("reason").alias("reason"), F.any_value("kafka_ts").alias("kafka_ts"))
 
 
-def log_records(raw: DataFrame, columns: list[str]) -> DataFrame:
+def log_records(raw: DataFrame, columns: list[str], mentions: tuple[str, ...] | None = None) -> DataFrame:
     """Valid records, identical texts once (lowest seq), with ``seq`` and ``columns``.
 
     Only the requested columns travel through the de-duplicating shuffle. A
     table of records already validated and de-duplicated by
     :func:`learnflow.plans.ods.run_ods` (no ``value`` column) is only projected.
+    ``mentions`` names words one of which a record must hold for the caller
+    to use it (e.g. ``appVideo``); other records are skipped before parsing.
     """
     if "value" not in raw.columns:
         return raw.select("seq", *columns)
+    if mentions:
+        raw = raw.where(may_mention(mentions))
     valid = parse_log_records(raw).where(F.col("reason").isNull())
     return keep_lowest_seq(valid, VALUE_KEY_COLUMNS, ["seq", *columns])
 

@@ -21,7 +21,7 @@ PLAY_THRESHOLD_SEC = 20
 
 def heartbeats(raw_logs: DataFrame, require_video_id: bool = True, extra: list[str] | None = None) -> DataFrame:
     """Video heartbeats: ``seq, mid, ts, video_id, play_sec_text`` (plus ``extra`` log columns)."""
-    df = no_start(log_records(raw_logs, ["mid", "ts", "start", "appVideo", *(extra or [])]))
+    df = no_start(log_records(raw_logs, ["mid", "ts", "start", "appVideo", *(extra or [])], mentions=("appVideo",)))
     df = df.where(F.col("appVideo").isNotNull())
     if require_video_id:
         df = df.where(F.col("appVideo")["video_id"].isNotNull())

@@ -31,8 +31,8 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "db_changes")
 
 
-def _records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return lg.log_records(_logs(spark, data_dir), list(columns))
+def _records(spark: SparkSession, data_dir: str, *columns: str, mentions: tuple[str, ...] | None = None) -> DataFrame:
+    return lg.log_records(_logs(spark, data_dir), list(columns), mentions)
 
 
 # --------------------------------------------------------------------------
@@ -164,7 +164,7 @@ def start_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kw.searches(_records(spark, data_dir, "mid", "ts", "start", "page"))
+    return kw.searches(_records(spark, data_dir, "mid", "ts", "start", "page", mentions=("keyword",)))
 
 
 def search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

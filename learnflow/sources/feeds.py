@@ -124,3 +124,18 @@ def keep_lowest_seq(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
         agg.append(F.min_by(F.struct(*payload), F.col("seq")).alias("_row"))
     out = df.groupBy(*keys).agg(*agg)
     return out.select("seq", *[F.col(f"_row.{c}").alias(c) for c in payload])
+
+
+def may_mention(words) -> Column:
+    """A cheap necessary condition for a message to hold any of ``words`` as JSON text.
+
+    A JSON text can spell a word without its literal characters only with
+    ``\\u`` escapes, so a value that contains neither a word nor an escape
+    cannot parse to it. Filtering on this before ``from_json`` skips parsing
+    most records of a feed without dropping any that could match.
+    """
+    value = F.col("value")
+    cond = value.contains("\\u")
+    for w in words:
+        cond = cond | value.contains(w)
+    return cond
