@@ -182,7 +182,6 @@ def chapter_stats_stream(flagged: DataFrame, chapters: DataFrame, delay: str = D
     )
 
 
-LOG_OUTPUTS = lg.SPLIT_OUTPUTS
 
 
 def split_stream(repaired: DataFrame) -> DataFrame:

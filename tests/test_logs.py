@@ -68,7 +68,7 @@ def test_play_flags_rule_across_chunks(spark):
         got = [r.is_play for r in beats(spark, rows, chunk).where("mid = 'm'").orderBy("ts").collect()]
         assert got == [0, 0, 1, 0, 1, 0, 1], chunk
     flagged = beats(spark, rows).withColumn("chapter_id", F.lit("c1"))
-    stats = vd.video_daily_stats(flagged).where("mid = 'm'" if False else "true").collect()
+    stats = vd.video_daily_stats(flagged).collect()
     per_video = {r.video_id: (r.plays, r.watch_sec, r.devices) for r in stats}
     assert per_video["A"] == (1, 35, 2)
 
