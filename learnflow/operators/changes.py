@@ -8,7 +8,7 @@ tables, routed and pruned by routing rules that arrive on their own feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnflow.sources.feeds import (
@@ -17,6 +17,7 @@ from learnflow.sources.feeds import (
     RULE_FIELDS,
     keep_lowest_seq,
     may_mention,
+    once,
     parse_object,
 )
 
@@ -34,7 +35,7 @@ PLAIN_IDENTIFIER = r"^[A-Za-z_][A-Za-z0-9_]*$"
 # --------------------------------------------------------------------------
 
 
-def parse_change_records(raw: DataFrame) -> DataFrame:
+def parse_change_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """Typed change rows, one per feed record (repeats not removed).
 
     Columns: ``seq, kafka_ts, is_object, database, table, type, ts,
@@ -48,10 +49,13 @@ def parse_change_records(raw: DataFrame) -> DataFrame:
             "database", "table", "type", "ts", "event_time", "data", "old",
         )
     parsed, is_object = parse_object(F.col("value"), CHANGE_SCHEMA)
-    df = raw.select("seq", "kafka_ts", parsed.alias("_j"), is_object.alias("is_object"))
+    kept = ["value"] if keep_value else []
+    df = raw.select("seq", "kafka_ts", *kept, once(F.struct(parsed.alias("j"), is_object.alias("ok")), "_p"))
+    df = df.select("seq", "kafka_ts", *kept, F.col("_p.j").alias("_j"), F.col("_p.ok").alias("is_object"))
     return df.select(
         "seq",
         "kafka_ts",
+        *kept,
         "is_object",
         *[F.when(F.col("is_object"), F.col(f"_j.{f}")).alias(f) for f in ("database", "table", "type", "ts")],
         F.when(F.col("is_object"), F.timestamp_seconds(F.col("_j.ts"))).alias("event_time"),
@@ -69,10 +73,9 @@ def parsed_changes(raw: DataFrame) -> DataFrame:
 
 def change_rejects(raw: DataFrame) -> DataFrame:
     """Records that are not JSON objects, one per seq, for a reject table."""
-    df = parse_change_records(raw).where(~F.col("is_object"))
+    df = parse_change_records(raw, keep_value=True).where(~F.col("is_object"))
     return (
-        df.join(raw.select("seq", "value"), "seq")
-        .groupBy("seq")
+        df.groupBy("seq")
         .agg(F.any_value("kafka_ts").alias("kafka_ts"), F.any_value("value").alias("value"))
     )
 
@@ -99,16 +102,20 @@ def without_snapshot_prefix(type_col: Column) -> Column:
     return F.regexp_replace(type_col, "^" + SNAPSHOT_PREFIX, "")
 
 
-def dimension_candidates(raw: DataFrame) -> DataFrame:
-    """Changes fit for dimension tables, one per seq.
+def candidate_changes(raw: DataFrame) -> DataFrame:
+    """Changes fit for dimension tables; replayed copies are still in.
 
     Inserts, updates and snapshot rows of the site database with a non-empty
     ``data`` object; snapshot types read as ``insert``. Deletes never reach
     dimension tables.
     """
     df = site_changes(raw, types=UPSERT_TYPES).where(F.size("data") > 0)
-    df = df.select("seq", "table", without_snapshot_prefix(F.col("type")).alias("type"), "ts", "data")
-    return df.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in ("table", "type", "ts", "data")])
+    return df.select("seq", "table", without_snapshot_prefix(F.col("type")).alias("type"), "ts", "data")
+
+
+def dimension_candidates(raw: DataFrame) -> DataFrame:
+    """:func:`candidate_changes`, one per seq."""
+    return candidate_changes(raw).groupBy("seq").agg(*[F.any_value(c).alias(c) for c in ("table", "type", "ts", "data")])
 
 
 # --------------------------------------------------------------------------
@@ -265,31 +272,23 @@ def routing_rules(raw_rules: DataFrame, sink_type: str | None = None) -> DataFra
     )
 
 
-# Largest rule set joined by broadcast; a larger one is joined by shuffle.
-MAX_BROADCAST_RULES = 100_000
-
-
 def route(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each change with its table's rule and keep only the rule's columns.
 
-    The rule set holds one row per routed source table. Its size is checked
-    (a count over the small rule feed) and it is broadcast when within
-    :data:`MAX_BROADCAST_RULES`, so the change side is never shuffled for
-    routing; beyond that the join is left to the planner. Unmatched changes
-    are dropped.
+    ``pk`` is the value of the rule's key column, which need not be among the
+    kept columns. Changes without a rule are dropped.
     """
-    small = rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES
-    side = F.broadcast(rules) if small else rules
-    joined = candidates.join(side, candidates["table"] == rules["source_table"])
-    return joined.withColumn(
+    joined = candidates.join(rules, candidates["table"] == rules["source_table"])
+    return joined.withColumn("pk", F.col("data")[F.col("pk_name")]).withColumn(
         "data", F.map_filter("data", lambda k, _v: F.array_contains(F.col("columns"), k))
     )
 
 
 def routed_changes(raw: DataFrame, raw_rules: DataFrame, sink_type: str | None = None) -> DataFrame:
-    """Routed, pruned changes: ``seq, table, sink_table, sink_type, op_type, ts, data`` (plus rule columns)."""
-    routed = route(dimension_candidates(raw), routing_rules(raw_rules, sink_type))
-    return routed.withColumnRenamed("type", "op_type")
+    """Routed, pruned changes, one per seq: ``seq, table, sink_table, sink_type, op_type, ts, data``."""
+    routed = route(candidate_changes(raw), routing_rules(raw_rules, sink_type)).withColumnRenamed("type", "op_type")
+    columns = ("table", "sink_table", "sink_type", "op_type", "ts", "data")
+    return routed.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in columns])
 
 
 def dimension_table_specs(raw_rules: DataFrame) -> DataFrame:
@@ -325,7 +324,7 @@ def _identifiers_ok(specs: DataFrame) -> Column:
     return (
         F.coalesce(F.col("sink_table").rlike(PLAIN_IDENTIFIER), F.lit(False))
         & F.coalesce(F.trim("pk").rlike(PLAIN_IDENTIFIER), F.lit(False))
-        & F.forall("columns", lambda c: c.rlike(PLAIN_IDENTIFIER))
+        & F.coalesce(F.forall("columns", lambda c: c.rlike(PLAIN_IDENTIFIER)), F.lit(False))
     )
 
 
@@ -336,18 +335,36 @@ def dimension_rows(raw: DataFrame, raw_rules: DataFrame) -> DataFrame:
     its rule's key column; the latest change per key by (ts, seq) gives the
     row, with every configured column present (null when the change lacks it).
     """
-    routed = route(dimension_candidates(raw), routing_rules(raw_rules, "dim"))
-    keyed = routed.select(
-        "sink_table", F.array_distinct("columns").alias("columns"), F.col("data")[F.col("pk_name")].alias("pk"),
-        "ts", "seq", "data",
-    ).where(F.col("pk").isNotNull())
+    keyed = keyed_changes(raw, raw_rules)
     latest = keyed.groupBy("sink_table", "pk").agg(
         F.max_by(F.struct("columns", "data"), F.struct("ts", "seq")).alias("_w")
     )
-    return latest.select(
-        "sink_table",
-        "pk",
-        F.map_from_arrays(
-            F.col("_w.columns"), F.transform(F.col("_w.columns"), lambda c: F.col("_w.data")[c])
-        ).alias("fields"),
+    return latest.select("sink_table", "pk", configured_fields(F.col("_w.columns"), F.col("_w.data")).alias("fields"))
+
+
+def keyed_changes(raw: DataFrame, raw_rules: DataFrame) -> DataFrame:
+    """Changes routed to dimension tables that have a key: ``sink_table, columns, pk, ts, seq, data``, copies still in."""
+    routed = route(candidate_changes(raw), routing_rules(raw_rules, "dim"))
+    return routed.select("sink_table", F.array_distinct("columns").alias("columns"), "pk", "ts", "seq", "data").where("pk is not null")
+
+
+def configured_fields(columns: Column, data: Column) -> Column:
+    """Each configured column with its value in ``data``, null where it has none."""
+    return F.map_from_arrays(columns, F.transform(columns, lambda c: data[c]))
+
+
+def dimension_history(raw: DataFrame, raw_rules: DataFrame) -> DataFrame:
+    """Every version of each dimension row: ``sink_table, pk, valid_from, valid_to, fields``.
+
+    A version is valid from its change time (epoch seconds) until the next
+    version of the key begins; the last one has no end. Of changes of one key
+    in the same second the one with the highest seq counts. Changes without an
+    integer time have no place in the history.
+    """
+    keyed = keyed_changes(raw, raw_rules).where("ts is not null")
+    versions = keyed.groupBy("sink_table", "pk", "ts").agg(F.max_by(F.struct("columns", "data"), "seq").alias("_w"))
+    following = F.lead("ts").over(Window.partitionBy("sink_table", "pk").orderBy("ts"))
+    return versions.select(
+        "sink_table", "pk", F.col("ts").alias("valid_from"), following.alias("valid_to"),
+        configured_fields(F.col("_w.columns"), F.col("_w.data")).alias("fields"),
     )

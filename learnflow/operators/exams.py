@@ -106,7 +106,7 @@ def paper_score_quantiles(exams: DataFrame, accuracy: int = 10000) -> DataFrame:
     task.
     """
     df = usable_score(exams).where(F.col("paper_id").isNotNull())
-    df = df.select(day_of_seconds("ts").alias("day"), "paper_id", F.col("score_value").cast("double").alias("s"))
+    df = df.select(day_of_seconds("ts").alias("day"), "paper_id", read_decimal("score").alias("s"))
     out = df.groupBy("day", "paper_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("s", [0.5, 0.9], accuracy).alias("_q"),

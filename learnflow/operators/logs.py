@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from learnflow.functions import day_of_millis, overlay, read_whole, single
 from learnflow.operators.sequence import scan_earlier
-from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, keep_lowest_seq, may_mention, parse_object, value_key
+from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, keep_lowest_seq, may_mention, once, parse_object, value_key
 
 MIN_EPOCH_MILLIS = 10**12
 NOT_JSON, NO_MID, BAD_TS = "not_json", "no_mid", "bad_ts"
@@ -31,7 +31,8 @@ def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     parsed, is_object = parse_object(F.col("value"), LOG_SCHEMA)
     kept = ["value"] if keep_value else []
-    df = raw.select("seq", "kafka_ts", *kept, *value_key("value"), parsed.alias("_j"), is_object.alias("_ok"))
+    df = raw.select("seq", "kafka_ts", *kept, *value_key("value"), once(F.struct(parsed.alias("j"), is_object.alias("ok")), "_p"))
+    df = df.select("seq", "kafka_ts", *kept, *VALUE_KEY_COLUMNS, F.col("_p.j").alias("_j"), F.col("_p.ok").alias("_ok"))
     mid = F.col("_j.common")["mid"]
     ts = F.col("_j.ts")
     reason = (
@@ -278,3 +279,26 @@ def tagged_split(records: DataFrame) -> DataFrame:
     out = records.select("seq", "mid", F.explode(rows).alias("r"))
     return out.select(F.col("r.output").alias("output"), "seq", F.col("r.pos").alias("pos"), "mid",
                       F.col("r.ts").alias("ts"), F.col("r.fields").alias("fields"))
+
+
+def split_counts(records: DataFrame) -> DataFrame:
+    """Rows that the log split must write: ``day, output, row_count, records``.
+
+    A start record gives one start row and nothing else; other records give a
+    row for each part they have and for each displayed item and action.
+    ``records`` counts the log records behind the rows.
+    """
+    def rows(output: str, n: Column, of_start: bool = False) -> Column:
+        applies = F.col("start").isNotNull() if of_start else F.col("start").isNull()
+        return F.struct(F.lit(output).alias("output"), F.when(applies, n).otherwise(0).cast("long").alias("n"))
+
+    def items(column: str) -> Column:
+        return F.coalesce(F.size(F.filter(column, lambda x: x.isNotNull())), F.lit(0))
+
+    parts = F.array(
+        rows("start", F.lit(1), of_start=True),
+        *[rows(output, F.col(c).isNotNull().cast("int")) for output, c in (("page", "page"), ("video", "appVideo"), ("error", "err"))],
+        rows("display", items("displays")), rows("action", items("actions")),
+    )
+    counted = records.select(day_of_millis("ts").alias("day"), F.inline(parts)).where("n > 0")
+    return counted.groupBy("day", "output").agg(F.sum("n").alias("row_count"), F.count("*").alias("records"))

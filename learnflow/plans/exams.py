@@ -68,6 +68,11 @@ def route_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("sink_table", "seq", "op_type", "ts", "data")
 
 
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each dimension row with the time it was valid."""
+    return ch.dimension_history(_changes(spark, data_dir), _rules(spark, data_dir))
+
+
 def replay_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every site-database table, rebuilt from its change feed."""
     return ch.replay_tables(_changes(spark, data_dir))

@@ -7,6 +7,8 @@ backfills touch only the days they need.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,20 @@ def run_question_summary(spark: SparkSession, data_dir: str, out: str) -> None:
 
 
 def run_question_backfill(spark: SparkSession, data_dir: str, out: str, first_day: str, last_day: str) -> None:
-    """Recompute the question summary of some days and replace just those day partitions."""
+    """Recompute the question summary of some days and replace just those day partitions.
+
+    Days that no longer have rows are emptied.
+    """
     rows = _by_day(exams.question_stats_for_days(spark, data_dir, first_day, last_day))
-    replace_partitions(rows, f"{out}/dws_exam_question_window", ["day"])
+    table = f"{out}/dws_exam_question_window"
+    rows.persist()
+    replace_partitions(rows, table, ["day"])
+    filled = {r.day for r in rows.select("day").distinct().collect()}
+    first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    for day in (first + timedelta(n) for n in range((last - first).days + 1)):
+        if day not in filled:
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{table}/day={day}")
+    rows.unpersist()
 
 
 def run_course_summary(spark: SparkSession, data_dir: str, out: str) -> None:

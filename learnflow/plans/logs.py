@@ -40,6 +40,12 @@ def _records(spark: SparkSession, data_dir: str, *columns: str, mentions: tuple[
 # --------------------------------------------------------------------------
 
 
+def log_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day and output that the log split must have written, to reconcile its outputs with the feed."""
+    columns = ["ts", "start", "page", "displays", "actions", "appVideo", "err"]
+    return lg.split_counts(lg.log_records(_logs(spark, data_dir), columns))
+
+
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records that cannot be processed, with the first reason each fails."""
     return lg.quarantine(_logs(spark, data_dir))

@@ -19,8 +19,13 @@ from pyspark.sql import types as T
 FEED_COLUMNS = ("seq", "src_partition", "kafka_ts", "value")
 
 _CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-_PROBE = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+_PROBE = T.StructType([T.StructField("_probe", T.StringType())])
+# Text up to a number with a fraction or exponent, outside strings, and that number.
+_DECIMAL = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE0-9]))*+)'
+    r'(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+)
 
 TEXT = T.StringType()
 TEXT_MAP = T.MapType(T.StringType(), T.StringType())
@@ -73,23 +78,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, TEXT)])
+def _wrapped(element: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("r", T.ArrayType(element)), T.StructField(_CORRUPT, TEXT)])
 
 
 def parse_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     """Parse JSON text against ``schema``.
 
     Returns ``(parsed, is_object)``: the parsed struct (fields of the wrong
-    type are null) and whether the text is a JSON object at all. Leading and
-    trailing white space is allowed.
+    type are null) and whether the text is a JSON object at all. White space
+    around it is allowed, anything else is not: the reader stops after the
+    first value it finds, so the text is read as the only element of an array,
+    where trailing text or a second object shows. Decimal numbers are quoted
+    first, since the reader would round or reformat them.
     """
-    parsed = F.from_json(value, _with_corrupt(schema), _JSON_OPTIONS)
-    probe = F.from_json(value, _PROBE, _JSON_OPTIONS)
-    is_object = parsed.isNotNull() & (
-        parsed[_CORRUPT].isNull() | (probe.isNotNull() & probe[_CORRUPT].isNull())
+    exact = F.when(value.rlike("[0-9][.eE]"), F.regexp_replace(value, _DECIMAL, '$1"$2"')).otherwise(value)
+    text = F.concat(F.lit('{"r":['), exact, F.lit("]}"))
+    parsed = F.from_json(text, _wrapped(schema), _JSON_OPTIONS)
+    probe = F.from_json(text, _wrapped(_PROBE), _JSON_OPTIONS)
+    is_object = (F.size(parsed["r"]) == 1) & F.get(parsed["r"], F.lit(0)).isNotNull() & (
+        parsed[_CORRUPT].isNull() | ((F.size(probe["r"]) == 1) & probe[_CORRUPT].isNull())
     )
-    return parsed, is_object
+    return F.get(parsed["r"], F.lit(0)), F.coalesce(is_object, F.lit(False))
+
+
+def once(column: Column, name: str) -> Column:
+    """``column`` computed once per row: filters above read the result and don't get a copy of the expression."""
+    return F.explode(F.array(column)).alias(name)
 
 
 def value_key(value: Column | str = "value") -> list[Column]:

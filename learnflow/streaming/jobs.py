@@ -45,7 +45,7 @@ def fact_stream(feed: DataFrame, table: str, id_name: str, fields: tuple[str, ..
     watermark only serves the window aggregates downstream.
     """
     df = ch.site_changes(feed, tables=[table], types=("insert",)).where(
-        (F.size("data") > 0) & F.col("data")["id"].isNotNull() & F.col("event_time").isNotNull()
+        (F.size("data") > 0) & F.col("data")["id"].isNotNull()
     )
     df = df.select(
         "seq", "ts", "event_time",
@@ -249,10 +249,10 @@ def start_dimension_sync(changes: DataFrame, rules_reader, out: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rules = ch.routing_rules(rules_reader(), "dim")
-        cands = ch.dimension_candidates(batch)
+        cands = ch.candidate_changes(batch)
         routed = ch.route(cands, rules).select(
             "sink_table", "rule_seq", F.array_distinct("columns").alias("columns"),
-            F.col("data")[F.col("pk_name")].alias("pk"), "ts", "seq", "data",
+            "pk", "ts", "seq", "data",
         ).where(F.col("pk").isNotNull())
         newest = routed.groupBy("sink_table", "rule_seq", "pk").agg(
             F.max_by(F.struct("columns", "data", "ts", "seq"), F.struct("ts", "seq")).alias("_w")
@@ -276,19 +276,17 @@ def dimension_tables(spark: SparkSession, out: str, raw_rules: DataFrame) -> Dat
     )
 
 
-def landed_records(feeds: dict[str, DataFrame], delay: str = "4 days") -> DataFrame:
+def landed_records(feeds: dict[str, DataFrame]) -> DataFrame:
     """Records of several topics, each (topic, seq) once, with the landing day.
 
-    Replayed copies share seq and kafka_ts, so de-duplicating on
-    (topic, seq, kafka_ts) under a kafka_ts watermark frees the state of a
-    record once the watermark has passed it.
+    Nothing is too late to land, so there is no watermark: the state store
+    remembers the topic and seq of every record.
     """
     parts = [f.select(F.lit(t).alias("topic"), "seq", "src_partition", "kafka_ts", "value") for t, f in feeds.items()]
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    df = df.withWatermark("kafka_ts", delay).dropDuplicates(["topic", "seq", "kafka_ts"])
-    return df.withColumn("day", day_of_timestamp("kafka_ts"))
+    return df.dropDuplicates(["topic", "seq"]).withColumn("day", day_of_timestamp("kafka_ts"))
 
 
 # --------------------------------------------------------------------------
