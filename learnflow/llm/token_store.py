@@ -17,7 +17,6 @@ write; a lost task is simply run again.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -31,7 +30,9 @@ MAGIC = b"TOKSEG01"
 HEADER = struct.Struct("<8sQQQQQ")
 NO_KEY = -(1 << 63)  # stands for a null key
 KEYS_PER_BUCKET = 4
-PIECES_KEPT = 700_000
+PIECES_KEPT = 400_000
+# Marks that form one unit of the tokenizer where they follow a word.
+MARKS = ".,!%$&*#|"
 # Letters up to here are letters to every Unicode version a tokenizer may use.
 PLAIN_LETTERS = "ɏ"
 
@@ -62,42 +63,59 @@ class Encoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.letters = _byte_letters()
         self.first, self.later = _Pieces(self, ""), _Pieces(self, " ")
-        self.blank_run = re.compile(r"\s (?:\s|\Z)")
-
-    def piece(self, text: str) -> bytes:
-        """Ids of a piece of text, as the tokenizer gives them."""
-        word = text.rstrip(".,!%$&*#|")
-        if word[1:].isalpha() and word[0] == " " and max(word) <= PLAIN_LETTERS:
-            # One word and a run of marks: two units of the tokenizer, whose model can be asked directly.
-            units = [word, text[len(word):]] if len(word) < len(text) else [word]
-            tokens = [t.id for u in units for t in self.tokenizer.model.tokenize(u.encode().decode("latin-1").translate(self.letters))]
-        else:
-            tokens = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(tokens, self.kind).tobytes()
+        self.id_bytes = [np.array([i], self.kind).tobytes() for i in range(self.tokenizer.get_vocab_size())]
+
+    def whole(self, text: str) -> bytes:
+        """Ids of a text, as the tokenizer gives them."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """Ids of letters after at most one space: a single unit, so the tokenizer's model can be asked directly."""
+        spelled = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.id_bytes[token.id] for token in self.tokenizer.model.tokenize(spelled)])
 
     def __call__(self, text: str | None) -> bytes:
         """Ids of a whole text; none for null or an empty text."""
         if not text:
             return b""
-        if self.blank_run.search(text):  # here a cut could fall inside a run of white space
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         start, *rest = text.split(" ")
-        return self.first[start] + b"".join(map(self.later.__getitem__, rest))
+        try:
+            return self.first[start] + b"".join(map(self.later.__getitem__, rest))
+        except TypeError:  # a space before white space: a cut could fall inside a run of it
+            return self.whole(text)
 
 
 class _Pieces(dict):
-    """Ids of pieces that follow ``prefix``; forgets all when it has grown large."""
+    """Ids of pieces that follow ``prefix``, None for those at which a text can't be cut.
+
+    Holds two generations of limited size; a piece of the older one moves to
+    the younger when it is met again, so frequent pieces stay.
+    """
 
     def __init__(self, encoder: Encoder, prefix: str):
-        self.encoder, self.prefix = encoder, prefix
+        self.encoder, self.prefix, self.older = encoder, prefix, {}
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes | None:
         if len(self) > PIECES_KEPT:
+            self.older = dict(self)
             self.clear()
-        text = self.prefix + piece
-        ids = self[piece] = self.encoder.piece(text) if text else b""
+        ids = self[piece] = self.older.pop(piece, None) or self.encode(piece)
         return ids
 
+    def encode(self, piece: str) -> bytes | None:
+        if self.prefix and (not piece or piece[0].isspace()):
+            return None
+        line, end, rest = piece.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():  # a single line end is a unit
+            return self.encode(line) + self.encoder.first[end] + self.encoder.first[rest]
+        word = piece.rstrip(MARKS)
+        if word.isalpha() and (word.isascii() or max(word) <= PLAIN_LETTERS):
+            marks = piece[len(word):]
+            ids = (len(marks) and (self.get(word) or self.older.get(word))) or self.encoder.word(self.prefix + word)
+            return ids + self.encoder.first[marks] if marks else ids
+        text = self.prefix + piece
+        return self.encoder.whole(text) if text else b""
+
 
 _encoders: dict[str, Encoder] = {}
 
