@@ -161,6 +161,19 @@ class Automaton:
         return total
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending 48-bit keys as differences, in as few bytes each as the largest needs."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    width = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    steps = np.zeros(((len(data) - 1) // data[0], 8), np.uint8)
+    steps[:, : data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, data[0])
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     return zlib.compress(numbers.astype("<u4").tobytes(), 1)
 
@@ -187,8 +200,16 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, id_col: str =
         F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text"),
     )
 
+    def compress(batches):
+        """Texts are dealt to their blocks twice, so they travel compressed."""
+        for batch in batches:
+            texts = [zlib.compress(text or b"", 1) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.binary())], batch.schema.names)
+
+    rows = rows.mapInArrow(compress, rows.schema)
+
     def read(table: pa.Table) -> tuple[Block, np.ndarray]:
-        return Block(table["text"].to_pylist(), order, parts), table["held_out"].to_numpy()
+        return Block([zlib.decompress(x) for x in table["text"].to_pylist()], order, parts), table["held_out"].to_numpy()
 
     def list_ngrams(table: pa.Table) -> pa.Table:
         (block, held), out = read(table), []
@@ -197,16 +218,11 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, id_col: str =
             keys, counts = list_counts(found, learn)
             cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << LOW)
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                short = (keys[a:b] & LOW_BITS).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-                out.append((n, part, table["block"][0].as_py(), short.tobytes(), _packed(counts[a:b])))
+                out.append((n, part, table["block"][0].as_py(), _pack_keys(keys[a:b] & LOW_BITS), _packed(counts[a:b])))
         return pa.table([pa.array(x) for x in zip(*out)], ["n", "part", "block", "ngrams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = []
-        for short in table["ngrams"].to_pylist():
-            wide = np.zeros((len(short) // 6, 8), np.uint8)
-            wide[:, :6] = np.frombuffer(short, np.uint8).reshape(-1, 6)
-            keys.append(wide.view("<u8").ravel())
+        keys = [_unpack_keys(x) for x in table["ngrams"].to_pylist()]
         counts = [_unpacked(x) for x in table["counts"].to_pylist()]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
