@@ -41,6 +41,7 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: s
     corpus. Counts are smoothed by one, so an empty corpus favours nothing.
     """
     ids = trusted.select(F.col(id_col).alias("_trusted_id")).where("_trusted_id is not null").distinct()
+    ids = ids.hint("merge")  # the ids grow with the corpus, so they are never broadcast
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     rows = rows.join(ids, rows["_id"] == ids["_trusted_id"], "left").select("_text", F.col("_trusted_id").isNotNull().alias("_trusted"))
     counts = (
