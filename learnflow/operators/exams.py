@@ -252,8 +252,8 @@ def coursed_exams(exams: DataFrame, raw_changes: DataFrame) -> DataFrame:
 
 def exams_without_course(exams: DataFrame, raw_changes: DataFrame) -> DataFrame:
     """Scored exams whose paper has no course, for a reject table."""
-    known = with_course(scored_exams(exams), raw_changes).where(F.col("course_id").isNotNull())
-    return scored_exams(exams).join(known.select("exam_id"), "exam_id", "left_anti")
+    scored = scored_exams(exams)
+    return with_course(scored, raw_changes, "left").where(F.col("course_id").isNull()).select(scored.columns)
 
 
 def latest_attempts(exams: DataFrame, raw_changes: DataFrame) -> DataFrame:

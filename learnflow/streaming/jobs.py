@@ -130,9 +130,8 @@ def repair_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, keep_value: bool
     """New-visitor repair as a stream, with each device's first date kept in state."""
     parsed = lg.parse_log_records(feed, keep_value=True)
     df = parsed.where(F.col("reason").isNull()).withColumn("event_time", F.timestamp_millis("ts"))
-    df = df.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(VALUE_KEY_COLUMNS)
-    df = df.select(
-        "mid", "seq", "ts", "event_time",
+    df = df.withWatermark("event_time", delay).select(
+        "mid", "seq", "ts", "event_time", F.concat_ws(":", *VALUE_KEY_COLUMNS).alias("text_key"),
         F.col("common")["is_new"].alias("is_new_sent"),
         (F.col("value") if keep_value else F.lit(None).cast("string")).alias("value"),
     )
@@ -150,16 +149,15 @@ def play_flag_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, chapters: Data
     df = lg.parse_log_records(feed).where(F.col("reason").isNull())
     df = lg.no_start(df).where(F.col("appVideo").isNotNull() & F.col("appVideo")["video_id"].isNotNull())
     df = df.withColumn("event_time", F.timestamp_millis("ts"))
-    df = df.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(VALUE_KEY_COLUMNS)
-    df = df.select(
-        "mid", "seq", "ts", "event_time",
+    df = df.withWatermark("event_time", delay).select(
+        "mid", "seq", "ts", "event_time", F.concat_ws(":", *VALUE_KEY_COLUMNS).alias("text_key"),
         F.col("appVideo")["video_id"].alias("video_id"),
         F.col("appVideo")["play_sec"].alias("play_sec_text"),
     )
     df = vd.timed_heartbeats(df)
     if chapters is not None:
         df = df.join(chapters.select("video_id"), "video_id")
-    return df.select("mid", "seq", "ts", "event_time", "video_id", "play_sec").groupBy("mid").applyInPandasWithState(
+    return df.select("mid", "seq", "ts", "event_time", "text_key", "video_id", "play_sec").groupBy("mid").applyInPandasWithState(
         st.play_step, st.PLAY_OUTPUT, st.PLAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 

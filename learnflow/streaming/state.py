@@ -3,8 +3,11 @@
 Records of a device may arrive out of order. Each state function keeps the
 device's not-yet-final records in its state and processes them in (ts, seq)
 order once the watermark has passed them; rows older than the watermark can
-no longer arrive, so the order is final. The carried values (first flag
-date, last heartbeat) stay in the state across micro-batches and restarts.
+no longer arrive, so the order is final. Copies of one message share their
+text and so their device and time: they wait in the same state, where the one
+with the lowest seq is kept, in whatever order they came. The carried values
+(first flag date, last heartbeat) stay in the state across micro-batches and
+restarts.
 """
 
 from __future__ import annotations
@@ -30,9 +33,12 @@ PLAY_STATE = "armed boolean, prev_video string, prev_sec long, pending string"
 
 
 def _split_ready(pending: list, watermark_ms: int) -> tuple[list, list]:
-    pending.sort(key=lambda r: (r[0], r[1]))
-    ready = [r for r in pending if r[0] < watermark_ms]
-    return ready, pending[len(ready):]
+    """Records ``[ts, seq, text_key, ...]`` before the watermark and the others, copies once, in (ts, seq) order."""
+    lowest: dict = {}
+    for record in sorted(pending, key=lambda r: (r[0], r[1])):
+        lowest.setdefault(record[2], record)
+    ready = [r for r in lowest.values() if r[0] < watermark_ms]
+    return ready, list(lowest.values())[len(ready):]
 
 
 def _keep_waiting(state, rest: list, carry: tuple) -> None:
@@ -48,16 +54,16 @@ def _none(x):
 def repair_step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """New-visitor repair for one device: the first flagged record fixes the first date.
 
-    Input columns: ``seq, ts, is_new_sent, value`` (value may be null).
+    Input columns: ``seq, ts, text_key, is_new_sent, value`` (value may be null).
     """
     mid = key[0]
     first_mark, pending = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
     for pdf in batches:
-        for seq, ts, sent, value in zip(pdf["seq"], pdf["ts"], pdf["is_new_sent"], pdf["value"]):
-            pending.append([int(ts), int(seq), _none(sent), _none(value)])
+        for seq, ts, text, sent, value in zip(pdf["seq"], pdf["ts"], pdf["text_key"], pdf["is_new_sent"], pdf["value"]):
+            pending.append([int(ts), int(seq), text, _none(sent), _none(value)])
     ready, rest = _split_ready(pending, state.getCurrentWatermarkMs())
     out = []
-    for ts, seq, sent, value in ready:
+    for ts, seq, _, sent, value in ready:
         day = ts // MILLIS_PER_DAY
         mark = day if sent == "1" else day - 1 if sent == "0" else None
         if first_mark is None and mark is not None:
@@ -71,7 +77,7 @@ def repair_step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
 def play_step(key: tuple, batches: Iterator[pd.DataFrame], state, threshold: int = 20) -> Iterator[pd.DataFrame]:
     """Play flags for one device, by the rule of :func:`learnflow.operators.video.play_flags`.
 
-    Input columns: ``seq, ts, video_id, play_sec``.
+    Input columns: ``seq, ts, text_key, video_id, play_sec``.
     """
     mid = key[0]
     if state.exists:
@@ -79,11 +85,11 @@ def play_step(key: tuple, batches: Iterator[pd.DataFrame], state, threshold: int
     else:
         armed, prev_video, prev_sec, pending = False, None, None, []
     for pdf in batches:
-        for seq, ts, video, sec in zip(pdf["seq"], pdf["ts"], pdf["video_id"], pdf["play_sec"]):
-            pending.append([int(ts), int(seq), _none(video), int(sec)])
+        for seq, ts, text, video, sec in zip(pdf["seq"], pdf["ts"], pdf["text_key"], pdf["video_id"], pdf["play_sec"]):
+            pending.append([int(ts), int(seq), text, _none(video), int(sec)])
     ready, rest = _split_ready(pending, state.getCurrentWatermarkMs())
     out = []
-    for ts, seq, video, sec in ready:
+    for ts, seq, _, video, sec in ready:
         after_long = armed and prev_video is not None and prev_video != video and prev_sec is not None and prev_sec <= threshold
         is_play = 1 if sec > threshold or after_long else 0
         out.append((seq, mid, ts, video, sec, is_play))
