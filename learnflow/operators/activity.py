@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.functions import day_of_millis, read_whole
+from learnflow.functions import day_of_millis
 from learnflow.operators.exams import distinct_estimate
 from learnflow.operators.logs import no_start
 
@@ -56,7 +56,7 @@ def page_views_daily(records: DataFrame) -> DataFrame:
     df = no_start(records).where(F.col("page")["page_id"].isNotNull())
     df = _day(df).select(
         "day", F.col("page")["page_id"].alias("page_id"), "mid",
-        read_whole(F.col("page")["during_time"]).alias("during"),
+        F.col("during_ms").alias("during"),
     )
     per_device = df.groupBy("day", "page_id", "mid").agg(F.count(F.lit(1)).alias("n"), F.sum("during").alias("d"))
     return per_device.groupBy("day", "page_id").agg(
@@ -78,8 +78,8 @@ def display_daily(records: DataFrame) -> DataFrame:
 
 def action_daily(records: DataFrame) -> DataFrame:
     """Per action type and day (of the action's own time): actions and distinct devices."""
-    df = no_start(records).select("mid", "ts", F.explode("actions").alias("a"))
-    at = F.coalesce(read_whole(F.col("a")["ts"]), F.col("ts"))
+    df = no_start(records).select("mid", "ts", "action_ts", F.posexplode("actions").alias("pos", "a"))
+    at = F.coalesce(F.get("action_ts", F.col("pos")), F.col("ts"))
     df = df.select(day_of_millis(at).alias("day"), "mid", F.col("a")["action_id"].alias("action_id"))
     df = df.where(F.col("action_id").isNotNull())
     per_device = df.groupBy("day", "action_id", "mid").agg(F.count(F.lit(1)).alias("n"))
@@ -104,7 +104,7 @@ def start_daily(records: DataFrame) -> DataFrame:
         F.col("start")["entry"].alias("entry"),
         F.col("common")["ch"].alias("channel"),
         "mid",
-        read_whole(F.col("start")["loading_time"]).alias("loading"),
+        F.col("loading_ms").alias("loading"),
     )
     per_device = df.groupBy("day", "entry", "channel", "mid").agg(
         F.count(F.lit(1)).alias("n"), F.sum("loading").alias("ls"), F.count("loading").alias("ln")

@@ -1,7 +1,7 @@
 """Search keywords from the page logs.
 
 A search record is a page record whose ``item_type`` is ``keyword``; its
-``item`` is the search text. Text is normalised with Unicode NFKC (full-width
+``item``, if a string, is the search text. Text is normalised with Unicode NFKC (full-width
 letters and spaces become plain ones) and lower-cased. Keywords are the
 maximal runs of ASCII letters and digits and the maximal runs of Han
 ideographs; in dictionary mode each Han run is cut into lexicon words,
@@ -35,10 +35,8 @@ def normalise(text: Column) -> Column:
 
 def searches(records: DataFrame) -> DataFrame:
     """Search records: ``seq, mid, ts, text`` with the normalised search text."""
-    df = no_start(records).where(
-        (F.col("page")["item_type"] == "keyword") & F.col("page")["item"].isNotNull()
-    )
-    return df.select("seq", "mid", "ts", normalise(F.col("page")["item"]).alias("text"))
+    df = no_start(records).where(F.col("search_text").isNotNull())
+    return df.select("seq", "mid", "ts", normalise(F.col("search_text")).alias("text"))
 
 
 def search_keywords(searched: DataFrame) -> DataFrame:

@@ -17,11 +17,41 @@ from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, keep_lowest_s
 
 MIN_EPOCH_MILLIS = 10**12
 NOT_JSON, NO_MID, BAD_TS = "not_json", "no_mid", "bad_ts"
-LOG_PARTS = ("common", "ts", "start", "page", "displays", "actions", "appVideo", "err")
+JSON_PARTS = ("common", "ts", "start", "page", "displays", "actions", "appVideo", "err")
+# Values that count only with the right JSON type, which the text maps of the parts no longer show.
+TYPED_FIELDS = ("loading_ms", "during_ms", "action_ts", "search_text")
+LOG_PARTS = JSON_PARTS + TYPED_FIELDS
+_WHOLE_FIELDS = "start struct<loading_time: long>, page struct<during_time: long>, actions array<struct<ts: long>>"
+# Texts that may quote one of those numbers, or give an item that is no string.
+_QUOTED_NUMBER = r'"(?:loading_time|during_time|ts)"\s*:\s*"|\\u'
+_BARE_ITEM = r'"item"\s*:\s*[^"\s]|\\u'
 # Chunk length of the per-device ordered scans: one hour of event time.
 SCAN_CHUNK_MILLIS = 3_600_000
 
 
+def log_parts(value: Column, parsed: str) -> list[Column]:
+    """The :data:`LOG_PARTS` of a valid record from its text and the name of its parsed struct.
+
+    ``loading_ms``, ``during_ms`` and ``action_ts`` (one per action) hold JSON
+    integers, ``search_text`` the item of a keyword page when it is a string;
+    null otherwise. Only the few texts that may hold another type are parsed
+    a second time.
+    """
+    start, page, actions = (F.col(f"{parsed}.{part}") for part in ("start", "page", "actions"))
+    doubtful = value.rlike(_QUOTED_NUMBER)
+    strict = F.from_json(value, _WHOLE_FIELDS)
+    item_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.page.item", "variant"))
+    is_text = F.when(value.rlike(_BARE_ITEM), F.coalesce(item_type == "STRING", F.lit(True))).otherwise(True)
+    return [
+        *[F.col(f"{parsed}.{part}").alias(part) for part in JSON_PARTS],
+        F.when(doubtful, strict["start"]["loading_time"]).otherwise(read_whole(start["loading_time"])).alias("loading_ms"),
+        F.when(doubtful, strict["page"]["during_time"]).otherwise(read_whole(page["during_time"])).alias("during_ms"),
+        F.when(doubtful, strict["actions"]["ts"])
+        .otherwise(F.transform(actions, lambda a: read_whole(a["ts"]))).alias("action_ts"),
+        F.when(page["item_type"] == "keyword", F.when(is_text, page["item"])).alias("search_text"),
+    ]
+
+
 def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every feed record with its parsed parts and the first reason it is invalid.
 
@@ -31,8 +61,8 @@ def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     parsed, is_object = parse_object(F.col("value"), LOG_SCHEMA)
     kept = ["value"] if keep_value else []
-    df = raw.select("seq", "kafka_ts", *kept, *value_key("value"), once(F.struct(parsed.alias("j"), is_object.alias("ok")), "_p"))
-    df = df.select("seq", "kafka_ts", *kept, *VALUE_KEY_COLUMNS, F.col("_p.j").alias("_j"), F.col("_p.ok").alias("_ok"))
+    df = raw.select("seq", "kafka_ts", "value", *value_key("value"), once(F.struct(parsed.alias("j"), is_object.alias("ok")), "_p"))
+    df = df.select("seq", "kafka_ts", "value", *VALUE_KEY_COLUMNS, F.col("_p.j").alias("_j"), F.col("_p.ok").alias("_ok"))
     mid = F.col("_j.common")["mid"]
     ts = F.col("_j.ts")
     reason = (
@@ -42,7 +72,7 @@ def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     )
     return df.select(
         "seq", "kafka_ts", *kept, *VALUE_KEY_COLUMNS, reason.alias("reason"), mid.alias("mid"),
-        *[F.col(f"_j.{p}").alias(p) for p in LOG_PARTS],
+        *log_parts(F.col("value"), "_j"),
     )
 
 
@@ -130,9 +160,9 @@ def display_output_compat(records: DataFrame) -> DataFrame:
 
 def action_output(records: DataFrame) -> DataFrame:
     """One row per action: ``seq, pos, mid, ts, fields``; ts is the action's own when it has one."""
-    df = no_start(records).select("seq", "mid", F.col("ts").alias("log_ts"), "common",
+    df = no_start(records).select("seq", "mid", F.col("ts").alias("log_ts"), "common", "action_ts",
                                   F.posexplode("actions").alias("pos", "action"))
-    df = df.withColumn("ts", F.coalesce(read_whole(F.col("action")["ts"]), F.col("log_ts")))
+    df = df.withColumn("ts", F.coalesce(F.get("action_ts", F.col("pos")), F.col("log_ts")))
     return df.select(
         "seq", "pos", "mid", "ts", overlay(F.col("action"), _ts_map(F.col("ts")), F.col("common")).alias("fields")
     )
@@ -263,7 +293,7 @@ def tagged_split(records: DataFrame) -> DataFrame:
     )
 
     def action_row(a, i):
-        at = F.coalesce(read_whole(a["ts"]), ts)
+        at = F.coalesce(F.get("action_ts", i), ts)
         return row("action", i, at, overlay(a, _ts_map(at), common))
 
     actions = F.transform(F.coalesce(F.col("actions"), F.array().cast("array<map<string,string>>")), action_row)

@@ -83,7 +83,7 @@ def log_display_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per action, with device context and the action's own time."""
-    return lg.action_output(_records(spark, data_dir, "mid", "ts", "common", "start", "actions"))
+    return lg.action_output(_records(spark, data_dir, "mid", "ts", "common", "start", "actions", "action_ts"))
 
 
 def log_action_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def daily_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page and day: views, devices and time on page."""
-    return act.page_views_daily(_records(spark, data_dir, "mid", "ts", "start", "page"))
+    return act.page_views_daily(_records(spark, data_dir, "mid", "ts", "start", "page", "during_ms"))
 
 
 def display_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def display_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per action type and day: actions and devices."""
-    return act.action_daily(_records(spark, data_dir, "mid", "ts", "start", "actions"))
+    return act.action_daily(_records(spark, data_dir, "mid", "ts", "start", "actions", "action_ts"))
 
 
 def error_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def error_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per start entry, channel and day: starts, devices and mean loading time."""
-    return act.start_daily(_records(spark, data_dir, "mid", "ts", "common", "start"))
+    return act.start_daily(_records(spark, data_dir, "mid", "ts", "common", "start", "loading_ms"))
 
 
 # --------------------------------------------------------------------------
@@ -170,7 +170,7 @@ def start_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kw.searches(_records(spark, data_dir, "mid", "ts", "start", "page", mentions=("keyword",)))
+    return kw.searches(_records(spark, data_dir, "mid", "ts", "start", "search_text", mentions=("keyword",)))
 
 
 def search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

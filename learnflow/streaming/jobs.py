@@ -189,8 +189,8 @@ def split_stream(repaired: DataFrame) -> DataFrame:
     again here (a stateless step) to rebuild the log parts.
     """
     parsed, _ = parse_object(F.col("value"), LOG_SCHEMA)
-    records = repaired.select("seq", "is_new", parsed.alias("_j")).select(
-        "seq", "is_new", F.col("_j.common")["mid"].alias("mid"), *[F.col(f"_j.{p}").alias(p) for p in lg.LOG_PARTS]
+    records = repaired.select("seq", "is_new", "value", parsed.alias("_j")).select(
+        "seq", "is_new", F.col("_j.common")["mid"].alias("mid"), *lg.log_parts(F.col("value"), "_j")
     )
     return lg.tagged_split(lg.with_repaired_flag(records))
 
@@ -275,16 +275,26 @@ def dimension_tables(spark: SparkSession, out: str, raw_rules: DataFrame) -> Dat
 
 
 def landed_records(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Records of several topics, each (topic, seq) once, with the landing day.
+    """Every record of several topics with its landing day.
 
-    Nothing is too late to land, so there is no watermark: the state store
-    remembers the topic and seq of every record.
+    The stream keeps no state, so no record is too late to land. Replays that
+    the feeds themselves hold land as well; :func:`read_landed` reads each
+    record once.
     """
     parts = [f.select(F.lit(t).alias("topic"), "seq", "src_partition", "kafka_ts", "value") for t, f in feeds.items()]
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    return df.dropDuplicates(["topic", "seq"]).withColumn("day", day_of_timestamp("kafka_ts"))
+    return df.withColumn("day", day_of_timestamp("kafka_ts"))
+
+
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Landed records, each (topic, seq) once.
+
+    Copies share their arrival time and so their partition: a filter on
+    ``topic`` or ``day`` prunes folders before copies are removed.
+    """
+    return spark.read.parquet(path).dropDuplicates(["topic", "day", "seq"])
 
 
 # --------------------------------------------------------------------------

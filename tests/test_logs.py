@@ -111,7 +111,7 @@ def test_split_outputs(spark):
 def test_keywords_plain_and_dictionary(spark):
     texts = ["ＳＰＡＲＫ　大数据实战", "Flink和kafka 的", "  数据仓库入门教程  "]
     values = [log(ts=DAY1_MS + i, page={"page_id": "search", "item_type": "keyword", "item": t}) for i, t in enumerate(texts)]
-    records = lg.log_records(feed(spark, values), ["mid", "ts", "start", "page"])
+    records = lg.log_records(feed(spark, values), ["mid", "ts", "start", "search_text"])
     searched = kw.searches(records)
     plain = sorted((r.seq, r.keyword) for r in kw.search_keywords(searched).collect())
     assert plain == [(0, "spark"), (0, "大数据实战"), (1, "flink"), (1, "kafka"), (1, "和"), (1, "的"), (2, "数据仓库入门教程")]

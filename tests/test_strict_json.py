@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from conftest import feed
 
+from learnflow.operators import activity as act
 from learnflow.operators import changes as ch
 from learnflow.operators import exams as ex
+from learnflow.operators import keywords as kw
 from learnflow.operators import logs as lg
 
 
@@ -70,3 +72,33 @@ def test_rows_the_log_split_must_write(spark):
     columns = ["ts", "start", "page", "displays", "actions", "appVideo", "err"]
     rows = lg.split_counts(lg.log_records(logs, columns)).collect()
     assert {(r.output, r.row_count, r.records) for r in rows} == {("start", 1, 1), ("page", 1, 1), ("error", 1, 1), ("display", 2, 1)}
+
+
+def test_only_json_integers_count_as_integers(spark):
+    def record(ts, rest):
+        return '{"common":{"mid":"m"},"ts":%d,%s}' % (1757000000000 + ts, rest)
+
+    day = 86_400_000
+    logs = feed(spark, [
+        record(0, '"page":{"page_id":"p","during_time":5}'),
+        record(1, '"page":{"page_id":"p","during_time":"7"}'),
+        record(2, '"page":{"page_id":"p","during_t\\u0069me": "9"}'),
+        record(3, '"start":{"entry":"icon","loading_time":"8"}'),
+        record(4, '"start":{"entry":"icon","loading_time":10}'),
+        record(5, '"actions":[{"action_id":"a","ts":"%d"},{"action_id":"a","ts":%d}]' % ((1757000000000 + day,) * 2)),
+    ])
+    records = lg.log_records(logs, ["mid", *lg.LOG_PARTS])
+    assert [(r.views, r.during_ms) for r in act.page_views_daily(records).collect()] == [(3, 5)]
+    assert [(r.starts, r.avg_loading_ms) for r in act.start_daily(records).collect()] == [(2, 10.0)]
+    assert [r.actions for r in act.action_daily(records).collect()] == [1, 1]
+    for output in (lg.action_output(records), lg.tagged_split(records).where("output = 'action'")):
+        rows = output.orderBy("pos").collect()
+        assert [r.ts - 1757000000000 for r in rows] == [5, day]
+        assert [int(r.fields["ts"]) for r in rows] == [r.ts for r in rows]
+
+
+def test_search_text_is_a_string(spark):
+    items = ['"spark 3"', "7", '{"a":"b"}', "null", '"12"', "true", '["x"]']
+    logs = feed(spark, ['{"common":{"mid":"m"},"ts":1757000000000,"page":{"item_type":"keyword","item": %s}}' % i for i in items])
+    found = kw.searches(lg.log_records(logs, ["mid", "ts", "start", "search_text"])).collect()
+    assert {r.seq: r.text for r in found} == {0: "spark 3", 4: "12"}
