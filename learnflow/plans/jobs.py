@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from learnflow.operators import changes as ch
 from learnflow.operators import logs as lg
 from learnflow.plans import exams, logs
-from learnflow.sinks.files import replace_partitions, write_per_sink, write_table
+from learnflow.sinks.files import new_snapshot, replace_partitions, write_per_sink, write_table
 from learnflow.sources.feeds import read_table
 
 
@@ -88,10 +88,24 @@ def run_route_facts(spark: SparkSession, data_dir: str, out: str) -> None:
 
 
 def run_dimension_sync(spark: SparkSession, data_dir: str, out: str) -> None:
-    """One folder per dimension table with its current rows, plus the table specs and bad specs."""
-    write_per_sink(exams.dimension_sync(spark, data_dir), f"{out}/tables")
-    write_table(exams.dimension_table_lifecycle(spark, data_dir), f"{out}/specs")
-    write_table(ch.invalid_dimension_specs(read_table(spark, data_dir, "rule_changes")), f"{out}/rejected_specs")
+    """A new snapshot of all dimension tables, each with the columns of its rule.
+
+    ``out/snapshot=<time>`` holds ``tables/<name>`` for every table that a
+    rule defines now, ``specs`` and ``rejected_specs``. So a table whose rule
+    is gone is not in the new snapshot, one whose rule changed has its new
+    columns, and readers of the snapshot before are not disturbed.
+    :func:`learnflow.sinks.files.latest_snapshot` finds the newest complete one.
+    """
+    snapshot = new_snapshot(out)
+    write_per_sink(exams.dimension_sync(spark, data_dir), f"{snapshot}/rows")
+    rows = spark.read.schema("pk string, fields map<string,string>, sink_table string").parquet(f"{snapshot}/rows")
+    specs = exams.dimension_table_lifecycle(spark, data_dir)
+    for spec in specs.select("sink_table", F.array_distinct("columns").alias("columns")).distinct().collect():
+        columns = [F.col("fields")[c].alias(c) for c in spec.columns]
+        table = rows.where(F.col("sink_table") == spec.sink_table).select(F.col("pk").alias("row_key"), *columns)
+        write_table(table, f"{snapshot}/tables/{spec.sink_table}")
+    write_table(ch.invalid_dimension_specs(read_table(spark, data_dir, "rule_changes")), f"{snapshot}/rejected_specs")
+    write_table(specs, f"{snapshot}/specs")
 
 
 def run_log_split(spark: SparkSession, data_dir: str, out: str) -> None:

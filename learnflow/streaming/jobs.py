@@ -25,7 +25,7 @@ from learnflow.operators import changes as ch
 from learnflow.operators import exams as ex
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
-from learnflow.sinks.files import write_batch
+from learnflow.sinks.files import topic_messages, write_batch
 from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, parse_object
 from learnflow.streaming import state as st
 
@@ -211,6 +211,22 @@ def start_to_files(df: DataFrame, out: str, checkpoint: str, partition_by: list[
     return w.start()
 
 
+def start_to_topic(df: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str | None = None,
+                   topic_column: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Write a stream to a Kafka topic, or each row to the topic that ``topic_column`` names.
+
+    Jobs chain this way: the next one reads the topic as its feed. Delivery is
+    at least once, so that job removes copies by its key. Needs the Kafka
+    connector on the cluster's class path.
+    """
+    w = topic_messages(df, topic_column).writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    w = w.option("checkpointLocation", checkpoint)
+    if topic:
+        w = w.option("topic", topic)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
+    return w.start()
+
+
 def start_split(repaired: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Fan repaired log records out to six folders (``out/output=<name>``) with the exactly-once file sink."""
     return start_to_files(split_stream(repaired), out, checkpoint, partition_by=["output"], available_now=available_now)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -73,3 +74,40 @@ def test_replayed_batch_is_written_once(spark):
     write_batch(spark.range(5), path)
     assert sorted(os.listdir(path)) == first
     assert spark.read.parquet(path).count() == 3
+
+
+def test_dimension_snapshots_follow_the_rules(spark, tmp_path):
+    from conftest import feed
+    from learnflow.sinks.files import latest_snapshot
+
+    def rule(table, sink, columns, op="c"):
+        body = {"source_table": table, "source_type": "ALL", "sink_table": sink, "sink_type": "dim",
+                "sink_columns": columns, "sink_pk": "id", "sink_extend": None}
+        return json.dumps({"op": op, "before": body if op == "d" else None, "after": None if op == "d" else body})
+
+    def change(table, **data):
+        return json.dumps({"database": "edu", "table": table, "type": "insert", "ts": 5, "data": data})
+
+    changes = [change("course_info", id=1, name="a", price=9.5), change("video_info", id=2, name="v")]
+    first = [rule("course_info", "dim_course", "id,name"), rule("video_info", "dim_video", "id,name")]
+    second = [*first, rule("course_info", "dim_course", "name,price", "u"), rule("video_info", "dim_video", "id,name", "d")]
+    tables = []
+    for n, rules in enumerate((first, second)):
+        folder = str(tmp_path / f"feeds{n}")
+        feed(spark, changes).write.parquet(f"{folder}/db_changes.parquet")
+        feed(spark, rules).write.parquet(f"{folder}/rule_changes.parquet")
+        jobs.run_dimension_sync(spark, folder, str(tmp_path / "out"))
+        found = latest_snapshot(spark, str(tmp_path / "out")).removeprefix("file:")
+        tables.append({t: [r.asDict() for r in spark.read.parquet(f"{found}/tables/{t}").collect()]
+                       for t in sorted(os.listdir(f"{found}/tables"))})
+    assert tables == [
+        {"dim_course": [{"row_key": "1", "id": "1", "name": "a"}], "dim_video": [{"row_key": "2", "id": "2", "name": "v"}]},
+        {"dim_course": [{"row_key": "1", "name": "a", "price": "9.5"}]},
+    ]
+
+
+def test_topic_messages_name_their_topic(spark):
+    from learnflow.sinks.files import topic_messages
+
+    rows = spark.createDataFrame([("page", 1, None), ("error", 2, "x")], "output string, seq int, text string")
+    assert sorted(map(tuple, topic_messages(rows, "output").collect())) == [('{"seq":1}', "page"), ('{"seq":2,"text":"x"}', "error")]
