@@ -48,9 +48,8 @@ def parse_change_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
             "seq", "kafka_ts", F.lit(True).alias("is_object"),
             "database", "table", "type", "ts", "event_time", "data", "old",
         )
-    parsed, is_object = parse_object(F.col("value"), CHANGE_SCHEMA)
     kept = ["value"] if keep_value else []
-    df = raw.select("seq", "kafka_ts", *kept, once(F.struct(parsed.alias("j"), is_object.alias("ok")), "_p"))
+    df = raw.select("seq", "kafka_ts", *kept, once(parse_object(F.col("value"), CHANGE_SCHEMA), "_p"))
     df = df.select("seq", "kafka_ts", *kept, F.col("_p.j").alias("_j"), F.col("_p.ok").alias("is_object"))
     return df.select(
         "seq",
@@ -219,7 +218,8 @@ def rule_changes(raw_rules: DataFrame) -> DataFrame:
     update that moves a rule to another (source_table, source_type) also
     yields a delete of the old key under the same seq.
     """
-    parsed, is_object = parse_object(F.col("value"), RULE_CHANGE_SCHEMA)
+    record = parse_object(F.col("value"), RULE_CHANGE_SCHEMA)
+    parsed, is_object = record["j"], record["ok"]
     df = raw_rules.select("seq", parsed.alias("_j"), is_object.alias("_ok")).where(
         F.col("_ok") & F.col("_j.op").isin("r", "c", "u", "d")
     )

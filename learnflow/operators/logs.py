@@ -59,9 +59,8 @@ def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     raw ``value`` when asked). ``reason`` is null for valid records, else
     ``not_json``, ``no_mid`` or ``bad_ts``.
     """
-    parsed, is_object = parse_object(F.col("value"), LOG_SCHEMA)
     kept = ["value"] if keep_value else []
-    df = raw.select("seq", "kafka_ts", "value", *value_key("value"), once(F.struct(parsed.alias("j"), is_object.alias("ok")), "_p"))
+    df = raw.select("seq", "kafka_ts", "value", *value_key("value"), once(parse_object(F.col("value"), LOG_SCHEMA), "_p"))
     df = df.select("seq", "kafka_ts", "value", *VALUE_KEY_COLUMNS, F.col("_p.j").alias("_j"), F.col("_p.ok").alias("_ok"))
     mid = F.col("_j.common")["mid"]
     ts = F.col("_j.ts")
@@ -209,19 +208,28 @@ def _repaired(sent: Column, day: Column, reference_mark: Column) -> Column:
     )
 
 
-def repair_new_visitors(records: DataFrame) -> DataFrame:
+def first_dates(raw: DataFrame) -> DataFrame:
+    """``mid, first_mark``: the date fixed by the first flagged record of each device.
+
+    Repeated texts share their time and flag and so change nothing here: they
+    are left in, which saves the shuffle that removes them.
+    """
+    valid = parse_log_records(raw).where(F.col("reason").isNull()) if "value" in raw.columns else raw
+    flagged = _flag_mark(valid.select("seq", "mid", "ts", "common")).where(F.col("mark").isNotNull())
+    return flagged.groupBy("mid").agg(F.min_by("mark", F.struct("ts", "seq")).alias("first_mark"))
+
+
+def repair_new_visitors(records: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Correct ``is_new`` so that only the device's first day counts as new.
 
     The first flagged record of a device fixes its first date. That is an
     aggregate per device (``min_by``), partial before the shuffle, and joined
     back; adaptive execution broadcasts it when small and splits a hot
-    device's partition otherwise.
+    device's partition otherwise. ``first`` gives the :func:`first_dates` of
+    the feed; without it they are taken from ``records``.
     """
     df = _flag_mark(records)
-    first = df.where(F.col("mark").isNotNull()).groupBy("mid").agg(
-        F.min_by("mark", F.struct("ts", "seq")).alias("first_mark")
-    )
-    out = df.join(first, "mid", "left")
+    out = df.join(first_dates(records) if first is None else first, "mid", "left")
     return out.withColumn("is_new", _repaired(F.col("is_new_sent"), F.col("day"), F.col("first_mark")))
 
 

@@ -119,7 +119,7 @@ def run_log_split(spark: SparkSession, data_dir: str, out: str) -> None:
     raw = read_table(spark, data_dir, "app_logs")
     write_table(lg.quarantine(raw), f"{out}/quarantine")
     records = lg.log_records(raw, ["mid", *lg.LOG_PARTS])
-    repaired = lg.with_repaired_flag(lg.repair_new_visitors(records)).checkpoint(eager=True)
+    repaired = lg.with_repaired_flag(lg.repair_new_visitors(records, lg.first_dates(raw))).checkpoint(eager=True)
     for name, df in lg.split_outputs(repaired).items():
         write_table(df, f"{out}/{name}")
 

@@ -103,13 +103,13 @@ def log_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated logs with repaired new-visitor flags, split six ways, as one tagged table."""
-    records = lg.repair_new_visitors(_records(spark, data_dir, "mid", *lg.LOG_PARTS))
+    records = lg.repair_new_visitors(_records(spark, data_dir, "mid", *lg.LOG_PARTS), lg.first_dates(_logs(spark, data_dir)))
     return lg.tagged_split(lg.with_repaired_flag(records))
 
 
 def new_visitor_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log record with its new-visitor flag corrected (first day only)."""
-    df = lg.repair_new_visitors(_records(spark, data_dir, "mid", "ts", "common"))
+    df = lg.repair_new_visitors(_records(spark, data_dir, "mid", "ts", "common"), lg.first_dates(_logs(spark, data_dir)))
     return df.select("seq", "mid", "ts", "is_new_sent", "is_new")
 
 
@@ -136,7 +136,7 @@ def daily_active_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: active devices, truly new devices and devices claiming to be new."""
-    return act.daily_new_visitors(lg.repair_new_visitors(_records(spark, data_dir, "mid", "ts", "common")))
+    return act.daily_new_visitors(lg.repair_new_visitors(_records(spark, data_dir, "mid", "ts", "common"), lg.first_dates(_logs(spark, data_dir))))
 
 
 def page_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ FEED_COLUMNS = ("seq", "src_partition", "kafka_ts", "value")
 _CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 _PROBE = T.StructType([T.StructField("_probe", T.StringType())])
+# Outside strings such a number follows a colon, comma or bracket.
+_MAY_HOLD_DECIMAL = r"[:,\[]\s*-?[0-9]+[.eE]"
 # Text up to a number with a fraction or exponent, outside strings, and that number.
 _DECIMAL = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE0-9]))*+)'
@@ -82,24 +84,38 @@ def _wrapped(element: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("r", T.ArrayType(element)), T.StructField(_CORRUPT, TEXT)])
 
 
-def parse_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
+def parse_object(value: Column, schema: T.StructType) -> Column:
     """Parse JSON text against ``schema``.
 
-    Returns ``(parsed, is_object)``: the parsed struct (fields of the wrong
-    type are null) and whether the text is a JSON object at all. White space
+    Gives a struct of ``j``, the parsed struct (fields of the wrong type are
+    null), and ``ok``, whether the text is a JSON object at all. White space
     around it is allowed, anything else is not: the reader stops after the
     first value it finds, so the text is read as the only element of an array,
     where trailing text or a second object shows. Decimal numbers are quoted
-    first, since the reader would round or reformat them.
+    first, since the reader would round or reformat them. The text and the
+    parsed result are bound by ``transform``, so each is computed once though
+    several expressions read them.
     """
-    exact = F.when(value.rlike("[0-9][.eE]"), F.regexp_replace(value, _DECIMAL, '$1"$2"')).otherwise(value)
+    exact = F.when(value.rlike(_MAY_HOLD_DECIMAL), F.regexp_replace(value, _DECIMAL, '$1"$2"')).otherwise(value)
     text = F.concat(F.lit('{"r":['), exact, F.lit("]}"))
-    parsed = F.from_json(text, _wrapped(schema), _JSON_OPTIONS)
-    probe = F.from_json(text, _wrapped(_PROBE), _JSON_OPTIONS)
-    is_object = (F.size(parsed["r"]) == 1) & F.get(parsed["r"], F.lit(0)).isNotNull() & (
-        parsed[_CORRUPT].isNull() | ((F.size(probe["r"]) == 1) & probe[_CORRUPT].isNull())
-    )
-    return F.get(parsed["r"], F.lit(0)), F.coalesce(is_object, F.lit(False))
+
+    def checked(parsed: Column, text: Column) -> Column:
+        first = F.get(parsed["r"], F.lit(0))
+        probe = F.from_json(text, _wrapped(_PROBE), _JSON_OPTIONS)
+        is_object = (F.size(parsed["r"]) == 1) & first.isNotNull() & (
+            parsed[_CORRUPT].isNull() | ((F.size(probe["r"]) == 1) & probe[_CORRUPT].isNull())
+        )
+        return F.struct(first.alias("j"), F.coalesce(is_object, F.lit(False)).alias("ok"))
+
+    def read(text: Column) -> Column:
+        return _bind(F.from_json(text, _wrapped(schema), _JSON_OPTIONS), lambda parsed: checked(parsed, text))
+
+    return _bind(text, read)
+
+
+def _bind(column: Column, use) -> Column:
+    """``use(column)`` with ``column`` computed once."""
+    return F.get(F.transform(F.array(column), lambda x: use(x)), F.lit(0))
 
 
 def once(column: Column, name: str) -> Column:

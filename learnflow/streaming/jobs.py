@@ -26,7 +26,7 @@ from learnflow.operators import exams as ex
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
 from learnflow.sinks.files import topic_messages, write_batch
-from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, parse_object
+from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, once, parse_object
 from learnflow.streaming import state as st
 
 DEFAULT_DELAY = "0 seconds"
@@ -67,8 +67,7 @@ def answer_fact_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame
 
 def reject_stream(feed: DataFrame) -> DataFrame:
     """Feed records that are not JSON objects: ``seq, kafka_ts, value`` (the quarantine)."""
-    _, is_object = parse_object(F.col("value"), ch.CHANGE_SCHEMA)
-    return feed.where(~is_object).select("seq", "kafka_ts", "value")
+    return feed.where(~parse_object(F.col("value"), ch.CHANGE_SCHEMA)["ok"]).select("seq", "kafka_ts", "value")
 
 
 def start_fact_streams(feed: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
@@ -188,8 +187,8 @@ def split_stream(repaired: DataFrame) -> DataFrame:
     The records were validated before the repair; their text is parsed
     again here (a stateless step) to rebuild the log parts.
     """
-    parsed, _ = parse_object(F.col("value"), LOG_SCHEMA)
-    records = repaired.select("seq", "is_new", "value", parsed.alias("_j")).select(
+    parsed = repaired.select("seq", "is_new", "value", once(parse_object(F.col("value"), LOG_SCHEMA)["j"], "_j"))
+    records = parsed.select(
         "seq", "is_new", F.col("_j.common")["mid"].alias("mid"), *lg.log_parts(F.col("value"), "_j")
     )
     return lg.tagged_split(lg.with_repaired_flag(records))
