@@ -1,17 +1,20 @@
-"""Find benchmark items in a corpus even when their numbers, names or units were changed.
-
-Texts are turned into templates: numbers, capitalised names and the units
-after numbers become typed placeholders, other words are lower-cased and lose
-their punctuation. Windows of template words are hashed and joined with those
-of the benchmark. Windows that hit an item in line with each other must agree
-on their slots: wherever the item repeats a value, the document repeats one
-value too, and different values stay different. A document leaks an item when
-it holds at least 80% of the item's windows.
+"""Find benchmark items in a corpus even when their case, numbers, names or units were changed.
+
+Texts are turned into templates: numbers and the units after them become typed
+placeholders, other words lose their case and punctuation. The capitalised
+names of an item become placeholders too. A document may be written in another
+case, so any one or two words of its windows are tried as names. Windows of
+template words are hashed and joined with those of the benchmark. Windows that
+hit an item in line with each other must agree on their slots: wherever the
+item repeats a value, the document repeats one value too, and different values
+stay different. A document leaks an item when it holds at least 80% of the
+item's windows.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,9 @@ from learnflow.llm.common import HashFilter
 WINDOW = 5
 # Windows with fewer ordinary words than this say too little about an item.
 LEAST_WORDS = 3
+# Places in a window that may hold names, each set after those it extends by its last place.
+NAME_PLACES = [places for size in range(WINDOW - LEAST_WORDS + 1) for places in combinations(range(WINDOW), size)]
+WINDOWS_AT_ONCE = 50_000
 WORDS_KEPT = 500_000
 
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|\w{1,3})?$")
@@ -39,7 +45,9 @@ def _hash(word: str) -> int:
 
 
 PLACEHOLDERS = {kind: _hash(f"\x00{kind}") for kind in ("number", "name", "unit")}
-NUMBER_CODE, NAME_CODE, UNIT_CODE = (np.uint64(PLACEHOLDERS[k]) for k in ("number", "name", "unit"))
+NUMBER_CODE, UNIT_CODE = (np.uint64(PLACEHOLDERS[k]) for k in ("number", "unit"))
+FIXED = {PLACEHOLDERS["number"], PLACEHOLDERS["unit"]}
+NAME_PART = np.uint64(PLACEHOLDERS["name"]) * PRIMES
 UNIT_WORDS = np.sort(np.array([_hash(u) for u in UNITS], np.uint64))
 
 
@@ -49,24 +57,24 @@ def bare(word: str) -> str:
 
 
 class _Codes(dict):
-    """Template code of each word; forgets all when it has grown large."""
+    """Template code of each word, whatever its case; forgets all when it has grown large."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > WORDS_KEPT:
             self.clear()
         plain = bare(word)
-        if NUMBER.match(plain):
-            code = PLACEHOLDERS["number"]
-        elif len(plain) > 1 and plain[0].isupper() and plain[1:].islower():
-            code = PLACEHOLDERS["name"]
-        else:
-            code = _hash(plain.lower())
-        self[word] = code
+        self[word] = code = PLACEHOLDERS["number"] if NUMBER.match(plain) else _hash(plain.casefold())
         return code
 
 
+def is_name(word: str) -> bool:
+    """Whether a word is written like a name."""
+    plain = bare(word)
+    return len(plain) > 1 and plain[0].isupper() and plain[1:].islower()
+
+
 def template(words: list[str], codes: _Codes) -> np.ndarray:
-    """Template codes of a text's words."""
+    """Template codes of a text's words, names among the ordinary ones."""
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     number = code == NUMBER_CODE
     if number.any():
@@ -75,49 +83,80 @@ def template(words: list[str], codes: _Codes) -> np.ndarray:
     return code
 
 
-def windows(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all template windows, and which of them have enough ordinary words."""
+def windows(code: np.ndarray) -> np.ndarray:
+    """Hashes of all template windows, one row for each of ``NAME_PLACES``."""
     n = max(0, len(code) - WINDOW + 1)
-    total = np.zeros(n, np.uint64)
-    plain = np.zeros(n, np.int8)
-    slot = (code == NUMBER_CODE) | (code == NAME_CODE) | (code == UNIT_CODE)
+    found = np.zeros((len(NAME_PLACES), n), np.uint64)
+    named = []
     for k in range(WINDOW):
-        part = code[k : k + n]
-        total = (total ^ part ^ part >> np.uint64(29)) * PRIMES[k]
-        plain += ~slot[k : k + n]
-    return total.view(np.int64), plain >= LEAST_WORDS
+        part = code[k : k + n] * PRIMES[k]
+        found[0] += part
+        named.append(NAME_PART[k] - part)
+    for row, places in enumerate(NAME_PLACES[1:], 1):
+        np.add(found[NAME_PLACES.index(places[:-1])], named[places[-1]], out=found[row])
+    return found.view(np.int64)
+
+
+def item_windows(words: list[str], code: np.ndarray) -> list[tuple[int, int]]:
+    """``(row of NAME_PLACES, place)`` of an item's windows with enough ordinary words.
+
+    If names leave no such window, as in a headline, they count as ordinary words.
+    """
+    fixed = (code == NUMBER_CODE) | (code == UNIT_CODE)
+    for name in (np.array([is_name(w) for w in words], bool) & ~fixed, np.zeros(len(words), bool)):
+        found = [
+            (NAME_PLACES.index(tuple(np.flatnonzero(name[at : at + WINDOW]).tolist())), at)
+            for at in range(len(words) - WINDOW + 1)
+            if WINDOW - (fixed | name)[at : at + WINDOW].sum() >= LEAST_WORDS
+        ]
+        if found:
+            return found
+    return []
 
 
 def template_windows(docs: DataFrame, id_col: str, text_col: str, wanted: HashFilter | None = None) -> DataFrame:
-    """``(id, hash, place, slots)`` of the windows of every text, or of those that ``wanted`` lets through.
+    """``(id, hash, place, slots, as_written)`` of the windows of every item, or of those of documents that ``wanted`` lets through.
 
-    ``slots`` holds the values behind the placeholders and null for ordinary words.
+    ``slots`` holds the values behind the placeholders and null for ordinary
+    words; ``as_written`` tells whether just the names among them are written
+    like names.
     """
 
     def run(batches):
         codes = _Codes()
         for batch in batches:
-            rows, hashes, places, slots = [], [], [], []
+            rows, hashes, places, slots, written = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = text.split() if text else []
                 code = template(words, codes)
-                found, usable = windows(code)
-                at = np.flatnonzero(usable & wanted(found) if wanted else usable)
-                for place in at.tolist():
-                    part = code[place : place + WINDOW]
-                    is_slot = (part == NUMBER_CODE) | (part == NAME_CODE) | (part == UNIT_CODE)
-                    slots.append([bare(w).lower() if s else None for w, s in zip(words[place : place + WINDOW], is_slot)])
-                rows += [row] * len(at)
-                hashes.append(found[at])
-                places.append(at)
+                own = None if wanted else item_windows(words, code)
+                for start in range(0, len(words) - WINDOW + 1, WINDOWS_AT_ONCE):
+                    found = windows(code[start : start + WINDOWS_AT_ONCE + WINDOW - 1])
+                    if wanted:
+                        hit = [(kind, start + at) for kind, at in zip(*(x.tolist() for x in np.nonzero(wanted(found))))]
+                    else:
+                        hit = [(kind, at) for kind, at in own if start <= at < start + WINDOWS_AT_ONCE]
+                    for kind, place in hit:
+                        part = code[place : place + WINDOW].tolist()
+                        fixed = [c in FIXED for c in part]
+                        names = NAME_PLACES[kind]
+                        if any(fixed[k] for k in names):
+                            continue
+                        here = words[place : place + WINDOW]
+                        rows.append(row)
+                        hashes.append(int(found[kind, place - start]))
+                        places.append(place)
+                        slots.append([bare(w).casefold() if fixed[k] or k in names else None for k, w in enumerate(here)])
+                        written.append(all(fixed[k] or is_name(w) == (k in names) for k, w in enumerate(here)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(np.concatenate(hashes or [np.empty(0, np.int64)])),
-                 pa.array(np.concatenate(places or [np.empty(0, np.int64)])), pa.array(slots, pa.list_(pa.string()))],
-                ["id", "hash", "place", "slots"],
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(hashes, pa.int64()), pa.array(places, pa.int64()),
+                 pa.array(slots, pa.list_(pa.string())), pa.array(written, pa.bool_())],
+                ["id", "hash", "place", "slots", "as_written"],
             )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema[0].dataType.simpleString()}, hash long, place long, slots array<string>")
+    id_type = rows.schema[0].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {id_type}, hash long, place long, slots array<string>, as_written boolean")
 
 
 def find_leaks(
@@ -138,13 +177,18 @@ def find_leaks(
     found = template_windows(docs, id_col, text_col, HashFilter(items, "hash", 23))
     hits = found.join(items, "hash").withColumn("shift", F.col("place") - F.col("item_place"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["slots"].isNotNull())
-    aligned = hits.groupBy("id", "item", "shift").agg(
+    # Names told by their case are judged alone first, then with all other hits.
+    hits = hits.withColumn("any_case", F.explode(F.when(F.col("as_written"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))))
+    aligned = hits.groupBy("id", "item", "shift", "any_case").agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
     consistent = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
+    # In a few words, only capitals tell a changed name from another word.
+    renamed = F.exists("pairs", lambda p: (p["item_slots"] != p["slots"]) & ~p["item_slots"].rlike("[0-9]"))
+    told = ~F.col("any_case") | ~renamed | (F.size("places") >= WINDOW)
     # An inserted or lost word shifts the rest of an item, so its aligned parts are put together.
-    whole = aligned.where(consistent).groupBy("id", "item").agg(
+    whole = aligned.where(consistent & told).groupBy("id", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"), F.min(changed).alias("changed_slots")
     )
     return whole.join(sizes, "item").withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= share).select(

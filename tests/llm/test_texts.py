@@ -43,6 +43,17 @@ def test_changed_questions_are_found(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, items).count() == 0
 
 
+def test_items_are_found_in_any_case(spark):
+    item = "If Anna buys 12 apples for 3 dollars each and gives Anna 12 more coins then how much does she pay"
+    changed = item.replace("Anna", "Boris").replace("12", "95")
+    docs = [t for text in (item, changed) for t in (text.upper(), text.lower(), text.title())]
+    docs += [changed.replace("Boris", "Carl", 1).upper(), "his dog is in town"]
+    items = spark.createDataFrame([(1, item), (2, "The dog is in London"), (3, item.title())], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), items).collect()
+    assert {r.id for r in found if r.item == 1} == {0, 1, 2, 3, 4, 5}
+    assert {r.id for r in found if r.item == 3} >= {0, 1, 2} and not any(r.item == 2 for r in found)
+
+
 def test_conversations_read_back(spark):
     # Turns made up for the test; some texts hold control strings, escaped ones included.
     turns = [
