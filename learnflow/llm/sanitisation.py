@@ -4,14 +4,16 @@ E-mail addresses, IP addresses, card and phone numbers are found by their
 form. Removing them may not be enough: a word that hardly occurs but next to
 one address identifies it as well. So the corpus tells how much each
 neighbouring word discloses: the share of an entity's information,
-``1 - log P(entity | word) / log P(entity)``, that the word gives away. Words
-above the threshold are marked too, wherever they occur, and are generalised
-or removed with the entities.
+``1 - log P(entity | word) / log P(entity)``, that the word gives away. The
+neighbours of every entity are judged, those seen once included. Words above
+the threshold are marked too, wherever they occur, and are generalised or
+removed with the entities.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -79,14 +81,14 @@ def _hash(text: str) -> int:
 
 
 def neighbours(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
-    """``(entity, word, surroundings)`` hashes for the words around each entity."""
+    """``(entity, word, surroundings)`` hashes for each word around each entity."""
     found = []
     for start, _, end in spans:
         before = WORD.findall(text[max(0, start - REACH) : start])[-NEIGHBOURS:]
         after = WORD.findall(text[end : end + REACH])[:NEIGHBOURS]
         words = [w.lower() for w in before + after]
         around = _hash(" ".join(words))
-        found += [(_hash(text[start:end].lower()), _hash(w), around) for w in set(words)]
+        found += [(_hash(text[start:end].lower()), _hash(w), around) for w in words]
     return found
 
 
@@ -96,46 +98,40 @@ def _with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
 
 
-def _count_words(texts: DataFrame, wanted: HashFilter) -> DataFrame:
-    """``(word, n)``: how often each wanted word occurs, summed for each batch."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """``(word, n)``: how often each word occurs, summed for each batch."""
 
     def run(batches):
-        hashes: dict[str, int | None] = {}
         for batch in batches:
-            counts: dict[int, int] = {}
+            counts = Counter()
             for text in batch.column(0).to_pylist():
-                for word in WORD.findall(text):
-                    if word not in hashes:
-                        if len(hashes) > WORDS_KEPT:
-                            hashes.clear()
-                        value = _hash(word.lower())
-                        hashes[word] = value if wanted(np.array([value]))[0] else None
-                    value = hashes[word]
-                    if value is not None:
-                        counts[value] = counts.get(value, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+                counts.update(WORD.findall(text))
+            words = pa.array([_hash(w.lower()) for w in counts], pa.int64())
+            yield pa.RecordBatch.from_arrays([words, pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _places(texts: DataFrame, wanted: HashFilter) -> DataFrame:
     """``(id, key, word, start, end)`` of every occurrence of the wanted words."""
+    any_wanted = bool(wanted.map.any())
 
     def run(batches):
         known: dict[str, int | None] = {}
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(batch.column(2).to_pylist()):
-                for m in WORD.finditer(text) if wanted.map.any() else ():
-                    word = m[0]
-                    if word not in known:
-                        if len(known) > WORDS_KEPT:
-                            known.clear()
-                        value = _hash(word.lower())
-                        known[word] = value if wanted(np.array([value]))[0] else None
-                    if known[word] is not None:
-                        rows.append(row)
-                        found.append((known[word], m.start(), m.end()))
+            for row, text in enumerate(batch.column(2).to_pylist() if any_wanted else ()):
+                words = set(WORD.findall(text))
+                if len(known) > WORDS_KEPT:
+                    known.clear()
+                new = [w for w in words if w not in known]
+                if new:
+                    hashes = np.array([_hash(w.lower()) for w in new])
+                    known.update((w, h if ok else None) for w, h, ok in zip(new, hashes.tolist(), wanted(hashes).tolist()))
+                if any(known[w] is not None for w in words):
+                    hits = [(known[m[0]], m.start(), m.end()) for m in WORD.finditer(text) if known[m[0]] is not None]
+                    rows += [row] * len(hits)
+                    found += hits
             at = pa.array(rows, pa.int64())
             word, start, end = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -148,15 +144,16 @@ def _places(texts: DataFrame, wanted: HashFilter) -> DataFrame:
 
 
 def find_personal_data(
-    docs: DataFrame, disclosure: float = 0.9, support: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, disclosure: float = 0.9, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(id, key, entities, terms)`` for every row, both ``array<struct<start, kind, end>>`` in code points.
 
     A word is a term to hide if it gives away at least ``disclosure`` of an
-    entity's information and was seen next to that entity in at least
-    ``support`` different surroundings, so copies of one passage prove
-    nothing. Terms that lie inside an entity aren't listed again. Null texts
-    count as empty. Repeated rows get equal results.
+    entity's information. ``P(entity | word)`` is the part of the word's
+    occurrences that stand next to the entity, with one more assumed elsewhere.
+    Copies of one passage around an entity count once. Terms that lie inside an
+    entity aren't listed again. Null texts count as empty. Repeated rows get
+    equal results.
     """
     texts = _with_key(docs, id_col, text_col)
     id_type = texts.schema["id"].dataType.simpleString()
@@ -177,16 +174,17 @@ def find_personal_data(
     first = materialise(texts.mapInArrow(run, f"id {id_type}, key long, entities {span}, near {near}, words long"))
 
     met = first.select(F.inline("near")).groupBy("entity", "word", "around").agg(F.count("*").alias("n"))
-    met = met.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("surroundings"))
-    met = materialise(met.where(F.col("surroundings") >= support))
+    met = materialise(met)
+    entity = met.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
+    pairs = met.groupBy("entity", "word").agg(F.sum("n").alias("beside"), F.count("*").alias("together"))
     corpus = first.agg(F.sum("words")).first()[0] or 0
-    entity = met.groupBy("entity").agg(F.max("together").alias("seen"))
-    totals = _count_words(texts, HashFilter(met, "word"))
-    given = F.least(F.lit(1.0), F.col("together") / F.col("n"))
+    totals = _count_words(texts)
+    elsewhere = F.greatest(F.lit(0), F.col("n") - F.col("beside"))
+    given = F.col("together") / (F.col("together") + elsewhere + 1)
     share = 1 - F.log(given) / F.log(F.col("seen") / F.lit(float(corpus + 2)))
-    terms = materialise(met.join(totals, "word").join(entity, "entity").where(share >= disclosure).select("word").distinct())
+    terms = materialise(pairs.join(totals, "word").join(entity, "entity").where(share >= disclosure).select("word").distinct())
 
-    places = _places(texts, HashFilter(terms, "word")).join(terms, "word")
+    places = _places(texts, HashFilter(terms, "word", 26)).join(terms, "word")
     hidden = places.groupBy("id", "key").agg(
         F.sort_array(F.collect_set(F.struct("start", F.lit("term").alias("kind"), "end"))).alias("terms")
     ).withColumnsRenamed({"id": "term_id", "key": "term_key"})

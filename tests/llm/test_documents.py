@@ -159,6 +159,15 @@ def test_personal_data_and_disclosing_words(spark, odd_docs, no_docs):
     assert sanitisation.find_personal_data(no_docs).count() == 0
 
 
+def test_neighbours_of_every_entity_are_judged(spark):
+    # All addresses are made up for the test.
+    texts = ["the usual words " * 20_000, "the quendle bob@mail.example.org usual words", "no harbour here", "one harbour there", "any harbour now"]
+    texts += ["usual tamsel harbour eve@mail.example.org the words"] * 20
+    rows = sanitisation.find_personal_data(docs_of(spark, texts)).collect()
+    terms = {texts[r.id][s.start : s.end] for r in rows for s in r.terms}
+    assert terms == {"quendle", "tamsel"}
+
+
 def test_token_store_round_trip(spark, odd_docs, no_docs, tokenizer_file):
     from tokenizers import Tokenizer
 
