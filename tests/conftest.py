@@ -44,12 +44,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def feed(spark, values):
-    """A feed DataFrame from message texts; seq is the position, arrival one second apart."""
-    import datetime as dt
-
-    base = dt.datetime(2025, 9, 1)
-    rows = [(i, 0, base + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "seq bigint, src_partition int, kafka_ts timestamp, value string")

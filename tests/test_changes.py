@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import feed
+from messages import feed
 
 from learnflow.operators import changes as ch
 from learnflow.operators import exams as ex

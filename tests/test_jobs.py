@@ -77,7 +77,7 @@ def test_replayed_batch_is_written_once(spark):
 
 
 def test_dimension_snapshots_follow_the_rules(spark, tmp_path):
-    from conftest import feed
+    from messages import feed
     from learnflow.sinks.files import latest_snapshot
 
     def rule(table, sink, columns, op="c"):

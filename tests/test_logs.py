@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import feed
+from messages import feed
 from pyspark.sql import functions as F
 
 from learnflow.operators import activity as act

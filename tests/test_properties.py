@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import feed
+from messages import feed
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import feed
+from messages import feed
 
 from learnflow.operators import activity as act
 from learnflow.operators import changes as ch
