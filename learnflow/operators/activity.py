@@ -67,7 +67,7 @@ def page_views_daily(records: DataFrame) -> DataFrame:
 
 def display_daily(records: DataFrame) -> DataFrame:
     """Per displayed item and day: exposures and distinct devices."""
-    df = _day(no_start(records)).select("day", "mid", F.explode("displays").alias("d"))
+    df = _day(no_start(records)).select("day", "mid", F.explode("displays").alias("d")).where("d is not null")
     df = df.select("day", "mid", F.col("d")["item_type"].alias("item_type"), F.col("d")["item"].alias("item"))
     df = df.where(F.col("item").isNotNull())
     per_device = df.groupBy("day", "item_type", "item", "mid").agg(F.count(F.lit(1)).alias("n"))
@@ -78,7 +78,7 @@ def display_daily(records: DataFrame) -> DataFrame:
 
 def action_daily(records: DataFrame) -> DataFrame:
     """Per action type and day (of the action's own time): actions and distinct devices."""
-    df = no_start(records).select("mid", "ts", "action_ts", F.posexplode("actions").alias("pos", "a"))
+    df = no_start(records).select("mid", "ts", "action_ts", F.posexplode("actions").alias("pos", "a")).where("a is not null")
     at = F.coalesce(F.get("action_ts", F.col("pos")), F.col("ts"))
     df = df.select(day_of_millis(at).alias("day"), "mid", F.col("a")["action_id"].alias("action_id"))
     df = df.where(F.col("action_id").isNotNull())

@@ -10,18 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from learnflow.functions import day_of_millis, overlay, read_whole, single
 from learnflow.operators.sequence import scan_earlier
-from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, keep_lowest_seq, may_mention, once, parse_object, value_key
+from learnflow.sources.feeds import (
+    LOG_SCHEMA,
+    VALUE_KEY_COLUMNS,
+    array_objects,
+    array_texts,
+    keep_lowest_seq,
+    may_mention,
+    once,
+    parse_object,
+    value_key,
+)
 
 MIN_EPOCH_MILLIS = 10**12
 NOT_JSON, NO_MID, BAD_TS = "not_json", "no_mid", "bad_ts"
 JSON_PARTS = ("common", "ts", "start", "page", "displays", "actions", "appVideo", "err")
-# Values that count only with the right JSON type, which the text maps of the parts no longer show.
-TYPED_FIELDS = ("loading_ms", "during_ms", "action_ts", "search_text")
-LOG_PARTS = JSON_PARTS + TYPED_FIELDS
-_WHOLE_FIELDS = "start struct<loading_time: long>, page struct<during_time: long>, actions array<struct<ts: long>>"
+# Values that count only with the right JSON type, which the text maps of the parts no longer show, and their parts.
+TYPED_FIELDS = {"loading_ms": "start", "during_ms": "page", "action_ts": "actions", "search_text": "page"}
+LOG_PARTS = (*JSON_PARTS, *TYPED_FIELDS)
+_WHOLE_FIELDS = "start struct<loading_time: long>, page struct<during_time: long>"
 # Texts that may quote one of those numbers, or give an item that is no string.
 _QUOTED_NUMBER = r'"(?:loading_time|during_time|ts)"\s*:\s*"|\\u'
 _BARE_ITEM = r'"item"\s*:\s*[^"\s]|\\u'
@@ -29,38 +40,64 @@ _BARE_ITEM = r'"item"\s*:\s*[^"\s]|\\u'
 SCAN_CHUNK_MILLIS = 3_600_000
 
 
-def log_parts(value: Column, parsed: str) -> list[Column]:
-    """The :data:`LOG_PARTS` of a valid record from its text and the name of its parsed struct.
+def json_schema(columns=LOG_PARTS) -> StructType:
+    """The part of the log schema that ``columns`` are read from; the device and time always are."""
+    needed = {"common", "ts", *columns, *(TYPED_FIELDS[c] for c in columns if c in TYPED_FIELDS)}
+    return StructType([field for field in LOG_SCHEMA if field.name in needed])
+
+
+def log_parts(value: Column, parsed: str, columns=LOG_PARTS) -> list[Column]:
+    """Those of the :data:`LOG_PARTS` that ``columns`` names, from a valid record's text and the name of its parsed struct.
 
     ``loading_ms``, ``during_ms`` and ``action_ts`` (one per action) hold JSON
     integers, ``search_text`` the item of a keyword page when it is a string;
     null otherwise. Only the few texts that may hold another type are parsed
-    a second time.
+    a second time. Elements of ``displays`` and ``actions`` that are no
+    objects are null.
     """
-    start, page, actions = (F.col(f"{parsed}.{part}") for part in ("start", "page", "actions"))
+    def part(name: str) -> Column:
+        return F.col(f"{parsed}.{name}")
+
+    def objects(name: str) -> Column:
+        named = value.contains(f'"{name}"') | value.contains("\\u")
+        return F.coalesce(part(name), F.when(named, array_objects(value, name)))
+
     doubtful = value.rlike(_QUOTED_NUMBER)
-    strict = F.from_json(value, _WHOLE_FIELDS)
-    item_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.page.item", "variant"))
-    is_text = F.when(value.rlike(_BARE_ITEM), F.coalesce(item_type == "STRING", F.lit(True))).otherwise(True)
-    return [
-        *[F.col(f"{parsed}.{part}").alias(part) for part in JSON_PARTS],
-        F.when(doubtful, strict["start"]["loading_time"]).otherwise(read_whole(start["loading_time"])).alias("loading_ms"),
-        F.when(doubtful, strict["page"]["during_time"]).otherwise(read_whole(page["during_time"])).alias("during_ms"),
-        F.when(doubtful, strict["actions"]["ts"])
-        .otherwise(F.transform(actions, lambda a: read_whole(a["ts"]))).alias("action_ts"),
-        F.when(page["item_type"] == "keyword", F.when(is_text, page["item"])).alias("search_text"),
-    ]
+
+    def whole(name: str, field: str) -> Column:
+        return F.when(doubtful, F.from_json(value, _WHOLE_FIELDS)[name][field]).otherwise(read_whole(part(name)[field]))
+
+    def action_times() -> Column:
+        strict = F.transform(array_texts(value, "actions"), lambda a: F.from_json(a, "ts long")["ts"])
+        return F.when(doubtful, strict).otherwise(F.transform(objects("actions"), lambda a: read_whole(a["ts"])))
+
+    def search_text() -> Column:
+        item_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.page.item", "variant"))
+        is_text = F.when(value.rlike(_BARE_ITEM), F.coalesce(item_type == "STRING", F.lit(True))).otherwise(True)
+        return F.when(part("page")["item_type"] == "keyword", F.when(is_text, part("page")["item"]))
+
+    readers = {
+        "displays": lambda: objects("displays"),
+        "actions": lambda: objects("actions"),
+        "loading_ms": lambda: whole("start", "loading_time"),
+        "during_ms": lambda: whole("page", "during_time"),
+        "action_ts": action_times,
+        "search_text": search_text,
+    }
+    return [readers.get(c, lambda c=c: part(c))().alias(c) for c in LOG_PARTS if c in columns]
 
 
-def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
+def parse_log_records(raw: DataFrame, keep_value: bool = False, columns=LOG_PARTS) -> DataFrame:
     """Every feed record with its parsed parts and the first reason it is invalid.
 
-    Columns: ``seq, kafka_ts, _vk*, reason, mid`` and the log parts (and the
-    raw ``value`` when asked). ``reason`` is null for valid records, else
-    ``not_json``, ``no_mid`` or ``bad_ts``.
+    Columns: ``seq, kafka_ts, _vk*, reason, mid`` and those log parts that
+    ``columns`` names (and the raw ``value`` when asked); nothing else is
+    parsed. ``reason`` is null for valid records, else ``not_json``,
+    ``no_mid`` or ``bad_ts``.
     """
     kept = ["value"] if keep_value else []
-    df = raw.select("seq", "kafka_ts", "value", *value_key("value"), once(parse_object(F.col("value"), LOG_SCHEMA), "_p"))
+    parsed = once(parse_object(F.col("value"), json_schema(columns)), "_p")
+    df = raw.select("seq", "kafka_ts", "value", *value_key("value"), parsed)
     df = df.select("seq", "kafka_ts", "value", *VALUE_KEY_COLUMNS, F.col("_p.j").alias("_j"), F.col("_p.ok").alias("_ok"))
     mid = F.col("_j.common")["mid"]
     ts = F.col("_j.ts")
@@ -71,13 +108,13 @@ def parse_log_records(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     )
     return df.select(
         "seq", "kafka_ts", *kept, *VALUE_KEY_COLUMNS, reason.alias("reason"), mid.alias("mid"),
-        *log_parts(F.col("value"), "_j"),
+        *log_parts(F.col("value"), "_j", columns),
     )
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Invalid records, one per seq, with the first reason: ``seq, reason, kafka_ts``."""
-    bad = parse_log_records(raw).where(F.col("reason").isNotNull())
+    bad = parse_log_records(raw, columns=()).where(F.col("reason").isNotNull())
     return bad.groupBy("seq").agg(F.any_value("reason").alias("reason"), F.any_value("kafka_ts").alias("kafka_ts"))
 
 
@@ -94,7 +131,7 @@ def log_records(raw: DataFrame, columns: list[str], mentions: tuple[str, ...] |
         return raw.select("seq", *columns)
     if mentions:
         raw = raw.where(may_mention(mentions))
-    valid = parse_log_records(raw).where(F.col("reason").isNull())
+    valid = parse_log_records(raw, columns=columns).where(F.col("reason").isNull())
     return keep_lowest_seq(valid, VALUE_KEY_COLUMNS, ["seq", *columns])
 
 
@@ -138,6 +175,7 @@ def page_output_compat(records: DataFrame) -> DataFrame:
 def display_output(records: DataFrame) -> DataFrame:
     """One row per displayed item: ``seq, pos, mid, ts, fields`` (item, then ts, then common)."""
     df = no_start(records).select("seq", "mid", "ts", "common", F.posexplode("displays").alias("pos", "item"))
+    df = df.where("item is not null")
     return df.select(
         "seq", "pos", "mid", "ts", overlay(F.col("item"), _ts_map(F.col("ts")), F.col("common")).alias("fields")
     )
@@ -161,7 +199,7 @@ def action_output(records: DataFrame) -> DataFrame:
     """One row per action: ``seq, pos, mid, ts, fields``; ts is the action's own when it has one."""
     df = no_start(records).select("seq", "mid", F.col("ts").alias("log_ts"), "common", "action_ts",
                                   F.posexplode("actions").alias("pos", "action"))
-    df = df.withColumn("ts", F.coalesce(F.get("action_ts", F.col("pos")), F.col("log_ts")))
+    df = df.where("action is not null").withColumn("ts", F.coalesce(F.get("action_ts", F.col("pos")), F.col("log_ts")))
     return df.select(
         "seq", "pos", "mid", "ts", overlay(F.col("action"), _ts_map(F.col("ts")), F.col("common")).alias("fields")
     )
@@ -214,7 +252,7 @@ def first_dates(raw: DataFrame) -> DataFrame:
     Repeated texts share their time and flag and so change nothing here: they
     are left in, which saves the shuffle that removes them.
     """
-    valid = parse_log_records(raw).where(F.col("reason").isNull()) if "value" in raw.columns else raw
+    valid = parse_log_records(raw, columns=("common", "ts")).where(F.col("reason").isNull()) if "value" in raw.columns else raw
     flagged = _flag_mark(valid.select("seq", "mid", "ts", "common")).where(F.col("mark").isNotNull())
     return flagged.groupBy("mid").agg(F.min_by("mark", F.struct("ts", "seq")).alias("first_mark"))
 
@@ -278,7 +316,7 @@ def tagged_split(records: DataFrame) -> DataFrame:
 
     One pass: each record builds the array of its output rows (a start row;
     or a page, video and error row and one row per display and action), and
-    a single ``explode`` turns them into rows, so the records are read,
+    a single ``explode`` turns them into rows (items that are no objects give none), so the records are read,
     parsed and repaired once for all six outputs. Error rows carry common,
     then ts, then the error payload in ``fields``; ``pos`` is the item
     position for displays and actions, else null; ``ts`` is an action's own
@@ -297,12 +335,12 @@ def tagged_split(records: DataFrame) -> DataFrame:
     not_start = F.col("start").isNull()
     displays = F.transform(
         F.coalesce(F.col("displays"), F.array().cast("array<map<string,string>>")),
-        lambda d, i: row("display", i, ts, overlay(d, _ts_map(ts), common)),
+        lambda d, i: F.when(d.isNotNull(), row("display", i, ts, overlay(d, _ts_map(ts), common))),
     )
 
     def action_row(a, i):
         at = F.coalesce(F.get("action_ts", i), ts)
-        return row("action", i, at, overlay(a, _ts_map(at), common))
+        return F.when(a.isNotNull(), row("action", i, at, overlay(a, _ts_map(at), common)))
 
     actions = F.transform(F.coalesce(F.col("actions"), F.array().cast("array<map<string,string>>")), action_row)
     parts = [
@@ -313,7 +351,7 @@ def tagged_split(records: DataFrame) -> DataFrame:
         one(not_start & F.col("appVideo").isNotNull(), "video", overlay(common, _ts_map(ts), F.col("appVideo"))),
         one(not_start & F.col("err").isNotNull(), "error", overlay(common, _ts_map(ts), F.col("err"))),
     ]
-    rows = F.flatten(F.filter(F.array(*parts), lambda x: x.isNotNull()))
+    rows = F.filter(F.flatten(F.filter(F.array(*parts), lambda x: x.isNotNull())), lambda x: x.isNotNull())
     out = records.select("seq", "mid", F.explode(rows).alias("r"))
     return out.select(F.col("r.output").alias("output"), "seq", F.col("r.pos").alias("pos"), "mid",
                       F.col("r.ts").alias("ts"), F.col("r.fields").alias("fields"))

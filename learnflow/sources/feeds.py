@@ -96,8 +96,7 @@ def parse_object(value: Column, schema: T.StructType) -> Column:
     parsed result are bound by ``transform``, so each is computed once though
     several expressions read them.
     """
-    exact = F.when(value.rlike(_MAY_HOLD_DECIMAL), F.regexp_replace(value, _DECIMAL, '$1"$2"')).otherwise(value)
-    text = F.concat(F.lit('{"r":['), exact, F.lit("]}"))
+    text = F.concat(F.lit('{"r":['), _exact_numbers(value), F.lit("]}"))
 
     def checked(parsed: Column, text: Column) -> Column:
         first = F.get(parsed["r"], F.lit(0))
@@ -113,6 +112,31 @@ def parse_object(value: Column, schema: T.StructType) -> Column:
     return _bind(text, read)
 
 
+def _exact_numbers(value: Column) -> Column:
+    """JSON text with its decimal numbers quoted."""
+    return F.when(value.rlike(_MAY_HOLD_DECIMAL), F.regexp_replace(value, _DECIMAL, '$1"$2"')).otherwise(value)
+
+
+def array_texts(value: Column, part: str) -> Column:
+    """The elements of the array ``part`` of a JSON object, as JSON text; strings without their quotes."""
+    schema = T.StructType([T.StructField(part, T.ArrayType(TEXT))])
+    return F.from_json(_exact_numbers(value), schema, _JSON_OPTIONS)[part]
+
+
+def array_objects(value: Column, part: str) -> Column:
+    """The objects in the array ``part`` of a JSON object as text maps, null in the place of other elements.
+
+    One number or string in an array of objects makes the reader give up the
+    whole array; here each element is read by itself.
+    """
+    kinds = F.transform(F.try_variant_get(F.try_parse_json(value), f"$.{part}", "array<variant>"), F.schema_of_variant)
+
+    def read(text: Column, kind: Column) -> Column:
+        return F.when(F.coalesce(kind.startswith("OBJECT"), F.lit(True)), F.from_json(text, TEXT_MAP))
+
+    return F.zip_with(array_texts(value, part), F.coalesce(kinds, F.array().cast("array<string>")), read)
+
+
 def _bind(column: Column, use) -> Column:
     """``use(column)`` with ``column`` computed once."""
     return F.get(F.transform(F.array(column), lambda x: use(x)), F.lit(0))

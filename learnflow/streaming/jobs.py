@@ -127,7 +127,7 @@ def question_stats_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFr
 
 def repair_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, keep_value: bool = False) -> DataFrame:
     """New-visitor repair as a stream, with each device's first date kept in state."""
-    parsed = lg.parse_log_records(feed, keep_value=True)
+    parsed = lg.parse_log_records(feed, keep_value=True, columns=("common", "ts"))
     df = parsed.where(F.col("reason").isNull()).withColumn("event_time", F.timestamp_millis("ts"))
     df = df.withWatermark("event_time", delay).select(
         "mid", "seq", "ts", "event_time", F.concat_ws(":", *VALUE_KEY_COLUMNS).alias("text_key"),
@@ -145,7 +145,7 @@ def play_flag_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, chapters: Data
     With ``chapters`` (``video_id, chapter_id``), heartbeats of videos
     without a chapter are dropped before flagging.
     """
-    df = lg.parse_log_records(feed).where(F.col("reason").isNull())
+    df = lg.parse_log_records(feed, columns=("ts", "start", "appVideo")).where(F.col("reason").isNull())
     df = lg.no_start(df).where(F.col("appVideo").isNotNull() & F.col("appVideo")["video_id"].isNotNull())
     df = df.withColumn("event_time", F.timestamp_millis("ts"))
     df = df.withWatermark("event_time", delay).select(

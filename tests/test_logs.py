@@ -139,3 +139,21 @@ def test_tagged_split_equals_the_six_outputs(spark, small_dir):
     repaired = {r.seq: r.is_new for r in plans.new_visitor_repair(spark, small_dir).collect()}
     for r in tagged.where("output = 'page'").collect():
         assert r.fields.get("is_new") == repaired[r.seq]
+
+
+def test_arrays_keep_their_objects_beside_other_elements(spark):
+    """Made-up arrays with numbers, strings and nulls among their objects."""
+    item = {"item": "2", "nested": {"b": 1, "a": 1.50}}
+    values = [log(displays=[5, item], actions=["x", {"action_id": "a", "ts": 7}]), log(ts=DAY1_MS + 1, displays=[None, item], actions=[3]),
+              log(ts=DAY1_MS + 2, displays="none", actions=['{"action_id": "text"}', {"action_id": "b", "ts": "8"}])]
+    raw = feed(spark, values)
+    records = lg.log_records(raw, ["mid", *lg.LOG_PARTS])
+    displays = sorted((r.seq, r.pos, r.fields["item"]) for r in lg.display_output(records).collect())
+    assert displays == [(0, 1, "2"), (1, 1, "2")]
+    actions = sorted((r.seq, r.pos, r.ts, r.fields["action_id"]) for r in lg.action_output(records).collect())
+    assert actions == [(0, 1, 7, "a"), (2, 1, DAY1_MS + 2, "b")]
+    split = lg.tagged_split(records).groupBy("output").count().collect()
+    counted = lg.split_counts(records).groupBy("output").agg(F.sum("row_count")).collect()
+    assert dict(map(tuple, split)) == dict(map(tuple, counted)) == {"display": 2, "action": 2}
+    assert sum(r.displays for r in act.display_daily(records).collect()) == 2
+    assert sum(r.actions for r in act.action_daily(records).collect()) == 2
