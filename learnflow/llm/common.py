@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: materialising results and fixed-size hash filters."""
+"""Helpers shared by the corpus operators: materialising results, numbering rows and fixed-size hash filters."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import tempfile
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,21 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame, *order: str) -> DataFrame:
+    """Add ``position``: each row's number, from 0, in ascending order of some columns.
+
+    The sorted rows are dealt into ranges; only the number of rows before each
+    range, one row per partition, is added up in one place.
+    """
+    ranged = materialise(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    ranged = ranged.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    parts = ranged.groupBy("_part").agg(F.count("*").alias("n"), F.min("_id").alias("first"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select("_part", (before - F.col("first")).alias("_shift"))
+    found = ranged.join(F.broadcast(parts), "_part").withColumn("position", F.col("_id") + F.col("_shift"))
+    return found.drop("_part", "_id", "_shift")
+
+
 class HashFilter:
     """A bitmap of fixed size that tells which 64-bit hashes may be in a set.
 

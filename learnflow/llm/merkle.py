@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnflow.llm.common import materialise
+from learnflow.llm.common import materialise, numbered
 
 FANOUT = 8
 #: Steps of a proof from a row upwards: the digests of the run, and the place of the run's own digest in the next run.
@@ -40,21 +40,6 @@ def row_digest(*columns: Column) -> Column:
     return digest(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
-def numbered(df: DataFrame, *order: str) -> DataFrame:
-    """Add ``position``: each row's number, from 0, in ascending order of some columns.
-
-    The sorted rows are dealt into ranges; only the number of rows before each
-    range, one row per partition, is added up in one place.
-    """
-    ranged = materialise(df.repartitionByRange(*order).sortWithinPartitions(*order))
-    ranged = ranged.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    parts = ranged.groupBy("_part").agg(F.count("*").alias("n"), F.min("_id").alias("first"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select("_part", (before - F.col("first")).alias("_shift"))
-    found = ranged.join(F.broadcast(parts), "_part").withColumn("position", F.col("_id") + F.col("_shift"))
-    return found.drop("_part", "_id", "_shift")
-
-
 def _key(tree: Column, level: Column, number: Column) -> Column:
     return F.struct(tree.cast("long").alias("tree"), level.cast("int").alias("level"), number.cast("long").alias("number"))
 

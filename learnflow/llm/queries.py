@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnflow.llm import backoff_lm, decontamination, mixing, quality_classifier, sanitisation, simhash, target_likeness, token_store
+from learnflow.llm import backoff_lm, ball_tree, decontamination, mixing, quality_classifier, sanitisation, simhash, target_likeness, token_store
 from learnflow.llm.common import materialise, new_folder
 from learnflow.sources.feeds import read_table
 
@@ -90,3 +90,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(sanitisation.listed(F.col("entities")), 256).alias("base_sha256"),
         sanitisation.listed(F.concat("entities", "terms")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest whole-number inner products of every hundredth vector with all others."""
+    table = read_table(spark, data_dir, "embeddings")
+    vectors = table.select(F.col("vec_id").alias("id"), ball_tree.fixed_point(F.col("embedding"), 1024).alias("vector"))
+    found = ball_tree.top_matches(vectors, vectors.where("id % 100 = 0"), 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
