@@ -15,6 +15,7 @@ from learnflow.operators import changes as ch
 from learnflow.operators import keywords as kw
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
+from learnflow.operators import visits as vs
 from learnflow.operators.sequence import scan_earlier
 from learnflow.plans.exams import DIMENSION_ROWS_SQL, EXAM_FACTS_SQL, EXAM_ROWS_SQL
 from learnflow.sources.feeds import read_table
@@ -124,6 +125,11 @@ def new_visitor_repair_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with their length, pages and watch time."""
+    return vs.visits(_records(spark, data_dir, "mid", *vs.COLUMNS))
+
+
 def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: records, devices and logged-in users."""
     return act.daily_active_devices(_records(spark, data_dir, "mid", "ts", "common"))
@@ -641,3 +647,20 @@ SELECT CAST(day AS VARCHAR) || ' 00:00:00' AS stt, CAST(CAST(day + INTERVAL 1 DA
        g.chapter_id, c.chapter_name, number_playback, duration_playback, views, duration_playback / views AS duration_capita
 FROM g LEFT JOIN c ON c.chapter_id = g.chapter_id
 """
+
+VISIT_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT mid, j->'$.common'->>'sid' AS sid, ts, seq, NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT' AS is_page,
+         j->'$.page'->>'page_id' AS page_id,
+         CASE WHEN NOT coalesce(is_start, false) AND json_type(j, '$.appVideo') = 'OBJECT'
+                   AND regexp_matches(j->'$.appVideo'->>'play_sec', '^\\s*[+-]?[0-9]+\\s*$')
+              THEN CAST(trim(j->'$.appVideo'->>'play_sec') AS BIGINT) END AS watch_sec
+  FROM ({_LOG_DAYS_SQL})
+), g AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w >= 1800000, true) AS begins FROM r WHERE sid <> '' WINDOW w AS (PARTITION BY mid, sid ORDER BY ts, seq)
+), v AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY mid, sid ORDER BY ts, seq) AS visit FROM g)
+SELECT mid, sid, min(ts) AS start_ts, max(ts) AS end_ts, CAST(count(*) FILTER (is_page) AS BIGINT) AS pages,
+       first(page_id ORDER BY ts, seq) FILTER (is_page) AS entry_page, last(page_id ORDER BY ts, seq) FILTER (is_page) AS exit_page,
+       CAST(coalesce(sum(watch_sec), 0) AS BIGINT) AS watch_sec
+FROM v GROUP BY mid, sid, visit
+"""

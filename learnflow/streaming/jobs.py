@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from learnflow.functions import day_end_text, day_of_timestamp, day_start_text, emit_millis
 from learnflow.operators import changes as ch
 from learnflow.operators import exams as ex
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
+from learnflow.operators import visits as vs
 from learnflow.sinks.files import topic_messages, write_batch
 from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, once, parse_object
 from learnflow.streaming import state as st
@@ -134,9 +134,7 @@ def repair_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, keep_value: bool
         F.col("common")["is_new"].alias("is_new_sent"),
         (F.col("value") if keep_value else F.lit(None).cast("string")).alias("value"),
     )
-    return df.groupBy("mid").applyInPandasWithState(
-        st.repair_step, st.REPAIR_OUTPUT, st.REPAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return st.in_order(df, ["mid"], st.Repair()).select("seq", "mid", "ts", "is_new_sent", "is_new", "value")
 
 
 def play_flag_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, chapters: DataFrame | None = None) -> DataFrame:
@@ -156,9 +154,19 @@ def play_flag_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, chapters: Data
     df = vd.timed_heartbeats(df)
     if chapters is not None:
         df = df.join(chapters.select("video_id"), "video_id")
-    return df.select("mid", "seq", "ts", "event_time", "text_key", "video_id", "play_sec").groupBy("mid").applyInPandasWithState(
-        st.play_step, st.PLAY_OUTPUT, st.PLAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    df = df.select("mid", "seq", "ts", "event_time", "text_key", "video_id", "play_sec")
+    return st.in_order(df, ["mid"], st.Plays(vd.PLAY_THRESHOLD_SEC)).select("seq", "mid", "ts", "video_id", "play_sec", "is_play")
+
+
+def visit_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Visits as a stream, each given once when nothing can continue it; open ones stay in the state across restarts.
+
+    See :func:`learnflow.operators.visits.visits`.
+    """
+    df = lg.parse_log_records(feed, columns=vs.COLUMNS).where(F.col("reason").isNull())
+    df = vs.visit_parts(df.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay))
+    df = df.select(*vs.PARTS, "event_time", F.concat_ws(":", *VALUE_KEY_COLUMNS).alias("text_key"))
+    return st.in_order(df, ["mid", "sid"], st.Visits(vs.GAP_MILLIS))
 
 
 def chapter_stats_stream(flagged: DataFrame, chapters: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:

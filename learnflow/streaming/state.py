@@ -1,99 +1,163 @@
-"""Per-device state machines for streams, applied in event-time order.
-
-Records of a device may arrive out of order. Each state function keeps the
-device's not-yet-final records in its state and processes them in (ts, seq)
-order once the watermark has passed them; rows older than the watermark can
-no longer arrive, so the order is final. Copies of one message share their
-text and so their device and time: they wait in the same state, where the one
-with the lowest seq is kept, in whatever order they came. The carried values
-(first flag date, last heartbeat) stay in the state across micro-batches and
-restarts.
+"""Per-device stream state: records wait until their order is final, then pass in (ts, seq) order.
+
+Records of a device may arrive out of order. :class:`InOrder` keeps them in
+map state, one entry per hour of event time, and sets a timer at the hour's
+end. When the watermark passes it no earlier record can arrive any more, so
+the hour's records are taken in order and its entry is removed. A device with
+many waiting records so costs each micro-batch only the hours it touches.
+Copies of one message share their text and so their time: they meet in the
+same entry, where the one with the lowest seq is kept, in whatever order they
+came. What a job remembers of a device (its first date, its last heartbeat,
+its open visit) is value state, kept across micro-batches and restarts.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import StatefulProcessor
 
-# Ship these functions to the Python workers by value, so the workers need
-# no installed copy of this package.
+# Ship these classes to the Python workers by value, so the workers need no
+# installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MILLIS_PER_DAY = 86_400_000
+MILLIS_PER_HOUR = 3_600_000
+MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
+STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-REPAIR_OUTPUT = "seq long, mid string, ts long, is_new_sent string, is_new string, value string"
-REPAIR_STATE = "first_mark long, pending string"
 
-PLAY_OUTPUT = "seq long, mid string, ts long, video_id string, play_sec long, is_play int"
-PLAY_STATE = "armed boolean, prev_video string, prev_sec long, pending string"
+class InOrder(StatefulProcessor):
+    """Hands each key's records to :meth:`take` in (ts, seq) order, an hour at a time.
 
+    Subclasses name the input columns they need besides ``ts, seq, text_key``
+    in ``payload`` (a DDL string), what they remember in ``memory``, and their
+    result in ``output``, which begins with the key's columns.
+    """
 
-def _split_ready(pending: list, watermark_ms: int) -> tuple[list, list]:
-    """Records ``[ts, seq, text_key, ...]`` before the watermark and the others, copies once, in (ts, seq) order."""
-    lowest: dict = {}
-    for record in sorted(pending, key=lambda r: (r[0], r[1])):
-        lowest.setdefault(record[2], record)
-    ready = [r for r in lowest.values() if r[0] < watermark_ms]
-    return ready, list(lowest.values())[len(ready):]
+    payload: str
+    memory: str
+    output: str
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        record = f"ts long, seq long, text_key string, {self.payload}"
+        self.columns = [field.split()[0] for field in record.split(", ")]
+        self.waiting = handle.getMapState("waiting", "hour long", f"records array<struct<{record.replace(' ', ':').replace(',:', ',')}>>")
+        self.remembered = handle.getValueState("remembered", self.memory)
+        self.row = Row(*[field.split()[0] for field in self.output.split(", ")])
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        arrived: dict = {}
+        for row in rows:
+            arrived.setdefault(row["ts"] // MILLIS_PER_HOUR, []).append(tuple(row[c] for c in self.columns))
+        for hour, records in arrived.items():
+            if self.waiting.containsKey((hour,)):
+                records += map(tuple, self.waiting.getValue((hour,))[0])
+            else:
+                self.handle.registerTimer((hour + 1) * MILLIS_PER_HOUR)
+            lowest: dict = {}
+            for record in sorted(records, key=lambda r: r[:2]):
+                lowest.setdefault(record[2], record)
+            self.waiting.updateValue((hour,), (list(lowest.values()),))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        # The first timer of a micro-batch takes all hours that are over; the others find none.
+        until = timerValues.getCurrentWatermarkInMs() // MILLIS_PER_HOUR
+        memory, results = self.remembered.get() if self.remembered.exists() else None, []
+        for hour in sorted(hour for (hour,) in self.waiting.keys() if hour < until):
+            for record in sorted(map(tuple, self.waiting.getValue((hour,))[0]), key=lambda r: r[:2]):
+                memory, found = self.take(memory, *record)
+                results += found
+            self.waiting.removeKey((hour,))
+        memory, found = self.rest(memory, until * MILLIS_PER_HOUR)
+        if memory is None:
+            self.remembered.clear()
+        else:
+            self.remembered.update(memory)
+        for result in results + found:
+            yield self.row(*key, *result)
+
+    def take(self, memory: tuple | None, ts: int, seq: int, text_key: str, *payload) -> tuple[tuple | None, list]:
+        """What to remember after a record, and the results it gives."""
+        raise NotImplementedError
+
+    def rest(self, memory: tuple | None, until: int) -> tuple[tuple | None, list]:
+        """The same after all records before a time."""
+        return memory, []
+
+    def close(self) -> None:
+        """Nothing is held open."""
+
+
+class Repair(InOrder):
+    """New-visitor repair: the first flagged record of a device fixes its first date."""
+
+    payload = "is_new_sent string, value string"
+    memory = "first_mark long"
+    output = "mid string, seq long, ts long, is_new_sent string, is_new string, value string"
+
+    def take(self, memory, ts, seq, text_key, sent, value):
+        day = ts // MILLIS_PER_DAY
+        if memory is None and sent in ("0", "1"):
+            memory = (day if sent == "1" else day - 1,)
+        is_new = sent if sent != "1" else "1" if memory[0] == day else "0"
+        return memory, [(seq, ts, sent, is_new, value)]
 
 
-def _keep_waiting(state, rest: list, carry: tuple) -> None:
-    state.update((*carry, json.dumps(rest)))
-    if rest:
-        state.setTimeoutTimestamp(max(rest[0][0], state.getCurrentWatermarkMs() + 1))
+class Plays(InOrder):
+    """Play flags, by the rule of :func:`learnflow.operators.video.play_flags`."""
 
+    payload = "video_id string, play_sec long"
+    memory = "armed boolean, video_id string, play_sec long"
+    output = "mid string, seq long, ts long, video_id string, play_sec long, is_play int"
 
-def _none(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) else x
+    def __init__(self, threshold: int = 20):
+        self.threshold = threshold
 
+    def take(self, memory, ts, seq, text_key, video, seconds):
+        armed, last_video, last_seconds = memory or (False, None, None)
+        switched = armed and last_video != video and last_seconds <= self.threshold
+        is_play = int(seconds > self.threshold or switched)
+        return (armed or seconds > self.threshold, video, seconds), [(seq, ts, video, seconds, is_play)]
 
-def repair_step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """New-visitor repair for one device: the first flagged record fixes the first date.
 
-    Input columns: ``seq, ts, text_key, is_new_sent, value`` (value may be null).
-    """
-    mid = key[0]
-    first_mark, pending = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
-    for pdf in batches:
-        for seq, ts, text, sent, value in zip(pdf["seq"], pdf["ts"], pdf["text_key"], pdf["is_new_sent"], pdf["value"]):
-            pending.append([int(ts), int(seq), text, _none(sent), _none(value)])
-    ready, rest = _split_ready(pending, state.getCurrentWatermarkMs())
-    out = []
-    for ts, seq, _, sent, value in ready:
-        day = ts // MILLIS_PER_DAY
-        mark = day if sent == "1" else day - 1 if sent == "0" else None
-        if first_mark is None and mark is not None:
-            first_mark = mark
-        is_new = ("1" if first_mark == day else "0") if sent == "1" else "0" if sent == "0" else sent
-        out.append((seq, mid, ts, sent, is_new, value))
-    _keep_waiting(state, rest, (first_mark,))
-    yield pd.DataFrame(out, columns=["seq", "mid", "ts", "is_new_sent", "is_new", "value"])
+class Visits(InOrder):
+    """Visits of a device's session: runs of records less than ``gap`` ms apart, given once they are over."""
+
+    payload = "is_page boolean, page_id string, watch_sec long"
+    memory = "start_ts long, end_ts long, pages long, entry_page string, exit_page string, watch_sec long"
+    output = f"mid string, sid string, {memory}"
+
+    def __init__(self, gap: int):
+        self.gap = gap
+
+    def take(self, memory, ts, seq, text_key, is_page, page, seconds):
+        over = [tuple(memory)] if memory and ts - memory[1] >= self.gap else []
+        if over or not memory:
+            memory = (ts, ts, 0, None, None, 0)
+        start, _, pages, entry, last, watched = memory
+        if is_page:
+            pages, entry, last = pages + 1, entry if pages else page, page
+        return (start, ts, pages, entry, last, watched + (seconds or 0)), over
+
+    def rest(self, memory, until):
+        if memory and until - memory[1] >= self.gap:
+            return None, [tuple(memory)]
+        if memory:
+            # The first full hour after which nothing can continue the visit.
+            self.handle.registerTimer(-(-(memory[1] + self.gap) // MILLIS_PER_HOUR) * MILLIS_PER_HOUR)
+        return memory, []
 
 
-def play_step(key: tuple, batches: Iterator[pd.DataFrame], state, threshold: int = 20) -> Iterator[pd.DataFrame]:
-    """Play flags for one device, by the rule of :func:`learnflow.operators.video.play_flags`.
+def in_order(df: DataFrame, key: list[str], processor: InOrder) -> DataFrame:
+    """Run a processor over a stream of records per key.
 
-    Input columns: ``seq, ts, text_key, video_id, play_sec``.
+    Its timers and maps need the RocksDB state store, which is set for the session.
     """
-    mid = key[0]
-    if state.exists:
-        armed, prev_video, prev_sec, pending = state.get[0], state.get[1], state.get[2], json.loads(state.get[3])
-    else:
-        armed, prev_video, prev_sec, pending = False, None, None, []
-    for pdf in batches:
-        for seq, ts, text, video, sec in zip(pdf["seq"], pdf["ts"], pdf["text_key"], pdf["video_id"], pdf["play_sec"]):
-            pending.append([int(ts), int(seq), text, _none(video), int(sec)])
-    ready, rest = _split_ready(pending, state.getCurrentWatermarkMs())
-    out = []
-    for ts, seq, _, video, sec in ready:
-        after_long = armed and prev_video is not None and prev_video != video and prev_sec is not None and prev_sec <= threshold
-        is_play = 1 if sec > threshold or after_long else 0
-        out.append((seq, mid, ts, video, sec, is_play))
-        armed = armed or sec > threshold
-        prev_video, prev_sec = video, sec
-    _keep_waiting(state, rest, (armed, prev_video, prev_sec))
-    yield pd.DataFrame(out, columns=["seq", "mid", "ts", "video_id", "play_sec", "is_play"])
+    df.sparkSession.conf.set(STORE, ROCKSDB)
+    return df.groupBy(*key).transformWithState(processor, processor.output, "append", "EventTime")

@@ -34,6 +34,7 @@ PAIRS = {
     "video_with_chapter": (logs.video_with_chapter, logs.VIDEO_WITH_CHAPTER_SQL),
     "missing_dimension_keys": (logs.missing_dimension_keys, logs.MISSING_DIMENSION_KEYS_SQL),
     "late_rows": (logs.late_rows, logs.LATE_ROWS_SQL),
+    "visit_sessions": (logs.visit_sessions, logs.VISIT_SESSIONS_SQL),
     "land_topic_records": (logs.land_topic_records, logs.LAND_TOPIC_RECORDS_SQL),
     # Emit time left out: it is the wall clock of the run.
     "course_daily_stats": (lambda s, d: exams.course_daily_stats(s, d).drop("ts"), exams.COURSE_DAILY_STATS_SQL),
