@@ -109,7 +109,7 @@ def candidate_changes(raw: DataFrame) -> DataFrame:
     dimension tables.
     """
     df = site_changes(raw, types=UPSERT_TYPES).where(F.size("data") > 0)
-    return df.select("seq", "table", without_snapshot_prefix(F.col("type")).alias("type"), "ts", "data")
+    return df.select("seq", "kafka_ts", "table", without_snapshot_prefix(F.col("type")).alias("type"), "ts", "data")
 
 
 def dimension_candidates(raw: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def replay_tables(raw: DataFrame) -> DataFrame:
 
 
 def rule_changes(raw_rules: DataFrame) -> DataFrame:
-    """One rule row per change: ``seq, op`` and the rule fields.
+    """One rule row per change: ``seq, kafka_ts, op`` and the rule fields.
 
     Fields come from ``before`` for deletes and from ``after`` otherwise. An
     update that moves a rule to another (source_table, source_type) also
@@ -220,12 +220,12 @@ def rule_changes(raw_rules: DataFrame) -> DataFrame:
     """
     record = parse_object(F.col("value"), RULE_CHANGE_SCHEMA)
     parsed, is_object = record["j"], record["ok"]
-    df = raw_rules.select("seq", parsed.alias("_j"), is_object.alias("_ok")).where(
+    df = raw_rules.select("seq", "kafka_ts", parsed.alias("_j"), is_object.alias("_ok")).where(
         F.col("_ok") & F.col("_j.op").isin("r", "c", "u", "d")
     )
     b, a = F.col("_j.before"), F.col("_j.after")
     main = df.select(
-        "seq",
+        "seq", "kafka_ts",
         F.col("_j.op").alias("op"),
         *[F.when(F.col("_j.op") == "d", b[f]).otherwise(a[f]).alias(f) for f in RULE_FIELDS],
     )
@@ -233,7 +233,7 @@ def rule_changes(raw_rules: DataFrame) -> DataFrame:
         (F.col("_j.op") == "u")
         & b.isNotNull()
         & ~(b["source_table"].eqNullSafe(a["source_table"]) & b["source_type"].eqNullSafe(a["source_type"]))
-    ).select("seq", F.lit("d").alias("op"), *[b[f].alias(f) for f in RULE_FIELDS])
+    ).select("seq", "kafka_ts", F.lit("d").alias("op"), *[b[f].alias(f) for f in RULE_FIELDS])
     return main.unionByName(moved)
 
 
@@ -272,6 +272,59 @@ def routing_rules(raw_rules: DataFrame, sink_type: str | None = None) -> DataFra
     )
 
 
+def rule_periods(raw_rules: DataFrame) -> DataFrame:
+    """When each dimension rule was in force, by arrival, and when its table was last emptied.
+
+    A rule made anew (``r`` or ``c``) makes its table unless that exists; an
+    update drops the table and makes it again. Columns: ``source_table,
+    sink_table, columns, pk_name, starts, ends`` (null: still in force),
+    ``emptied_at`` and ``emptied_by``, the seq of the rule change that did it.
+    """
+    rules = rule_changes(raw_rules).withColumn("gone", F.col("op") == "d")
+    by_key = Window.partitionBy("source_table", "source_type").orderBy("seq", "gone")
+    rules = rules.withColumns({
+        "ends": F.lead("kafka_ts").over(by_key),
+        "life": F.count_if("gone").over(by_key.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    so_far = Window.partitionBy("source_table", "source_type", "life").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.struct("kafka_ts", "seq")
+    updated = F.last(F.when(F.col("op") == "u", change), ignorenulls=True).over(so_far)
+    made = F.first(F.when(~F.col("gone"), change), ignorenulls=True).over(so_far)
+    rules = rules.withColumn("emptied", F.coalesce(updated, made)).where(
+        ~F.col("gone") & (F.col("source_type") == ROUTED_SOURCE_TYPE) & (F.col("sink_type") == "dim")
+    )
+    return rules.select(
+        "source_table", "sink_table", F.array_distinct(rule_column_list(F.col("sink_columns"))).alias("columns"),
+        F.coalesce(F.trim("sink_pk"), F.lit("id")).alias("pk_name"), F.col("kafka_ts").alias("starts"), "ends",
+        F.col("emptied.kafka_ts").alias("emptied_at"), F.col("emptied.seq").alias("emptied_by"),
+    )
+
+
+def live_table_periods(raw_rules: DataFrame) -> DataFrame:
+    """:func:`rule_periods` of the rules whose table, key and column names are plain identifiers."""
+    return rule_periods(raw_rules).where(_identifiers_ok("pk_name"))
+
+
+def route_as_arrived(changes: DataFrame, periods: DataFrame) -> DataFrame:
+    """Pair each change with the dimension rule in force when it arrived; changes that met none are dropped."""
+    in_force = (F.col("kafka_ts") >= F.col("starts")) & (F.col("ends").isNull() | (F.col("kafka_ts") < F.col("ends")))
+    return route(changes, periods).where(in_force & F.col("pk").isNotNull())
+
+
+def lost_dimension_rows(raw: DataFrame, raw_rules: DataFrame) -> DataFrame:
+    """Rows that a table kept by arrival lacks, since all their changes came before it was last emptied.
+
+    Columns: ``sink_table, pk, emptied_at, fields``, and ``emptied_by, ts,
+    seq`` of the latest change to put the row back in its place.
+    """
+    routed = route(candidate_changes(raw), rule_periods(raw_rules).where("ends is null")).where("pk is not null")
+    latest = routed.groupBy("sink_table", "pk", "emptied_at", "emptied_by").agg(
+        F.max("kafka_ts").alias("last"), F.max_by(F.struct("columns", "data", "ts", "seq"), F.struct("ts", "seq")).alias("_w")
+    ).where("last < emptied_at")
+    fields = configured_fields(F.col("_w.columns"), F.col("_w.data")).alias("fields")
+    return latest.select("sink_table", "pk", "emptied_at", fields, "emptied_by", "_w.ts", "_w.seq")
+
+
 def route(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each change with its table's rule and keep only the rule's columns.
 
@@ -306,7 +359,7 @@ def dimension_table_specs(raw_rules: DataFrame) -> DataFrame:
         "sink_extend",
         "rule_seq",
     )
-    return specs.where(_identifiers_ok(specs)).drop("rule_seq")
+    return specs.where(_identifiers_ok()).drop("rule_seq")
 
 
 def invalid_dimension_specs(raw_rules: DataFrame) -> DataFrame:
@@ -317,13 +370,13 @@ def invalid_dimension_specs(raw_rules: DataFrame) -> DataFrame:
         F.coalesce(F.col("sink_pk"), F.lit("id")).alias("pk"),
         rule_column_list(F.col("sink_columns")).alias("columns"),
     )
-    return specs.where(~_identifiers_ok(specs))
+    return specs.where(~_identifiers_ok())
 
 
-def _identifiers_ok(specs: DataFrame) -> Column:
+def _identifiers_ok(pk: str = "pk") -> Column:
     return (
         F.coalesce(F.col("sink_table").rlike(PLAIN_IDENTIFIER), F.lit(False))
-        & F.coalesce(F.trim("pk").rlike(PLAIN_IDENTIFIER), F.lit(False))
+        & F.coalesce(F.trim(pk).rlike(PLAIN_IDENTIFIER), F.lit(False))
         & F.coalesce(F.forall("columns", lambda c: c.rlike(PLAIN_IDENTIFIER)), F.lit(False))
     )
 

@@ -43,7 +43,7 @@ def change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rule row per rule change, tagged with its operation."""
-    return ch.rule_changes(_rules(spark, data_dir))
+    return ch.rule_changes(_rules(spark, data_dir)).drop("kafka_ts")
 
 
 def current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.dimension_history(_changes(spark, data_dir), _rules(spark, data_dir))
 
 
+def dimension_rows_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that dimension tables kept by arrival have lost, since a rule change emptied the table after them."""
+    return ch.lost_dimension_rows(_changes(spark, data_dir), _rules(spark, data_dir)).select("sink_table", "pk", "emptied_at", "fields")
+
+
 def replay_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every site-database table, rebuilt from its change feed."""
     return ch.replay_tables(_changes(spark, data_dir))
@@ -459,6 +464,33 @@ SELECT sink_table, pk, map_from_entries(list_transform(cols, lambda x: struct_pa
 FROM w WHERE rn = 1
 """
 
+DIMENSION_ROWS_LOST_SQL = f"""
+WITH rules AS (
+  SELECT r.*, k.kafka_ts FROM ({PARSE_RULE_CHANGES_SQL}) r JOIN (SELECT seq, any_value(kafka_ts) AS kafka_ts FROM rule_changes GROUP BY seq) k USING (seq)
+), last_delete AS (
+  SELECT source_table, source_type, max(seq) AS seq FROM rules WHERE op = 'd' GROUP BY ALL
+), alive AS (
+  SELECT r.* FROM rules r LEFT JOIN last_delete d ON r.source_table = d.source_table AND r.source_type = d.source_type
+  WHERE d.seq IS NULL OR r.seq > d.seq
+), tables AS (
+  SELECT source_table, arg_max(sink_table, seq) AS sink_table, arg_max(sink_type, seq) AS sink_type,
+         coalesce(trim(arg_max(struct_pack(k := sink_pk), seq).k, ' '), 'id') AS pk_name,
+         list_distinct(list_transform(string_split(arg_max(sink_columns, seq), ','), lambda x: trim(x, ' '))) AS cols,
+         coalesce(arg_max(kafka_ts, seq) FILTER (op = 'u'), arg_min(kafka_ts, seq)) AS emptied_at
+  FROM alive WHERE source_type = 'ALL' GROUP BY source_table
+), c AS (
+  SELECT c.*, k.kafka_ts FROM ({DIMENSION_CANDIDATE_CHANGES_SQL}) c
+  JOIN (SELECT seq, any_value(kafka_ts) AS kafka_ts FROM db_changes GROUP BY seq) k USING (seq)
+), w AS (
+  SELECT sink_table, c.data[pk_name] AS pk, emptied_at, cols, c.data, max(c.kafka_ts) OVER key AS last_change,
+         row_number() OVER (key ORDER BY ts DESC NULLS LAST, seq DESC) AS rn
+  FROM c JOIN tables ON c."table" = source_table WHERE sink_type = 'dim' AND c.data[pk_name] IS NOT NULL
+  WINDOW key AS (PARTITION BY sink_table, c.data[pk_name])
+)
+SELECT sink_table, pk, emptied_at, map_from_entries(list_transform(cols, lambda x: struct_pack(k := x, v := data[x]))) AS fields
+FROM w WHERE rn = 1 AND last_change < emptied_at
+"""
+
 PARSE_CHANGES_SQL = """
 SELECT seq, j->>'database' AS database, j->>'table' AS "table", j->>'type' AS type,
        CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'ts' AS BIGINT) END AS ts,

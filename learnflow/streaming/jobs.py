@@ -25,6 +25,7 @@ from learnflow.operators import exams as ex
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
 from learnflow.operators import visits as vs
+from learnflow.sinks import changelog
 from learnflow.sinks.files import topic_messages, write_batch
 from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, once, parse_object
 from learnflow.streaming import state as st
@@ -297,6 +298,66 @@ def dimension_tables(spark: SparkSession, out: str, raw_rules: DataFrame) -> Dat
     )
 
 
+def _as_columns(routed: DataFrame, columns: list[str]) -> DataFrame:
+    """Routed changes as rows of their table: the key, the rule's columns, and what orders the versions."""
+    return routed.select(F.col("pk").alias("row_key"), *[F.col("data")[c].alias(c) for c in columns],
+                         F.col("ts").alias("_changed"), F.col("seq").alias("_seq"))
+
+
+ROW_KEY, ROW_ORDER = ["row_key"], ["_changed", "_seq"]
+
+
+def start_live_dimensions(changes: DataFrame, rules_reader, out: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep one real table per dimension rule, rules and data applied in order of arrival.
+
+    Each change follows the rule that was in force when it arrived. Every time
+    a rule change empties a table, the rows from then on go to a new folder,
+    ``out/<table>/made=<seq of that rule change>``, with the columns the rule
+    has by then. :func:`live_dimension` reads the table;
+    :func:`learnflow.operators.changes.lost_dimension_rows` finds the rows it
+    lost, and :func:`refill_live_dimensions` puts them back.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        periods = ch.live_table_periods(rules_reader())
+        routed = ch.route_as_arrived(ch.candidate_changes(batch), periods).select(
+            "sink_table", "emptied_by", "columns", "pk", "data", "ts", "seq"
+        ).persist()
+        # As many as there are rules in force during the batch.
+        for table in routed.select("sink_table", "emptied_by", "columns").distinct().collect():
+            rows = routed.where((F.col("sink_table") == table.sink_table) & (F.col("emptied_by") == table.emptied_by))
+            path = f"{out}/{table.sink_table}/made={table.emptied_by}"
+            changelog.append(_as_columns(rows, table.columns), path, batch_id, ROW_KEY, ROW_ORDER)
+        routed.unpersist()
+
+    w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
+    return w.start()
+
+
+def _made_now(raw_rules: DataFrame) -> DataFrame:
+    return ch.live_table_periods(raw_rules).where("ends is null")
+
+
+def live_dimension(spark: SparkSession, out: str, raw_rules: DataFrame, table: str) -> DataFrame:
+    """Current rows of one table of :func:`start_live_dimensions`: ``row_key`` and its rule's columns."""
+    rule = _made_now(raw_rules).where(F.col("sink_table") == table).first()
+    if rule is None:
+        raise LookupError(f"no rule makes the table {table}")
+    path = f"{out}/{table}/made={rule.emptied_by}"
+    if not changelog.parts(spark, path):
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ["row_key", *rule.columns]))
+    return changelog.current(spark, path, ROW_KEY, ROW_ORDER).drop(*ROW_ORDER)
+
+
+def refill_live_dimensions(lost: DataFrame, raw_rules: DataFrame, out: str) -> None:
+    """Write the rows of :func:`learnflow.operators.changes.lost_dimension_rows` back into their tables."""
+    for rule in _made_now(raw_rules).select("sink_table", "columns", "emptied_by").collect():
+        rows = lost.where((F.col("sink_table") == rule.sink_table) & (F.col("emptied_by") == rule.emptied_by))
+        changelog.refill(_as_columns(rows.withColumnRenamed("fields", "data"), rule.columns), f"{out}/{rule.sink_table}/made={rule.emptied_by}")
+
+
 def landed_records(feeds: dict[str, DataFrame]) -> DataFrame:
     """Every record of several topics with its landing day.
 
@@ -325,6 +386,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 COURSE_DIMENSIONS = ("test_paper", "course_info")
+DIMENSION_KEY, CHANGE_ORDER = ["table", "id"], ["ts", "seq"]
 
 
 def start_dimension_changelog(changes: DataFrame, out: str, checkpoint: str, tables=COURSE_DIMENSIONS,
@@ -332,21 +394,20 @@ def start_dimension_changelog(changes: DataFrame, out: str, checkpoint: str, tab
     """Append, per micro-batch, the newest change of each (table, id) of some dimension tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ch.latest_rows_with_order(batch, list(tables)), f"{out}/batch={batch_id}")
+        changelog.append(ch.latest_rows_with_order(batch, list(tables)), out, batch_id, DIMENSION_KEY, CHANGE_ORDER)
 
     w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
     return w.start()
 
 
-def current_attribute(spark: SparkSession, changelog: str, table: str, field: str, name: str) -> DataFrame:
+def current_attribute(spark: SparkSession, dimensions: str, table: str, field: str, name: str) -> DataFrame:
     """``id, <name>`` of the newest change per id in a dimension changelog."""
-    log = spark.read.parquet(changelog).where(F.col("table") == table)
-    latest = log.groupBy("id").agg(F.max_by("data", F.struct("ts", "seq")).alias("data"))
+    latest = changelog.current(spark, dimensions, DIMENSION_KEY, CHANGE_ORDER).where(F.col("table") == table)
     return latest.select("id", F.col("data")[field].alias(name))
 
 
-def start_coursed_exams(changes: DataFrame, changelog: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+def start_coursed_exams(changes: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
                         available_now: bool = True) -> StreamingQuery:
     """Scored exams with the course of their paper, looked up in the current dimensions per micro-batch.
 
@@ -356,7 +417,7 @@ def start_coursed_exams(changes: DataFrame, changelog: str, out: str, checkpoint
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        papers = current_attribute(spark, changelog, "test_paper", "course_id", "course_id").withColumnRenamed("id", "paper_id")
+        papers = current_attribute(spark, dimensions, "test_paper", "course_id", "course_id").withColumnRenamed("id", "paper_id")
         joined = batch.join(papers, "paper_id", "left")
         write_batch(joined.where(F.col("course_id").isNull()), f"{out}_quarantine/batch={batch_id}")
         write_batch(joined.where(F.col("course_id").isNotNull()), f"{out}/batch={batch_id}")
@@ -380,13 +441,13 @@ def course_stats_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
     return out.select(*_bounds(), "course_id", "number_exam", "average_score", "average_duration")
 
 
-def start_course_stats(coursed: DataFrame, changelog: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+def start_course_stats(coursed: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
                        available_now: bool = True) -> StreamingQuery:
     """Append each closed day of the course summary, named with the course names known at emit time."""
     stats = course_stats_stream(coursed, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        names = current_attribute(batch.sparkSession, changelog, "course_info", "course_name", "course_name")
+        names = current_attribute(batch.sparkSession, dimensions, "course_info", "course_name", "course_name")
         rows = batch.join(names.withColumnRenamed("id", "course_id"), "course_id", "left").select(
             "stt", "edt", "course_id", "course_name", "number_exam", "average_score", "average_duration",
             emit_millis().alias("ts"),

@@ -44,6 +44,7 @@ PAIRS = {
     "dimension_candidate_changes": (exams.dimension_candidate_changes, exams.DIMENSION_CANDIDATE_CHANGES_SQL),
     "routed_changes": (exams.routed_changes, exams.ROUTED_CHANGES_SQL),
     "dimension_sync": (exams.dimension_sync, exams.DIMENSION_SYNC_SQL),
+    "dimension_rows_lost": (exams.dimension_rows_lost, exams.DIMENSION_ROWS_LOST_SQL),
     "log_start": (logs.log_start, logs.LOG_START_SQL),
     "log_display": (logs.log_display, logs.LOG_DISPLAY_SQL),
     "log_action": (logs.log_action, logs.LOG_ACTION_SQL),
