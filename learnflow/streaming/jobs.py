@@ -444,8 +444,38 @@ def course_stats_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
 def start_course_stats(coursed: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
                        available_now: bool = True) -> StreamingQuery:
     """Append each closed day of the course summary, named with the course names known at emit time."""
-    stats = course_stats_stream(coursed, delay)
+    return _start_named_courses(course_stats_stream(coursed, delay), dimensions, out, checkpoint, available_now)
 
+
+def attempt_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """What each coursed exam adds to the as-coded course summary.
+
+    The duration of a user's last attempt in a course is kept in state for
+    good, across days and restarts: each further attempt cancels it.
+    """
+    df = coursed.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    df = df.select("course_id", "user_id", (F.col("ts") * 1000).alias("ts"), "seq", F.col("exam_id").alias("text_key"),
+                   "score_value", "duration_value", "event_time")
+    return st.in_order(df, ["course_id", "user_id"], st.Attempts())
+
+
+def start_course_stats_compat(attempts: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                              available_now: bool = True) -> StreamingQuery:
+    """Append each closed day of the as-coded course summary over a table that :func:`attempt_stream` writes.
+
+    See :func:`learnflow.operators.exams.course_daily_stats_compat`.
+    """
+    df = attempts.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
+    stats = df.groupBy(F.window("event_time", "1 day"), "course_id").agg(
+        F.count_if("is_first").alias("number_exam"), F.sum("score_value").alias("score"), F.sum("duration_added").alias("duration")
+    )
+    examinees = F.when(F.col("number_exam") > 0, F.col("number_exam"))
+    stats = stats.select(*_bounds(), "course_id", "number_exam", (F.col("score") / examinees).alias("average_score"),
+                         (F.col("duration") / examinees).alias("average_duration"))
+    return _start_named_courses(stats, dimensions, out, checkpoint, available_now)
+
+
+def _start_named_courses(stats: DataFrame, dimensions: str, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         names = current_attribute(batch.sparkSession, dimensions, "course_info", "course_name", "course_name")
         rows = batch.join(names.withColumnRenamed("id", "course_id"), "course_id", "left").select(

@@ -126,6 +126,17 @@ class Plays(InOrder):
         return (armed or seconds > self.threshold, video, seconds), [(seq, ts, video, seconds, is_play)]
 
 
+class Attempts(InOrder):
+    """What each exam attempt adds to its course: time beyond the user's attempt before it, on whatever day that was."""
+
+    payload = "score_value double, duration_value double"
+    memory = "duration_value double"
+    output = "course_id string, user_id string, ts long, score_value double, duration_added double, is_first boolean"
+
+    def take(self, memory, ts, seq, text_key, score, duration):
+        return (duration,), [(ts, score, duration - (memory[0] if memory else 0.0), memory is None)]
+
+
 class Visits(InOrder):
     """Visits of a device's session: runs of records less than ``gap`` ms apart, given once they are over."""
 
