@@ -6,21 +6,24 @@ longest known context it makes, and a failure arc to the next shorter context,
 which carries the backoff weight. A text is scored in one pass from left to
 right: take the arc for the next word, or fail until there is one.
 
-The model has no size limit, so it is never whole in one place. Documents are
-dealt into blocks. Each block lists its n-grams, hashed; the lists are dealt by
-hash and summed, and every block gets back the corpus counts of just its own
-n-grams. From those it builds the part of the automaton that its texts can
-reach, which gives the same scores as the whole would.
+The model has no size limit, so it is never whole in one place. Documents that
+lie together form blocks. Each block lists its n-grams, hashed; the lists are
+dealt by hash and summed, and every block gets back the corpus counts of just
+its own n-grams. From those it builds the part of the automaton that its texts
+can reach, which gives the same scores as the whole would. A block sends
+nothing to a part of the hashes where it has no n-gram, so what is sent grows
+with the texts at any number of blocks.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +32,8 @@ from learnflow.llm.common import materialise
 
 WORDS_KEPT = 500_000
 END = b"\n"  # the token that closes a text; no word can equal it
-LOW = np.uint64(48)  # n-grams are told apart by 48 bits of hash within a part, and parts by the bits above
-LOW_BITS = np.uint64((1 << 48) - 1)
+HASH_BITS = 63
+PART_HASH_BITS = 48  # bits of hash that tell the n-grams of one part apart, while HASH_BITS allow it
 BLOCK_BYTES = 5_000_000
 BLOCKS_PER_PART = 4
 # A context seen c times leaves its shorter context a pseudo-count of scale * c ** power.
@@ -83,6 +86,13 @@ def list_counts(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[starts], np.add.reduceat(learn, starts)
 
 
+def deal(keys: np.ndarray, low_bits: int) -> list[tuple[int, int, int]]:
+    """``(part, start, end)`` of the stretches of ascending keys that share the bits above ``low_bits``."""
+    parts = keys >> np.uint64(low_bits)
+    starts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]])
+    return list(zip(parts[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]))
+
+
 def number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys in order: the number at each place, and one place of each number."""
     order = np.argsort(keys)
@@ -95,14 +105,14 @@ def number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Block:
     """The texts of a block as one run of hashed n-grams of each length."""
 
-    def __init__(self, texts: list[bytes | None], order: int, parts: int):
+    def __init__(self, texts: list[bytes | None], order: int, bits: int):
         lists = [tokens(t) for t in texts]
         self.sizes = np.array([len(x) for x in lists], np.int64)
         self.starts = np.r_[0, np.cumsum(self.sizes)]
         words = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(lists)), np.uint64, self.starts[-1])
         place = np.arange(len(words)) - np.repeat(self.starts[:-1], self.sizes)
         found = ngram_hashes(words, place, order)
-        self.keys = [(x >> LOW) % np.uint64(parts) << LOW | x & LOW_BITS for x in found]
+        self.keys = [x >> np.uint64(64 - bits) for x in found]
         self.place = place
 
 
@@ -162,7 +172,7 @@ class Automaton:
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
-    """Ascending 48-bit keys as differences, in as few bytes each as the largest needs."""
+    """Ascending keys as differences, in as few bytes each as the largest needs."""
     steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
     width = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
     return bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
@@ -182,44 +192,54 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), "<u4").astype(np.int64)
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with a model of the texts that aren't ``held_out``.
 
     Columns: id, held_out, n_tokens and n_known (tokens seen in training),
     train_tokens, base_score (add-one unigram) and score, both log10
     probabilities of the whole text, in which all unseen words count as one
     word. Null texts hold just the end token; a null ``held_out`` counts as
-    false. Repeated rows are scored alike and count each time.
+    false. Repeated rows are scored alike and count each time. No rows give
+    no rows.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    parts = blocks // BLOCKS_PER_PART + 1
+    part_bits = (size // BLOCK_BYTES // BLOCKS_PER_PART).bit_length()
+    low_bits = min(PART_HASH_BITS, HASH_BITS - part_bits)
     id_type = dict(docs.dtypes)[id_col]
     rows = docs.select(
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"), F.col(id_col).alias("id"),
-        F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text"),
+        F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text")
     )
 
-    def compress(batches):
-        """Texts are dealt to their blocks twice, so they travel compressed."""
-        for batch in batches:
-            texts = [zlib.compress(text or b"", 1) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.binary())], batch.schema.names)
-
-    rows = rows.mapInArrow(compress, rows.schema)
-
-    def read(table: pa.Table) -> tuple[Block, np.ndarray]:
-        return Block([zlib.decompress(x) for x in table["text"].to_pylist()], order, parts), table["held_out"].to_numpy()
+    def pack(batches):
+        """Rows that lie together, compressed as one: texts are read twice, and the second time by other tasks."""
+        from pyspark import TaskContext
 
-    def list_ngrams(table: pa.Table) -> pa.Table:
-        (block, held), out = read(table), []
-        learn = np.repeat(~held, block.sizes).astype(np.uint64)
-        for n, found in enumerate(block.keys):
-            keys, counts = list_counts(found, learn)
-            cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << LOW)
-            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                out.append((n, part, table["block"][0].as_py(), _pack_keys(keys[a:b] & LOW_BITS), _packed(counts[a:b])))
-        return pa.table([pa.array(x) for x in zip(*out)], ["n", "part", "block", "ngrams", "counts"])
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=0)).tolist()
+            for start, end in pairwise(sorted({0, *cuts, len(batch)})):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(pa.concat_batches([batch.slice(start, end - start)]))
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "rows"])
+                block += 1
+
+    blocks = materialise(rows.mapInArrow(pack, "block long, rows binary"))
+
+    def read(data: bytes) -> tuple[Block, np.ndarray, pa.Table]:
+        table = pa.ipc.open_stream(data).read_all()
+        return Block(table["text"].to_pylist(), order, part_bits + low_bits), table["held_out"].to_numpy(), table
+
+    def list_ngrams(batches):
+        for name, data in ((n, d) for batch in batches for n, d in zip(*(c.to_pylist() for c in batch.columns))):
+            (block, held, _), out = read(data), []
+            learn = np.repeat(~held, block.sizes).astype(np.uint64)
+            for n, found in enumerate(block.keys):
+                keys, counts = list_counts(found, learn)
+                low = keys & np.uint64((1 << low_bits) - 1)
+                out += [(n, part, name, _pack_keys(low[a:b]), _packed(counts[a:b])) for part, a, b in deal(keys, low_bits)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["n", "part", "block", "ngrams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         keys = [_unpack_keys(x) for x in table["ngrams"].to_pylist()]
@@ -234,15 +254,15 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, id_col: str =
             ["n", "part", "block", "counts", "total", "types", "singles"],
         )
 
-    lists = rows.groupBy("block").applyInArrow(list_ngrams, "n long, part long, block long, ngrams binary, counts binary")
+    lists = blocks.mapInArrow(list_ngrams, "n long, part long, block long, ngrams binary, counts binary")
     answers = materialise(lists.groupBy("n", "part").applyInArrow(
         add_up, "n long, part long, block long, counts binary, total long, types long, singles long"
     ))
     sums = answers.where("n = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "types", "singles"))).first()
     total, types, singles = sums
 
-    def score_block(table: pa.Table, found: pa.Table) -> pa.Table:
-        block, held = read(table)
+    def score_block(packed: pa.Table, found: pa.Table) -> pa.Table:
+        block, held, table = read(packed["rows"][0].as_py())
         found = found.sort_by([("n", "ascending"), ("part", "ascending")])
         lengths, given = found["n"].to_numpy(), [_unpacked(x) for x in found["counts"].to_pylist()]
         counts = [np.concatenate([c for m, c in zip(lengths, given) if m == n]) for n in range(order)]
@@ -258,4 +278,4 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, id_col: str =
         )
 
     schema = f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.groupBy("block").cogroup(answers.select("n", "part", "block", "counts").groupBy("block")).applyInArrow(score_block, schema)
+    return blocks.groupBy("block").cogroup(answers.select("n", "part", "block", "counts").groupBy("block")).applyInArrow(score_block, schema)

@@ -73,7 +73,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of six sevenths of them."""
+    """Log10 probability of every document under a trigram model of six sevenths of them."""
     found = backoff_lm.score_texts(read_table(spark, data_dir, "documents"), remainder("doc_id", 7) == 2)
     return found.withColumnRenamed("id", "doc_id")
 

@@ -102,7 +102,7 @@ def test_classifier_on_held_out_texts(spark, odd_docs, no_docs):
 def test_language_model_against_counts(spark, odd_docs, no_docs):
     texts = ["A b c a b", "a b c a b", "b a unseen", None, "c c c", "a b"]
     docs = docs_of(spark, texts)
-    rows = {r.id: r for r in backoff_lm.score_texts(docs, F.col("doc_id") == 2).collect()}
+    rows = {r.id: r for r in backoff_lm.score_texts(docs, F.col("doc_id") == 2, order=2).collect()}
     lists = [[w.lower() for w in words(t)] + ["<end>"] for t in texts]
     learned = [x for i, x in enumerate(lists) if i != 2]
     one = Counter(w for x in learned for w in x)
@@ -124,6 +124,37 @@ def test_language_model_against_counts(spark, odd_docs, no_docs):
     assert backoff_lm.score_texts(no_docs, F.lit(False)).count() == 0
 
 
+def test_many_parts_of_the_hashes_stay_apart():
+    part_bits, low_bits = 20, backoff_lm.HASH_BITS - 20
+    block = backoff_lm.Block([" ".join(map(str, range(200_000))).encode()], 1, part_bits + low_bits)
+    keys, counts = backoff_lm.list_counts(block.keys[0], np.ones(len(block.place), np.uint64))
+    parts = backoff_lm.deal(keys, low_bits)
+    assert len(keys) == 200_001 and set(counts) == {1} and [a for _, a, _ in parts] == [0, *(b for *_, b in parts[:-1])]
+    # Over 65,536 parts are used, each once, and none is sent without an n-gram.
+    assert 170_000 < len({part for part, *_ in parts}) == len(parts) and all(a < b for _, a, b in parts)
+
+
+def test_longer_contexts_match_a_plain_model(spark):
+    draw = np.random.default_rng(8)
+    texts = [" ".join(draw.choice(list("abcd"), draw.integers(0, 30))) for _ in range(40)]
+    rows = {r.id: r for r in backoff_lm.score_texts(docs_of(spark, texts).repartition(4), F.col("doc_id") % 5 == 2).collect()}
+    lists = [[*t.split(), "<end>"] for t in texts]
+    counts = Counter(tuple(x[k : k + n]) for i, x in enumerate(lists) if i % 5 != 2 for n in (1, 2, 3) for k in range(len(x) - n + 1))
+    total = sum(c for gram, c in counts.items() if len(gram) == 1)
+
+    def chance(word, context):
+        if not context:
+            return counts[word,] / (total + 1)
+        if not counts[context]:
+            return chance(word, context[1:])
+        left = float(backoff_lm.backoff(counts[context]))
+        return (counts[*context, word] + left * chance(word, context[1:])) / (counts[context] + left)
+
+    assert min(c for gram, c in counts.items() if len(gram) == 1) > 1
+    for i, x in enumerate(lists):
+        assert rows[i].score == pytest.approx(sum(math.log10(chance(w, tuple(x[max(0, k - 2) : k]))) for k, w in enumerate(x)))
+
+
 def test_quality_rules_count_words_lines_and_repeats(spark, odd_docs, no_docs):
     phrase = "a b c d e f g h"
     texts = [f"{phrase} x {phrase}\n{phrase}\n\n{phrase}", "p q r s t u v w", "#$ & x\n#$ & x", "z " * 40, *[r.text for r in odd_docs.collect()]]
