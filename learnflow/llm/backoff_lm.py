@@ -28,12 +28,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.common import materialise
+from learnflow.llm.common import free_shuffles, materialise
 
 WORDS_KEPT = 500_000
 END = b"\n"  # the token that closes a text; no word can equal it
 HASH_BITS = 63
-PART_HASH_BITS = 48  # bits of hash that tell the n-grams of one part apart, while HASH_BITS allow it
+WORD_BITS, NGRAM_BITS = 48, 40  # bits of hash that tell the words and the longer n-grams of one part apart, while HASH_BITS allow it
 BLOCK_BYTES = 5_000_000
 BLOCKS_PER_PART = 4
 # A context seen c times leaves its shorter context a pseudo-count of scale * c ** power.
@@ -103,16 +103,16 @@ def number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Block:
-    """The texts of a block as one run of hashed n-grams of each length."""
+    """The texts of a block as one run of hashed n-grams of each length, ``bits`` giving the length of their hashes."""
 
-    def __init__(self, texts: list[bytes | None], order: int, bits: int):
+    def __init__(self, texts: list[bytes | None], bits: list[int]):
         lists = [tokens(t) for t in texts]
         self.sizes = np.array([len(x) for x in lists], np.int64)
         self.starts = np.r_[0, np.cumsum(self.sizes)]
         words = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(lists)), np.uint64, self.starts[-1])
         place = np.arange(len(words)) - np.repeat(self.starts[:-1], self.sizes)
-        found = ngram_hashes(words, place, order)
-        self.keys = [x >> np.uint64(64 - bits) for x in found]
+        found = ngram_hashes(words, place, len(bits))
+        self.keys = [x >> np.uint64(64 - b) for x, b in zip(found, bits)]
         self.place = place
 
 
@@ -204,7 +204,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, id_col: str =
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     part_bits = (size // BLOCK_BYTES // BLOCKS_PER_PART).bit_length()
-    low_bits = min(PART_HASH_BITS, HASH_BITS - part_bits)
+    low_bits = [min(b, HASH_BITS - part_bits) for b in (WORD_BITS, *[NGRAM_BITS] * (order - 1))]
     id_type = dict(docs.dtypes)[id_col]
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text")
@@ -229,7 +229,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, id_col: str =
 
     def read(data: bytes) -> tuple[Block, np.ndarray, pa.Table]:
         table = pa.ipc.open_stream(data).read_all()
-        return Block(table["text"].to_pylist(), order, part_bits + low_bits), table["held_out"].to_numpy(), table
+        return Block(table["text"].to_pylist(), [part_bits + b for b in low_bits]), table["held_out"].to_numpy(), table
 
     def list_ngrams(batches):
         for name, data in ((n, d) for batch in batches for n, d in zip(*(c.to_pylist() for c in batch.columns))):
@@ -237,8 +237,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, id_col: str =
             learn = np.repeat(~held, block.sizes).astype(np.uint64)
             for n, found in enumerate(block.keys):
                 keys, counts = list_counts(found, learn)
-                low = keys & np.uint64((1 << low_bits) - 1)
-                out += [(n, part, name, _pack_keys(low[a:b]), _packed(counts[a:b])) for part, a, b in deal(keys, low_bits)]
+                low = keys & np.uint64((1 << low_bits[n]) - 1)
+                out += [(n, part, name, _pack_keys(low[a:b]), _packed(counts[a:b])) for part, a, b in deal(keys, low_bits[n])]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["n", "part", "block", "ngrams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -258,6 +258,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, id_col: str =
     answers = materialise(lists.groupBy("n", "part").applyInArrow(
         add_up, "n long, part long, block long, counts binary, total long, types long, singles long"
     ))
+    del lists
+    free_shuffles(docs.sparkSession)
     sums = answers.where("n = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "types", "singles"))).first()
     total, types, singles = sums
 

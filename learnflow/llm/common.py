@@ -38,6 +38,11 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results already materialised: it does so when the driver's JVM frees their plans."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def numbered(df: DataFrame, *order: str) -> DataFrame:
     """Add ``position``: each row's number, from 0, in ascending order of some columns.
 

@@ -126,7 +126,7 @@ def test_language_model_against_counts(spark, odd_docs, no_docs):
 
 def test_many_parts_of_the_hashes_stay_apart():
     part_bits, low_bits = 20, backoff_lm.HASH_BITS - 20
-    block = backoff_lm.Block([" ".join(map(str, range(200_000))).encode()], 1, part_bits + low_bits)
+    block = backoff_lm.Block([" ".join(map(str, range(200_000))).encode()], [part_bits + low_bits])
     keys, counts = backoff_lm.list_counts(block.keys[0], np.ones(len(block.place), np.uint64))
     parts = backoff_lm.deal(keys, low_bits)
     assert len(keys) == 200_001 and set(counts) == {1} and [a for _, a, _ in parts] == [0, *(b for *_, b in parts[:-1])]
