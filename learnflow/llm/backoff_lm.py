@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.common import free_shuffles, materialise
+from learnflow.llm.common import materialise, shuffles_deleted
 
 WORDS_KEPT = 500_000
 END = b"\n"  # the token that closes a text; no word can equal it
@@ -255,11 +255,10 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3, id_col: str =
         )
 
     lists = blocks.mapInArrow(list_ngrams, "n long, part long, block long, ngrams binary, counts binary")
-    answers = materialise(lists.groupBy("n", "part").applyInArrow(
-        add_up, "n long, part long, block long, counts binary, total long, types long, singles long"
-    ))
-    del lists
-    free_shuffles(docs.sparkSession)
+    with shuffles_deleted(docs.sparkSession):
+        answers = materialise(lists.groupBy("n", "part").applyInArrow(
+            add_up, "n long, part long, block long, counts binary, total long, types long, singles long"
+        ))
     sums = answers.where("n = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "types", "singles"))).first()
     total, types, singles = sums
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,9 +39,16 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of results already materialised: it does so when the driver's JVM frees their plans."""
-    spark.sparkContext._jvm.System.gc()
+@contextmanager
+def shuffles_deleted(spark: SparkSession):
+    """Tables made in here have their shuffle files deleted once computed; for results that are materialised and never read again from the plan."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before or "false")
 
 
 def numbered(df: DataFrame, *order: str) -> DataFrame:
