@@ -400,7 +400,7 @@ FROM w
 """
 
 # Valid records with their UTC day.
-_LOG_DAYS_SQL = f"""
+LOG_DAYS_SQL = f"""
 SELECT seq, j, j->'$.common'->>'mid' AS mid, CAST(j->>'ts' AS BIGINT) AS ts,
        CAST(DATE '1970-01-01' + CAST(floor(CAST(j->>'ts' AS BIGINT) / 86400000) AS INTEGER) AS DATE) AS day,
        json_type(j, '$.start') = 'OBJECT' AS is_start
@@ -412,7 +412,7 @@ SELECT day, j->'$.page'->>'page_id' AS page_id, CAST(count(*) AS BIGINT) AS view
        CAST(count(DISTINCT mid) AS BIGINT) AS devices,
        CAST(coalesce(sum(CASE WHEN json_type(j, '$.page.during_time') IN ('BIGINT', 'UBIGINT')
                               THEN CAST(j->'$.page'->>'during_time' AS BIGINT) END), 0) AS BIGINT) AS during_ms
-FROM ({_LOG_DAYS_SQL})
+FROM ({LOG_DAYS_SQL})
 WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT' AND (j->'$.page'->>'page_id') IS NOT NULL
 GROUP BY ALL
 """
@@ -420,7 +420,7 @@ GROUP BY ALL
 DISPLAY_DAILY_SQL = f"""
 WITH d AS (
   SELECT day, mid, unnest(from_json(j->'$.displays', '["JSON"]')) AS x
-  FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY'
+  FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY'
 )
 SELECT day, x->>'item_type' AS item_type, x->>'item' AS item, CAST(count(*) AS BIGINT) AS displays,
        CAST(count(DISTINCT mid) AS BIGINT) AS devices
@@ -430,7 +430,7 @@ FROM d WHERE (x->>'item') IS NOT NULL GROUP BY ALL
 ACTION_DAILY_SQL = f"""
 WITH a AS (
   SELECT ts, mid, unnest(from_json(j->'$.actions', '["JSON"]')) AS x
-  FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'
+  FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'
 ), t AS (
   SELECT mid, x->>'action_id' AS action_id,
          CASE WHEN json_type(x, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(x->>'ts' AS BIGINT) ELSE ts END AS act_ts
@@ -445,7 +445,7 @@ ERROR_DAILY_SQL = f"""
 SELECT day, j->'$.err'->>'error_code' AS error_code, CAST(count(*) AS BIGINT) AS errors,
        CAST(count(DISTINCT mid) AS BIGINT) AS devices,
        CAST(count(DISTINCT j->'$.common'->>'vc') AS BIGINT) AS app_versions
-FROM ({_LOG_DAYS_SQL})
+FROM ({LOG_DAYS_SQL})
 WHERE NOT coalesce(is_start, false) AND json_type(j, '$.err') = 'OBJECT'
 GROUP BY ALL
 """
@@ -455,7 +455,7 @@ SELECT day, j->'$.start'->>'entry' AS entry, j->'$.common'->>'ch' AS channel, CA
        CAST(count(DISTINCT mid) AS BIGINT) AS devices,
        avg(CASE WHEN json_type(j, '$.start.loading_time') IN ('BIGINT', 'UBIGINT')
                 THEN CAST(j->'$.start'->>'loading_time' AS BIGINT) END) AS avg_loading_ms
-FROM ({_LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
+FROM ({LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
 GROUP BY ALL
 """
 
@@ -548,11 +548,11 @@ LOG_START_SQL = f"""
 SELECT seq, mid, ts,
        map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
                   json_transform(j->'$.start', {_TEXT_MAP})) AS fields
-FROM ({_LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
+FROM ({LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
 """
 
 LOG_DISPLAY_SQL = f"""
-WITH r AS (SELECT * FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY')
+WITH r AS (SELECT * FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY')
 SELECT seq, CAST(i AS INTEGER) AS pos, mid, ts,
        map_concat(json_transform(j->('$.displays[' || i || ']'), {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
                   json_transform(j->'$.common', {_TEXT_MAP})) AS fields
@@ -560,7 +560,7 @@ FROM r, range(0, CAST(json_array_length(j, '$.displays') AS BIGINT)) t(i)
 """
 
 LOG_ACTION_SQL = f"""
-WITH r AS (SELECT * FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'),
+WITH r AS (SELECT * FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'),
 a AS (SELECT seq, i, mid, ts AS log_ts, j, j->('$.actions[' || i || ']') AS x
       FROM r, range(0, CAST(json_array_length(j, '$.actions') AS BIGINT)) t(i)),
 t AS (SELECT *, CASE WHEN json_type(x, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(x->>'ts' AS BIGINT) ELSE log_ts END AS act_ts FROM a)
@@ -572,30 +572,30 @@ FROM t
 
 LOG_ERROR_SQL = f"""
 SELECT seq, mid, ts, json_transform(j->'$.common', {_TEXT_MAP}) AS common, json_transform(j->'$.err', {_TEXT_MAP}) AS err
-FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.err') = 'OBJECT'
+FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.err') = 'OBJECT'
 """
 
 LOG_PAGE_SQL = f"""
 SELECT seq, mid, ts,
        map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
                   json_transform(j->'$.page', {_TEXT_MAP})) AS fields
-FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT'
+FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT'
 """
 
 LOG_PAGE_COMPAT_SQL = f"""
 SELECT seq, mid, map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}}) AS fields
-FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT'
+FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.page') = 'OBJECT'
 """
 
 LOG_START_COMPAT_SQL = f"""
-SELECT seq, json_transform(j->'$.start', {_TEXT_MAP}) AS fields FROM ({_LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
+SELECT seq, json_transform(j->'$.start', {_TEXT_MAP}) AS fields FROM ({LOG_DAYS_SQL}) WHERE coalesce(is_start, false)
 """
 
 LOG_VIDEO_SQL = f"""
 SELECT seq, mid, ts,
        map_concat(json_transform(j->'$.common', {_TEXT_MAP}), MAP {{'ts': CAST(ts AS VARCHAR)}},
                   json_transform(j->'$.appVideo', {_TEXT_MAP})) AS fields
-FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.appVideo') = 'OBJECT'
+FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.appVideo') = 'OBJECT'
 """
 
 # All items of an array merged in order, later items winning; an empty array gives an empty map.
@@ -609,13 +609,13 @@ LOG_DISPLAY_COMPAT_SQL = f"""
 SELECT seq, mid, ts,
        map_concat({_FOLD_SQL.format(part="displays", text_map=_TEXT_MAP)}, MAP {{'ts': CAST(ts AS VARCHAR)}},
                   json_transform(j->'$.common', {_TEXT_MAP})) AS fields
-FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY'
+FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.displays') = 'ARRAY'
 """
 
 LOG_ACTION_COMPAT_SQL = f"""
 SELECT seq, mid,
        map_concat({_FOLD_SQL.format(part="actions", text_map=_TEXT_MAP)}, json_transform(j->'$.common', {_TEXT_MAP})) AS fields
-FROM ({_LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'
+FROM ({LOG_DAYS_SQL}) WHERE NOT coalesce(is_start, false) AND json_type(j, '$.actions') = 'ARRAY'
 """
 
 # Without the emit time: plays by the 20-second rule over heartbeats of videos with a chapter.
@@ -655,7 +655,7 @@ WITH r AS (
          CASE WHEN NOT coalesce(is_start, false) AND json_type(j, '$.appVideo') = 'OBJECT'
                    AND regexp_matches(j->'$.appVideo'->>'play_sec', '^\\s*[+-]?[0-9]+\\s*$')
               THEN CAST(trim(j->'$.appVideo'->>'play_sec') AS BIGINT) END AS watch_sec
-  FROM ({_LOG_DAYS_SQL})
+  FROM ({LOG_DAYS_SQL})
 ), g AS (
   SELECT *, coalesce(ts - lag(ts) OVER w >= 1800000, true) AS begins FROM r WHERE sid <> '' WINDOW w AS (PARTITION BY mid, sid ORDER BY ts, seq)
 ), v AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY mid, sid ORDER BY ts, seq) AS visit FROM g)

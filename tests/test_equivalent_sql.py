@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from learnflow.plans import exams, logs
+from learnflow.plans import audience, exams, logs
 
 PAIRS = {
     "exam_facts": (exams.exam_facts, exams.EXAM_FACTS_SQL),
@@ -45,6 +45,12 @@ PAIRS = {
     "routed_changes": (exams.routed_changes, exams.ROUTED_CHANGES_SQL),
     "dimension_sync": (exams.dimension_sync, exams.DIMENSION_SYNC_SQL),
     "dimension_rows_lost": (exams.dimension_rows_lost, exams.DIMENSION_ROWS_LOST_SQL),
+    "traffic_source_daily": (audience.traffic_source_daily, audience.TRAFFIC_SOURCE_DAILY_SQL),
+    "new_device_retention": (audience.new_device_retention, audience.NEW_DEVICE_RETENTION_SQL),
+    "related_courses": (audience.related_courses, audience.RELATED_COURSES_SQL),
+    "course_funnel": (audience.course_funnel, audience.COURSE_FUNNEL_SQL),
+    "question_item_analysis": (audience.question_item_analysis, audience.QUESTION_ITEM_ANALYSIS_SQL),
+    "learner_course_progress": (audience.learner_course_progress, audience.LEARNER_COURSE_PROGRESS_SQL),
     "log_start": (logs.log_start, logs.LOG_START_SQL),
     "log_display": (logs.log_display, logs.LOG_DISPLAY_SQL),
     "log_action": (logs.log_action, logs.LOG_ACTION_SQL),
