@@ -1,7 +1,8 @@
 """Find benchmark items in a corpus even when their case, numbers, names or units were changed.
 
-Texts are turned into templates: numbers and the units after them become typed
-placeholders, other words lose their case and punctuation. The capitalised
+Texts are turned into templates: numbers, in digits or words, and the units
+after them become typed placeholders, other words lose their case and
+punctuation. In scripts without spaces every character is a word. The capitalised
 names of an item become placeholders too. A document may be written in another
 case, so any one or two words of its windows are tried as names. Windows of
 template words are hashed and joined with those of the benchmark. Windows that
@@ -33,6 +34,14 @@ WINDOWS_AT_ONCE = 50_000
 WORDS_KEPT = 500_000
 
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|\w{1,3})?$")
+NUMBER_NAMES = (
+    "zero|one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|"
+    "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety|hundred|thousand|million|billion"
+)
+NUMBER_WORD = re.compile(f"({NUMBER_NAMES})(-({NUMBER_NAMES}))*$", re.IGNORECASE)
+# Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters, and the punctuation between them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+UNSPACED_MARKS = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 UNITS = (
     "mm cm m km in inch inches ft feet foot yards miles g kg mg lb lbs pounds ounces tons l ml liters litres gallons "
     "s sec seconds min minutes h hours days weeks months years percent dollars euros cents degrees kmh mph watts volts"
@@ -56,6 +65,15 @@ def bare(word: str) -> str:
     return word.strip(".,;:!?\"'()[]{}«»“”‘’¿¡")
 
 
+def cut(text: str | None) -> list[str]:
+    """The words of a text, and each character of scripts without spaces."""
+    if not text:
+        return []
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", UNSPACED_MARKS.sub(" ", text))
+    return text.split()
+
+
 class _Codes(dict):
     """Template code of each word, whatever its case; forgets all when it has grown large."""
 
@@ -63,7 +81,7 @@ class _Codes(dict):
         if len(self) > WORDS_KEPT:
             self.clear()
         plain = bare(word)
-        self[word] = code = PLACEHOLDERS["number"] if NUMBER.match(plain) else _hash(plain.casefold())
+        self[word] = code = PLACEHOLDERS["number"] if NUMBER.match(plain) or NUMBER_WORD.match(plain) else _hash(plain.casefold())
         return code
 
 
@@ -127,7 +145,7 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, wanted: HashFi
         for batch in batches:
             rows, hashes, places, slots, written = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                words = text.split() if text else []
+                words = cut(text)
                 code = template(words, codes)
                 own = None if wanted else item_windows(words, code)
                 for start in range(0, len(words) - WINDOW + 1, WINDOWS_AT_ONCE):
@@ -167,7 +185,7 @@ def find_leaks(
     ``share`` is the part of the item's windows found; ``changed_slots`` is
     how many slot values differ from the item's. Items of fewer than five
     words or without ordinary words can't be told from chance and match
-    nothing, as do null texts. Repeated items count as one item per id;
+    nothing, as do null texts. No documents or no items give no rows. Repeated items count as one item per id;
     repeated rows give the same result as one.
     """
     items = template_windows(benchmark, item_col, text_col).select(
@@ -185,7 +203,7 @@ def find_leaks(
     consistent = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
     # In a few words, only capitals tell a changed name from another word.
-    renamed = F.exists("pairs", lambda p: (p["item_slots"] != p["slots"]) & ~p["item_slots"].rlike("[0-9]"))
+    renamed = F.exists("pairs", lambda p: (p["item_slots"] != p["slots"]) & ~p["item_slots"].rlike(f"[0-9]|^({NUMBER_NAMES})(-|$)"))
     told = ~F.col("any_case") | ~renamed | (F.size("places") >= WINDOW)
     # An inserted or lost word shifts the rest of an item, so its aligned parts are put together.
     whole = aligned.where(consistent & told).groupBy("id", "item").agg(

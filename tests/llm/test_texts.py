@@ -54,6 +54,17 @@ def test_items_are_found_in_any_case(spark):
     assert {r.id for r in found if r.item == 3} >= {0, 1, 2} and not any(r.item == 2 for r in found)
 
 
+def test_items_without_spaces_and_with_numbers_in_words(spark):
+    # Made-up questions; the documents hold them inside other text.
+    chinese, english = "小明有12个苹果，他给了小红3个，还剩多少个苹果？", "A farmer has 12 cows and sells 3 of them before the winter so how many cows are left"
+    spelled = english.replace("12", "twelve").replace("3", "Three")
+    docs = [f"今天的题目是：{chinese}请回答。", chinese.replace("12", "45"), "小明今天去学校上课，然后回家吃饭，晚上看书。", f"Read this. {spelled} Thanks.",
+            spelled.replace("twelve", "twenty-one"), "A farmer has cows and sheep before the winter", english.replace("3", "12")]
+    items = spark.createDataFrame([(1, chinese), (2, english), (3, spelled)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), items).collect()
+    assert sorted((r.id, r.item) for r in found) == [(0, 1), (1, 1), (3, 2), (3, 3), (4, 2), (4, 3)]
+
+
 def test_conversations_read_back(spark):
     # Turns made up for the test; some texts hold control strings, escaped ones included.
     turns = [
