@@ -34,11 +34,10 @@ WINDOWS_AT_ONCE = 50_000
 WORDS_KEPT = 500_000
 
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(%|\w{1,3})?$")
-NUMBER_NAMES = (
-    "zero|one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|"
-    "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety|hundred|thousand|million|billion"
-)
-NUMBER_WORD = re.compile(f"({NUMBER_NAMES})(-({NUMBER_NAMES}))*$", re.IGNORECASE)
+NUMBER_NAMES = set((
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
+).split())
 # Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters, and the punctuation between them.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 UNSPACED_MARKS = re.compile("[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
@@ -65,11 +64,25 @@ def bare(word: str) -> str:
     return word.strip(".,;:!?\"'()[]{}«»“”‘’¿¡")
 
 
+def _beyond_latin(text: str) -> bool:
+    """Whether a text has characters that Western European languages lack; much faster than a search."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return True
+    return False
+
+
+def is_number(word: str) -> bool:
+    """Whether a bare word is a number in digits, or in lower-case words like twenty-one."""
+    return bool(word in NUMBER_NAMES or NUMBER.match(word) or "-" in word and NUMBER_NAMES.issuperset(word.split("-")))
+
+
 def cut(text: str | None) -> list[str]:
     """The words of a text, and each character of scripts without spaces."""
     if not text:
         return []
-    if not text.isascii() and UNSPACED.search(text):
+    if _beyond_latin(text) and UNSPACED.search(text):
         text = UNSPACED.sub(r" \g<0> ", UNSPACED_MARKS.sub(" ", text))
     return text.split()
 
@@ -80,8 +93,8 @@ class _Codes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > WORDS_KEPT:
             self.clear()
-        plain = bare(word)
-        self[word] = code = PLACEHOLDERS["number"] if NUMBER.match(plain) or NUMBER_WORD.match(plain) else _hash(plain.casefold())
+        plain = bare(word).casefold()
+        self[word] = code = PLACEHOLDERS["number"] if is_number(plain) else _hash(plain)
         return code
 
 
@@ -203,7 +216,7 @@ def find_leaks(
     consistent = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
     # In a few words, only capitals tell a changed name from another word.
-    renamed = F.exists("pairs", lambda p: (p["item_slots"] != p["slots"]) & ~p["item_slots"].rlike(f"[0-9]|^({NUMBER_NAMES})(-|$)"))
+    renamed = F.exists("pairs", lambda p: (p["item_slots"] != p["slots"]) & ~p["item_slots"].rlike(f"[0-9]|^({'|'.join(sorted(NUMBER_NAMES))})(-|$)"))
     told = ~F.col("any_case") | ~renamed | (F.size("places") >= WINDOW)
     # An inserted or lost word shifts the rest of an item, so its aligned parts are put together.
     whole = aligned.where(consistent & told).groupBy("id", "item").agg(
