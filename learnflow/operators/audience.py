@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from learnflow.functions import day_of_millis, read_decimal, read_whole
 from learnflow.operators.exams import with_window_bounds
-from learnflow.operators.logs import no_start, repair_new_visitors
+from learnflow.operators.logs import SCAN_CHUNK_MILLIS, no_start, repair_new_visitors
+from learnflow.operators.sequence import scan_earlier
 
 MILLIS_PER_HOUR = 3_600_000
 FUNNEL_STEPS = ("seen", "opened", "carted", "watched")
@@ -147,3 +148,22 @@ def learner_progress(records: DataFrame, exams: DataFrame, video_courses: DataFr
     return watched.join(taken, ["user_id", "course_id"], "full").join(offered, "course_id", "left").select(
         "user_id", "course_id", *[F.coalesce(c, zero).alias(c) for c in ("videos", "videos_watched", "watch_sec", "exams")], "best_score", "last_score"
     )
+
+
+def order_channels(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Per day and channel: orders and buyers, each order under the channel its buyer last used before it.
+
+    ``orders`` have ``user_id, ts`` (seconds) and ``seq``, ``records`` have
+    ``ts, common``. Both pass in one order per user, cut into hours, so that a
+    very busy user is no single task's work.
+    """
+    common = F.col("common")
+    used = records.select(common["uid"].alias("user_id"), common["ch"].alias("used"), F.col("ts").alias("at"), F.lit(False).alias("is_order"), "seq")
+    bought = orders.select("user_id", F.lit(None).cast("string").alias("used"), (F.col("ts") * 1000).alias("at"), F.lit(True).alias("is_order"), "seq")
+    # At the same time, use comes before the order.
+    scanned = scan_earlier(
+        used.where("user_id <> '' and used <> ''").unionByName(bought), key=["user_id"], order=["at", "is_order", "seq"],
+        chunk=F.floor(F.col("at") / SCAN_CHUNK_MILLIS), lasts={"channel": (F.col("used"), ~F.col("is_order"))},
+    ).where("is_order")
+    per_buyer = scanned.groupBy(day_of_millis("at").alias("day"), "channel", "user_id").agg(F.count("*").alias("orders"))
+    return per_buyer.groupBy("day", "channel").agg(F.sum("orders").alias("orders"), F.count("*").alias("buyers"))

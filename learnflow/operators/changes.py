@@ -24,6 +24,8 @@ from learnflow.sources.feeds import (
 SITE_DATABASE = "edu"
 # Change types that carry a row into a dimension table.
 UPSERT_TYPES = ("insert", "update", "bootstrap-insert")
+# All types that change the current row of a source table.
+ROW_TYPES = (*UPSERT_TYPES, "delete")
 SNAPSHOT_PREFIX = "bootstrap-"
 # A rule routes its table's changes only when its source type is this.
 ROUTED_SOURCE_TYPE = "ALL"
@@ -168,6 +170,14 @@ def answer_rows(raw: DataFrame, ts_range: tuple[int, int] | None = None) -> Data
     return fact_rows(raw, "test_exam_question", "answer_id", ANSWER_FIELDS, ts_range)
 
 
+def order_rows(raw: DataFrame) -> DataFrame:
+    """Course orders placed at a known time by a known user, one per order: ``seq, ts, user_id``."""
+    df = site_changes(raw, tables=["order_info"], types=("insert",)).select(
+        "seq", "ts", F.col("data")["id"].alias("order_id"), F.col("data")["user_id"].alias("user_id")
+    ).where("ts is not null and order_id is not null and user_id is not null")
+    return keep_lowest_seq(df, ["order_id"], ["ts", "user_id"])
+
+
 # --------------------------------------------------------------------------
 # Current rows of source tables
 # --------------------------------------------------------------------------
@@ -186,7 +196,7 @@ def latest_rows(raw: DataFrame, tables: list[str], types: tuple[str, ...] = UPSE
     ).select("table", "id", "_w.type", "_w.data")
 
 
-def latest_rows_with_order(raw: DataFrame, tables: list[str], types: tuple[str, ...] = UPSERT_TYPES) -> DataFrame:
+def latest_rows_with_order(raw: DataFrame, tables: list[str] | None, types: tuple[str, ...] = UPSERT_TYPES) -> DataFrame:
     """Latest change per (table, id) with its ordering: ``table, id, ts, seq, type, data``."""
     df = site_changes(raw, tables=tables, types=types).where(F.col("data")["id"].isNotNull())
     df = df.select("table", F.col("data")["id"].alias("id"), "seq", "ts", "type", "data")
@@ -202,7 +212,7 @@ def dimension_attribute(raw: DataFrame, table: str, field: str, name: str) -> Da
 
 def replay_tables(raw: DataFrame) -> DataFrame:
     """Current state of every site-database table, deletes applied: ``table, id, fields``."""
-    latest = latest_rows(raw, tables=None, types=UPSERT_TYPES + ("delete",))
+    latest = latest_rows(raw, tables=None, types=ROW_TYPES)
     return latest.where(F.col("type") != "delete").select("table", "id", F.col("data").alias("fields"))
 
 

@@ -127,12 +127,17 @@ def log_records(raw: DataFrame, columns: list[str], mentions: tuple[str, ...] |
     ``mentions`` names words one of which a record must hold for the caller
     to use it (e.g. ``appVideo``); other records are skipped before parsing.
     """
+    valid = valid_records(raw, columns, mentions)
+    return keep_lowest_seq(valid, VALUE_KEY_COLUMNS, ["seq", *columns]) if "value" in raw.columns else valid
+
+
+def valid_records(raw: DataFrame, columns: list[str], mentions: tuple[str, ...] | None = None) -> DataFrame:
+    """:func:`log_records` with copies still in, for jobs that copies can't change: it shuffles nothing."""
     if "value" not in raw.columns:
         return raw.select("seq", *columns)
     if mentions:
         raw = raw.where(may_mention(mentions))
-    valid = parse_log_records(raw, columns=columns).where(F.col("reason").isNull())
-    return keep_lowest_seq(valid, VALUE_KEY_COLUMNS, ["seq", *columns])
+    return parse_log_records(raw, columns=columns).where(F.col("reason").isNull())
 
 
 def no_start(df: DataFrame) -> DataFrame:
@@ -196,12 +201,12 @@ def display_output_compat(records: DataFrame) -> DataFrame:
 
 
 def action_output(records: DataFrame) -> DataFrame:
-    """One row per action: ``seq, pos, mid, ts, fields``; ts is the action's own when it has one."""
+    """One row per action: ``seq, pos, mid, ts, log_ts, fields``; ts is the action's own when it has one."""
     df = no_start(records).select("seq", "mid", F.col("ts").alias("log_ts"), "common", "action_ts",
                                   F.posexplode("actions").alias("pos", "action"))
     df = df.where("action is not null").withColumn("ts", F.coalesce(F.get("action_ts", F.col("pos")), F.col("log_ts")))
     return df.select(
-        "seq", "pos", "mid", "ts", overlay(F.col("action"), _ts_map(F.col("ts")), F.col("common")).alias("fields")
+        "seq", "pos", "mid", "ts", "log_ts", overlay(F.col("action"), _ts_map(F.col("ts")), F.col("common")).alias("fields")
     )
 
 

@@ -7,7 +7,7 @@ rule over the device's heartbeats in (ts, seq) order; see :func:`play_flags`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnflow.functions import day_end_text, day_of_millis, day_start_text, emit_millis, read_whole
@@ -62,6 +62,29 @@ def play_flags(beats: DataFrame, threshold: int = PLAY_THRESHOLD_SEC, chunk_mill
     return df.withColumn("is_play", is_play.cast("int")).drop("_prev", "_armed")
 
 
+def drop_off(records: DataFrame, raw_changes: DataFrame) -> DataFrame:
+    """Per video and minute of it: devices that watched some of that minute, and their share of all its viewers.
+
+    A heartbeat tells that the ``play_sec`` seconds before ``position_sec``
+    were watched; only seconds within the video's current length count.
+    ``records`` (``mid, start, appVideo``) may hold copies.
+    """
+    played, position = (read_whole(F.col("appVideo")[c]) for c in ("play_sec", "position_sec"))
+    beats = no_start(records).select(
+        "mid", F.col("appVideo")["video_id"].alias("video_id"), position.alias("until"),
+        F.when(played > 0, F.greatest(F.try_subtract(position, played), F.lit(0))).alias("since"),
+    )
+    lengths = dimension_attribute(raw_changes, "video_info", "during_sec", "during_sec")
+    lengths = lengths.select(F.col("id").alias("video_id"), read_whole("during_sec").alias("length"))
+    spans = beats.join(lengths, "video_id").withColumn("until", F.least("until", "length")).where("since < until")
+    spans = spans.selectExpr("video_id", "mid", "since div 60 as first", "(until - 1) div 60 as last").distinct()
+    # Minute -1 stands for the whole video.
+    minutes = spans.select("video_id", "mid", F.explode(F.concat(F.array(F.lit(-1).cast("long")), F.sequence("first", "last"))).alias("minute"))
+    counts = minutes.distinct().groupBy("video_id", "minute").agg(F.count("*").alias("viewers"))
+    everyone = F.max(F.when(F.col("minute") == -1, F.col("viewers"))).over(Window.partitionBy("video_id"))
+    return counts.withColumn("share", F.col("viewers") / everyone).where("minute >= 0").select("video_id", "minute", "viewers", "share")
+
+
 def video_chapters(raw_changes: DataFrame) -> DataFrame:
     """``video_id, chapter_id`` of every known video with a chapter."""
     return (

@@ -8,13 +8,17 @@ backfills touch only the days they need.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnflow.functions import day_of_millis
 from learnflow.operators import changes as ch
+from learnflow.operators import erasure
 from learnflow.operators import logs as lg
-from learnflow.plans import exams, logs
+from learnflow.plans import audience, exams, logs
+from learnflow.sinks import keyed
 from learnflow.sinks.files import new_snapshot, replace_partitions, write_per_sink, write_table
 from learnflow.sources.feeds import read_table
 
@@ -124,6 +128,36 @@ def run_log_split(spark: SparkSession, data_dir: str, out: str) -> None:
         write_table(df, f"{out}/{name}")
 
 
+def log_split_differences(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Where the tables that :func:`run_log_split` wrote to ``out`` don't hold the rows that the feed must give.
+
+    Columns: ``day, output, expected, written``, for the day of the log record.
+    """
+    def count(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{out}/{name}")
+        day = day_of_millis("log_ts" if "log_ts" in rows.columns else "ts").alias("day")
+        return rows.groupBy(day, F.lit(name).alias("output")).agg(F.count("*").alias("written"))
+
+    written = reduce(DataFrame.unionByName, map(count, lg.SPLIT_OUTPUTS))
+    expected = logs.log_split_counts(spark, data_dir).select("day", "output", F.col("row_count").alias("expected"))
+    both = expected.join(written, ["day", "output"], "full").fillna(0, ["expected", "written"])
+    return both.where("expected <> written")
+
+
+def run_source_tables(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Merge the change feed into one keyed table per source table, deletes applied; see :mod:`learnflow.sinks.keyed`."""
+    changes = ch.latest_rows_with_order(read_table(spark, data_dir, "db_changes"), None, ch.ROW_TYPES)
+    keyed.merge(changes, out, keyed.next_merge(spark, out))
+
+
+def run_account_erasure(spark: SparkSession, data_dir: str, out: str, user_ids: tuple[str, ...] = ()) -> None:
+    """Both raw feeds anew without the records that name a closed account or one of ``user_ids``, and the list of these."""
+    write_table(audience.account_erasure(spark, data_dir, user_ids), f"{out}/erased_records")
+    listed = spark.read.parquet(f"{out}/erased_records")
+    for feed in ("db_changes", "app_logs"):
+        write_table(erasure.without(read_table(spark, data_dir, feed), feed, listed), f"{out}/{feed}.parquet")
+
+
 def run_late_rows(spark: SparkSession, data_dir: str, out: str) -> None:
     """Rows a zero-delay daily window would drop, and their count per feed."""
     late = logs.late_rows(spark, data_dir)

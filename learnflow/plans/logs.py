@@ -84,7 +84,7 @@ def log_display_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per action, with device context and the action's own time."""
-    return lg.action_output(_records(spark, data_dir, "mid", "ts", "common", "start", "actions", "action_ts"))
+    return lg.action_output(_records(spark, data_dir, "mid", "ts", "common", "start", "actions", "action_ts")).drop("log_ts")
 
 
 def log_action_compat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ exactly-once across restarts: the Parquet file sink commits each micro-batch
 in its own log, and the ``foreachBatch`` writers overwrite the folder of
 their batch id, so a replayed batch replaces what it wrote before.
 
-Daily windows are one-day tumbling windows in UTC, emitted once in append
-mode when the watermark passes their end. The watermark delay is a
+Daily windows are one-day tumbling windows, in UTC or of a clock ``utc_offset``
+hours ahead of it, emitted once in append mode when the watermark passes their end. The watermark delay is a
 parameter; rows older than the watermark are dropped as late and counted in
 the query progress (``numRowsDroppedByWatermark``).
 """
@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from learnflow.functions import day_end_text, day_of_timestamp, day_start_text, emit_millis
+from learnflow.functions import day_end_text, day_of_millis, day_of_timestamp, day_start_text, emit_millis
 from learnflow.operators import changes as ch
 from learnflow.operators import exams as ex
 from learnflow.operators import logs as lg
 from learnflow.operators import video as vd
 from learnflow.operators import visits as vs
-from learnflow.sinks import changelog
+from learnflow.sinks import changelog, keyed
 from learnflow.sinks.files import topic_messages, write_batch
 from learnflow.sources.feeds import LOG_SCHEMA, VALUE_KEY_COLUMNS, once, parse_object
 from learnflow.streaming import state as st
@@ -83,38 +83,44 @@ def start_fact_streams(feed: DataFrame, out: str, checkpoint: str, delay: str =
     ]
 
 
-def _bounds(window_col: str = "window"):
-    day = day_of_timestamp(F.col(window_col)["start"])
+def _day_window(at, utc_offset: float = 0):
+    """One-day windows of a clock ``utc_offset`` hours ahead of UTC."""
+    return F.window(at, "1 day", startTime=f"{round(-utc_offset % 24 * 60)} minutes")
+
+
+def _bounds(utc_offset: float = 0):
+    """The bounds of :func:`_day_window` as that clock shows them."""
+    day = day_of_millis(F.unix_millis(F.col("window")["start"]) + round(utc_offset * 3_600_000))
     return day_start_text(day).alias("stt"), day_end_text(day).alias("edt")
 
 
-def score_distribution_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def score_distribution_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, utc_offset: float = 0) -> DataFrame:
     """Daily attempts per paper and score band, each day emitted once when it closes."""
     df = ex.usable_score(exam_fact_stream(feed, delay)).where(F.col("paper_id").isNotNull())
     df = df.withColumn("band", ex.band_of())
-    out = df.groupBy(F.window("event_time", "1 day"), "paper_id").agg(
+    out = df.groupBy(_day_window("event_time", utc_offset), "paper_id").agg(
         F.count_if(F.col("band") == ex.LOW_BAND).alias(ex.LOW_BAND),
         F.count_if(F.col("band") == ex.MIDDLE_BAND).alias(ex.MIDDLE_BAND),
         F.count_if(F.col("band") == ex.HIGH_BAND).alias(ex.HIGH_BAND),
     )
-    return out.select(*_bounds(), "paper_id", ex.LOW_BAND, ex.MIDDLE_BAND, ex.HIGH_BAND, emit_millis().alias("ts"))
+    return out.select(*_bounds(utc_offset), "paper_id", ex.LOW_BAND, ex.MIDDLE_BAND, ex.HIGH_BAND, emit_millis().alias("ts"))
 
 
-def question_stats_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def question_stats_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, utc_offset: float = 0) -> DataFrame:
     """Daily question summary with exact distinct users, in two chained window aggregates."""
     df = answer_fact_stream(feed, delay).where(F.col("question_id").isNotNull() & F.col("user_id").isNotNull())
     df = df.withColumn("correct", F.coalesce(F.col("is_correct") == "1", F.lit(False)))
-    per_user = df.groupBy(F.window("event_time", "1 day"), "question_id", "user_id").agg(
+    per_user = df.groupBy(_day_window("event_time", utc_offset), "question_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("correct").alias("nc")
     )
-    per_question = per_user.groupBy(F.window(F.window_time("window"), "1 day"), "question_id").agg(
+    per_question = per_user.groupBy(_day_window(F.window_time("window"), utc_offset), "question_id").agg(
         F.sum("nc").alias("correct_count"),
         F.sum("n").alias("answer_times"),
         F.count_if(F.col("nc") > 0).alias("correct_uct"),
         F.count(F.lit(1)).alias("answer_uct"),
     )
     return per_question.select(
-        *_bounds(), "question_id", "correct_count", "answer_times", "correct_uct", "answer_uct",
+        *_bounds(utc_offset), "question_id", "correct_count", "answer_times", "correct_uct", "answer_uct",
         (F.col("correct_uct") / F.col("answer_uct")).alias("rate"),
         (F.col("correct_count") / F.col("answer_times")).alias("accuracy"),
         emit_millis().alias("ts"),
@@ -138,12 +144,8 @@ def repair_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, keep_value: bool
     return st.in_order(df, ["mid"], st.Repair()).select("seq", "mid", "ts", "is_new_sent", "is_new", "value")
 
 
-def play_flag_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, chapters: DataFrame | None = None) -> DataFrame:
-    """Play flags as a stream, with each device's last heartbeat kept in state.
-
-    With ``chapters`` (``video_id, chapter_id``), heartbeats of videos
-    without a chapter are dropped before flagging.
-    """
+def heartbeat_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Video heartbeats with a play length as a stream, copies still in."""
     df = lg.parse_log_records(feed, columns=("ts", "start", "appVideo")).where(F.col("reason").isNull())
     df = lg.no_start(df).where(F.col("appVideo").isNotNull() & F.col("appVideo")["video_id"].isNotNull())
     df = df.withColumn("event_time", F.timestamp_millis("ts"))
@@ -152,11 +154,22 @@ def play_flag_stream(feed: DataFrame, delay: str = DEFAULT_DELAY, chapters: Data
         F.col("appVideo")["video_id"].alias("video_id"),
         F.col("appVideo")["play_sec"].alias("play_sec_text"),
     )
-    df = vd.timed_heartbeats(df)
-    if chapters is not None:
-        df = df.join(chapters.select("video_id"), "video_id")
-    df = df.select("mid", "seq", "ts", "event_time", "text_key", "video_id", "play_sec")
-    return st.in_order(df, ["mid"], st.Plays(vd.PLAY_THRESHOLD_SEC)).select("seq", "mid", "ts", "video_id", "play_sec", "is_play")
+    return vd.timed_heartbeats(df).drop("play_sec_text")
+
+
+def _flagged(beats: DataFrame) -> DataFrame:
+    return st.in_order(beats, ["mid"], st.Plays(vd.PLAY_THRESHOLD_SEC))
+
+
+def play_flag_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Play flags as a stream, with each device's last heartbeat kept in state."""
+    beats = heartbeat_stream(feed, delay).withColumn("chapter_id", F.lit(None).cast("string"))
+    return _flagged(beats).select("seq", "mid", "ts", "video_id", "play_sec", "is_play")
+
+
+def chapter_play_flag_stream(beats: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Play flags over a table that :func:`start_chaptered_heartbeats` writes: only heartbeats with a chapter count."""
+    return _flagged(beats.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay))
 
 
 def visit_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -170,26 +183,23 @@ def visit_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return st.in_order(df, ["mid", "sid"], st.Visits(vs.GAP_MILLIS))
 
 
-def chapter_stats_stream(flagged: DataFrame, chapters: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def chapter_stats_stream(flagged: DataFrame, delay: str = DEFAULT_DELAY, utc_offset: float = 0) -> DataFrame:
     """Daily chapter video summary over a stream of flagged heartbeats (names added at write time)."""
     df = flagged.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
-    df = df.join(chapters, "video_id")
-    per_device = df.groupBy(F.window("event_time", "1 day"), "chapter_id", "mid").agg(
+    per_device = df.groupBy(_day_window("event_time", utc_offset), "chapter_id", "mid").agg(
         F.sum("is_play").alias("p"), F.sum("play_sec").alias("s")
     )
-    out = per_device.groupBy(F.window(F.window_time("window"), "1 day"), "chapter_id").agg(
+    out = per_device.groupBy(_day_window(F.window_time("window"), utc_offset), "chapter_id").agg(
         F.sum("p").cast("long").alias("number_playback"),
         F.sum("s").cast("long").alias("duration_playback"),
         F.count(F.lit(1)).alias("views"),
     )
     return out.select(
-        *_bounds(), "chapter_id", "number_playback", "duration_playback", "views",
+        *_bounds(utc_offset), "chapter_id", "number_playback", "duration_playback", "views",
         (F.col("duration_playback") / F.col("views")).alias("duration_capita"),
     )
 
 
-
-
 def split_stream(repaired: DataFrame) -> DataFrame:
     """The six outputs of repaired records (``seq, is_new, value``) as one tagged stream.
 
@@ -240,25 +250,52 @@ def start_split(repaired: DataFrame, out: str, checkpoint: str, available_now: b
     return start_to_files(split_stream(repaired), out, checkpoint, partition_by=["output"], available_now=available_now)
 
 
-def start_chapter_stats(flagged: DataFrame, raw_changes_reader, out: str, checkpoint: str,
-                        delay: str = DEFAULT_DELAY, available_now: bool = True) -> StreamingQuery:
-    """Daily chapter summary; chapter names are re-read from the dimensions for every micro-batch."""
-    chapters = vd.video_chapters(raw_changes_reader())
-    stats = chapter_stats_stream(flagged, chapters, delay)
+def start_chaptered_heartbeats(feed: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                               available_now: bool = True) -> StreamingQuery:
+    """Video heartbeats with the chapter of their video, looked up in the current dimensions per micro-batch.
 
+    ``dimensions`` is kept by :func:`start_dimension_changelog` with
+    :data:`CHAPTER_DIMENSIONS`, so a video added while the stream runs counts
+    from then on. Heartbeats whose video has no chapter go to ``<out>_quarantine``.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        names = vd.chapter_names(raw_changes_reader())
-        rows = batch.join(names, "chapter_id", "left").select(
+        chapters = current_attribute(batch.sparkSession, dimensions, "video_info", "chapter_id", "chapter_id")
+        joined = batch.join(chapters.withColumnRenamed("id", "video_id"), "video_id", "left")
+        write_batch(joined.where("chapter_id is null"), f"{out}_quarantine/batch={batch_id}")
+        write_batch(joined.where("chapter_id is not null"), f"{out}/batch={batch_id}")
+
+    w = heartbeat_stream(feed, delay).drop("event_time").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
+    return w.start()
+
+
+def start_chapter_stats(flagged: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                        available_now: bool = True, utc_offset: float = 0) -> StreamingQuery:
+    """Append each closed day of the chapter summary, named with the chapter names known at emit time."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        names = current_attribute(batch.sparkSession, dimensions, "chapter_info", "chapter_name", "chapter_name")
+        rows = batch.join(names.withColumnRenamed("id", "chapter_id"), "chapter_id", "left").select(
             "stt", "edt", "chapter_id", "chapter_name", "number_playback", "duration_playback", "views",
             "duration_capita", emit_millis().alias("ts"),
         )
         write_batch(rows, f"{out}/batch={batch_id}")
 
+    stats = chapter_stats_stream(flagged, delay, utc_offset)
     w = stats.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
     return w.start()
 
 
+def start_source_tables(changes: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the current rows of every source table by merging each micro-batch; see :mod:`learnflow.sinks.keyed`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed.merge(ch.latest_rows_with_order(batch, None, ch.ROW_TYPES), out, batch_id)
+
+    w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="3 seconds")
+    return w.start()
+
+
 def start_dimension_sync(changes: DataFrame, rules_reader, out: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep dimension tables current: each micro-batch appends its newest row per key to a changelog.
@@ -386,6 +423,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 COURSE_DIMENSIONS = ("test_paper", "course_info")
+CHAPTER_DIMENSIONS = ("video_info", "chapter_info")
 DIMENSION_KEY, CHANGE_ORDER = ["table", "id"], ["ts", "seq"]
 
 
@@ -427,24 +465,24 @@ def start_coursed_exams(changes: DataFrame, dimensions: str, out: str, checkpoin
     return w.start()
 
 
-def course_stats_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def course_stats_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY, utc_offset: float = 0) -> DataFrame:
     """Daily course summary over coursed exams: last attempt per user and day, then per course."""
     df = coursed.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
-    last = df.groupBy(F.window("event_time", "1 day"), "course_id", "user_id").agg(
+    last = df.groupBy(_day_window("event_time", utc_offset), "course_id", "user_id").agg(
         F.max_by(F.struct("score_value", "duration_value"), F.struct("ts", "seq")).alias("_w")
     )
-    out = last.groupBy(F.window(F.window_time("window"), "1 day"), "course_id").agg(
+    out = last.groupBy(_day_window(F.window_time("window"), utc_offset), "course_id").agg(
         F.count(F.lit(1)).alias("number_exam"),
         F.avg("_w.score_value").alias("average_score"),
         F.avg("_w.duration_value").alias("average_duration"),
     )
-    return out.select(*_bounds(), "course_id", "number_exam", "average_score", "average_duration")
+    return out.select(*_bounds(utc_offset), "course_id", "number_exam", "average_score", "average_duration")
 
 
 def start_course_stats(coursed: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, utc_offset: float = 0) -> StreamingQuery:
     """Append each closed day of the course summary, named with the course names known at emit time."""
-    return _start_named_courses(course_stats_stream(coursed, delay), dimensions, out, checkpoint, available_now)
+    return _start_named_courses(course_stats_stream(coursed, delay, utc_offset), dimensions, out, checkpoint, available_now)
 
 
 def attempt_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -460,17 +498,17 @@ def attempt_stream(coursed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
 
 def start_course_stats_compat(attempts: DataFrame, dimensions: str, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, utc_offset: float = 0) -> StreamingQuery:
     """Append each closed day of the as-coded course summary over a table that :func:`attempt_stream` writes.
 
     See :func:`learnflow.operators.exams.course_daily_stats_compat`.
     """
     df = attempts.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay)
-    stats = df.groupBy(F.window("event_time", "1 day"), "course_id").agg(
+    stats = df.groupBy(_day_window("event_time", utc_offset), "course_id").agg(
         F.count_if("is_first").alias("number_exam"), F.sum("score_value").alias("score"), F.sum("duration_added").alias("duration")
     )
     examinees = F.when(F.col("number_exam") > 0, F.col("number_exam"))
-    stats = stats.select(*_bounds(), "course_id", "number_exam", (F.col("score") / examinees).alias("average_score"),
+    stats = stats.select(*_bounds(utc_offset), "course_id", "number_exam", (F.col("score") / examinees).alias("average_score"),
                          (F.col("duration") / examinees).alias("average_duration"))
     return _start_named_courses(stats, dimensions, out, checkpoint, available_now)
 

@@ -112,18 +112,18 @@ class Repair(InOrder):
 class Plays(InOrder):
     """Play flags, by the rule of :func:`learnflow.operators.video.play_flags`."""
 
-    payload = "video_id string, play_sec long"
+    payload = "video_id string, play_sec long, chapter_id string"
     memory = "armed boolean, video_id string, play_sec long"
-    output = "mid string, seq long, ts long, video_id string, play_sec long, is_play int"
+    output = "mid string, seq long, ts long, video_id string, play_sec long, is_play int, chapter_id string"
 
     def __init__(self, threshold: int = 20):
         self.threshold = threshold
 
-    def take(self, memory, ts, seq, text_key, video, seconds):
+    def take(self, memory, ts, seq, text_key, video, seconds, chapter):
         armed, last_video, last_seconds = memory or (False, None, None)
         switched = armed and last_video != video and last_seconds <= self.threshold
         is_play = int(seconds > self.threshold or switched)
-        return (armed or seconds > self.threshold, video, seconds), [(seq, ts, video, seconds, is_play)]
+        return (armed or seconds > self.threshold, video, seconds), [(seq, ts, video, seconds, is_play, chapter)]
 
 
 class Attempts(InOrder):

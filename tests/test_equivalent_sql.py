@@ -50,6 +50,9 @@ PAIRS = {
     "related_courses": (audience.related_courses, audience.RELATED_COURSES_SQL),
     "course_funnel": (audience.course_funnel, audience.COURSE_FUNNEL_SQL),
     "question_item_analysis": (audience.question_item_analysis, audience.QUESTION_ITEM_ANALYSIS_SQL),
+    "video_drop_off": (audience.video_drop_off, audience.VIDEO_DROP_OFF_SQL),
+    "order_channels": (audience.order_channels, audience.ORDER_CHANNELS_SQL),
+    "account_erasure": (audience.account_erasure, audience.ACCOUNT_ERASURE_SQL),
     "learner_course_progress": (audience.learner_course_progress, audience.LEARNER_COURSE_PROGRESS_SQL),
     "log_start": (logs.log_start, logs.LOG_START_SQL),
     "log_display": (logs.log_display, logs.LOG_DISPLAY_SQL),

@@ -6,7 +6,7 @@ import json
 import os
 import tempfile
 
-from learnflow.plans import exams, jobs, logs
+from learnflow.plans import audience, exams, jobs, logs
 
 
 def test_backfill_replaces_only_its_days(spark, small_dir):
@@ -33,6 +33,27 @@ def test_log_split_writes_six_outputs(spark, small_dir):
         assert r.fields.get("is_new") == repaired[r.seq]
 
 
+def test_rows_missing_from_the_written_split_are_reported(spark, small_dir, tmp_path):
+    out = str(tmp_path / "split")
+    jobs.run_log_split(spark, small_dir, out)
+    assert jobs.log_split_differences(spark, small_dir, out).count() == 0
+    lost = spark.read.parquet(f"{out}/action").select("log_ts").first()
+    rows = spark.read.parquet(f"{out}/action").where(f"log_ts <> {lost.log_ts}").toPandas()
+    fields = spark.read.parquet(f"{out}/action").schema
+    spark.createDataFrame(rows, fields).write.mode("overwrite").parquet(f"{out}/action")
+    (found,) = jobs.log_split_differences(spark, small_dir, out).collect()
+    assert found.output == "action" and found.written < found.expected
+
+
+def test_erased_accounts_leave_both_feeds(spark, small_dir, tmp_path):
+    jobs.run_account_erasure(spark, small_dir, str(tmp_path), ("1", "1016"))
+    listed = spark.read.parquet(f"{tmp_path}/erased_records")
+    for name in ("db_changes", "app_logs"):
+        before, after = (spark.read.parquet(f"{folder}/{name}.parquet").select("seq").distinct().count() for folder in (small_dir, tmp_path))
+        assert before == after + listed.where(listed.feed == name).count()
+    assert audience.account_erasure(spark, str(tmp_path)).count() == 0
+
+
 def test_route_facts_one_folder_per_sink(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="learnflow-route-"), "routed")
     jobs.run_route_facts(spark, small_dir, out)
