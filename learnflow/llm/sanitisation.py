@@ -3,11 +3,11 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their
 form. Removing them may not be enough: a word that hardly occurs but next to
 one address identifies it as well. So the corpus tells how much each
-neighbouring word discloses: the share of an entity's information,
-``1 - log P(entity | word) / log P(entity)``, that the word gives away. The
-neighbours of every entity are judged, those seen once included. Words above
-the threshold are marked too, wherever they occur, and are generalised or
-removed with the entities.
+neighbouring word discloses: who reads it still lacks ``-log2 P(entity | word)``
+bits to know the entity. The neighbours of every entity are judged, those seen
+once included. Words that leave too few bits are marked too, wherever they
+occur, and are removed with the entities. The limit is the same for a corpus of
+any size.
 """
 
 from __future__ import annotations
@@ -84,8 +84,14 @@ def neighbours(text: str, spans: list[Span]) -> list[tuple[int, int, int]]:
     """``(entity, word, surroundings)`` hashes for each word around each entity."""
     found = []
     for start, _, end in spans:
-        before = WORD.findall(text[max(0, start - REACH) : start])[-NEIGHBOURS:]
-        after = WORD.findall(text[end : end + REACH])[:NEIGHBOURS]
+        low, high = max(0, start - REACH), end + REACH
+        # Words that the reach cuts in two are no words of the text.
+        while 0 < low < start and text[low - 1].isalpha():
+            low += 1
+        while end < high < len(text) and text[high].isalpha():
+            high -= 1
+        before = WORD.findall(text[low:start])[-NEIGHBOURS:]
+        after = WORD.findall(text[end:high])[:NEIGHBOURS]
         words = [w.lower() for w in before + after]
         around = _hash(" ".join(words))
         found += [(_hash(text[start:end].lower()), _hash(w), around) for w in words]
@@ -144,16 +150,16 @@ def _places(texts: DataFrame, wanted: HashFilter) -> DataFrame:
 
 
 def find_personal_data(
-    docs: DataFrame, disclosure: float = 0.9, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, bits_left: float = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(id, key, entities, terms)`` for every row, both ``array<struct<start, kind, end>>`` in code points.
 
-    A word is a term to hide if it gives away at least ``disclosure`` of an
-    entity's information. ``P(entity | word)`` is the part of the word's
+    A word is a term to hide if it leaves at most ``bits_left`` bits to know an
+    entity: two bits are a chance of one in four. ``P(entity | word)`` is the part of the word's
     occurrences that stand next to the entity, with one more assumed elsewhere.
     Copies of one passage around an entity count once. Terms that lie inside an
     entity aren't listed again. Null texts count as empty. Repeated rows get
-    equal results.
+    equal results; an empty table gives no rows.
     """
     texts = _with_key(docs, id_col, text_col)
     id_type = texts.schema["id"].dataType.simpleString()
@@ -166,23 +172,19 @@ def find_personal_data(
             found = [(t, entities(t)) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([s for _, s in found], span_type),
-                 pa.array([neighbours(t, s) for t, s in found], near_type), pa.array([t.count(" ") + 1 for t, _ in found], pa.int64())],
-                ["id", "key", "entities", "near", "words"],
+                 pa.array([neighbours(t, s) for t, s in found], near_type)],
+                ["id", "key", "entities", "near"],
             )
 
     near = "array<struct<entity: long, word: long, around: long>>"
-    first = materialise(texts.mapInArrow(run, f"id {id_type}, key long, entities {span}, near {near}, words long"))
+    first = materialise(texts.mapInArrow(run, f"id {id_type}, key long, entities {span}, near {near}"))
 
     met = first.select(F.inline("near")).groupBy("entity", "word", "around").agg(F.count("*").alias("n"))
-    met = materialise(met)
-    entity = met.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
     pairs = met.groupBy("entity", "word").agg(F.sum("n").alias("beside"), F.count("*").alias("together"))
-    corpus = first.agg(F.sum("words")).first()[0] or 0
     totals = _count_words(texts)
     elsewhere = F.greatest(F.lit(0), F.col("n") - F.col("beside"))
     given = F.col("together") / (F.col("together") + elsewhere + 1)
-    share = 1 - F.log(given) / F.log(F.col("seen") / F.lit(float(corpus + 2)))
-    terms = materialise(pairs.join(totals, "word").join(entity, "entity").where(share >= disclosure).select("word").distinct())
+    terms = materialise(pairs.join(totals, "word").where(-F.log2(given) <= bits_left).select("word").distinct())
 
     places = _places(texts, HashFilter(terms, "word", 26)).join(terms, "word")
     hidden = places.groupBy("id", "key").agg(

@@ -9,8 +9,9 @@ segment holds consecutive documents in ascending key order:
   the key and the row of its first document;
 * the raw ids of all documents, each closed by the end id.
 
-A lookup hashes the key to a bucket, the bucket's displacement leads to one
-slot, and the slot's fingerprint tells whether the key is there at all.
+A small table, ``_places``, tells which file may hold a key. A lookup opens
+that file alone and hashes the key to a bucket; the bucket's displacement leads
+to one slot, and the slot's fingerprint tells whether the key is there at all.
 Everything is written and read by Spark, so a store can lie wherever Spark can
 write; a lost task is simply run again.
 """
@@ -31,6 +32,7 @@ HEADER = struct.Struct("<8sQQQQQ")
 NO_KEY = -(1 << 63)  # stands for a null key
 KEYS_PER_BUCKET = 4
 PIECES_KEPT = 400_000
+PLACES = "file string, low long, high long"  # a segment in the file holds keys from low to high
 # Marks that form one unit of the tokenizer where they follow a word.
 MARKS = ".,!%$&*#|"
 # Letters up to here are letters to every Unicode version a tokenizer may use.
@@ -59,7 +61,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.letters = _byte_letters()
         self.first, self.later = _Pieces(self, ""), _Pieces(self, " ")
@@ -78,6 +80,8 @@ class Encoder:
         """Ids of a whole text; none for null or an empty text."""
         if not text:
             return b""
+        if any(token in text for token in self.special):  # these count before any cut
+            return self.whole(text)
         start, *rest = text.split(" ")
         try:
             return self.first[start] + b"".join(map(self.later.__getitem__, rest))
@@ -285,6 +289,15 @@ def write_store(
     packed = ordered.mapInArrow(run, "segment binary").select(F.col("segment").cast("string"))
     packed.write.option("maxRecordsPerFile", segments_per_file).option("lineSep", "\n").text(path)
 
+    def ranges(batches):
+        for batch in batches:
+            ends = [(file, s.keys[0], s.keys[-1]) for file, content in zip(batch.column(0).to_pylist(), batch.column(1))
+                    for s in segments(content.as_buffer())]
+            file, low, high = zip(*ends) if ends else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(file, pa.string()), pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["file", "low", "high"])
+
+    _files(docs.sparkSession, path).mapInArrow(ranges, PLACES).write.parquet(f"{path}/_places")
+
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
     """``(file, content)`` of the shard files; file names sort in id order."""
@@ -322,9 +335,20 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path).mapInArrow(run, "id long, file string, segment int, row long, local_start long, n_tokens long, ids_crc32 long")
 
 
+def files_holding(spark: SparkSession, path: str, keys: Iterable[int]) -> list[str]:
+    """The shard files whose range of keys takes in any of the given ones."""
+    asked = F.array(*[F.lit(int(k)) for k in keys]).cast("array<long>")
+    places = spark.read.schema(PLACES).parquet(f"{path}/_places")
+    places = places.where(F.exists(asked, lambda k: (k >= F.col("low")) & (k <= F.col("high"))))
+    return [f"{path}/{r.file}" for r in places.select("file").distinct().collect()]
+
+
 def fetch(spark: SparkSession, path: str, keys: Iterable[int]) -> DataFrame:
-    """``(id, ids)`` of the documents with the given keys, by one index probe per key and segment."""
+    """``(id, ids)`` of the documents with the given keys; only the files that may hold them are opened."""
     wanted = np.unique(np.array(list(keys), np.int64))
+    files = files_holding(spark, path, wanted)
+    if not files:
+        return spark.createDataFrame([], "id long, ids array<long>")
 
     def run(batches):
         for batch in batches:
@@ -338,7 +362,7 @@ def fetch(spark: SparkSession, path: str, keys: Iterable[int]) -> DataFrame:
                             row += 1
                     yield pa.RecordBatch.from_arrays([pa.array(found_keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["id", "ids"])
 
-    return _files(spark, path).select("content").mapInArrow(run, "id long, ids array<long>")
+    return spark.read.format("binaryFile").load(files).select("content").mapInArrow(run, "id long, ids array<long>")
 
 
 def with_starts(found: DataFrame) -> DataFrame:

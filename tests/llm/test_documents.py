@@ -178,7 +178,7 @@ def test_personal_data_and_disclosing_words(spark, odd_docs, no_docs):
     texts = [f"{a} {b} zorblat ann@mail.example.org {c} {d}" for a, b, c, d in
              (("red", "fox", "runs", "far"), ("old", "man", "sits", "here"), ("new", "car", "stops", "now"), ("big", "dog", "eats", "well"))]
     texts += ["the zorblat again", "1.2.3.4, 999.1.1.1, 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999", "é a@b a@b.c_d@e.f @x.y"]
-    found = sanitisation.find_personal_data(docs_of(spark, texts), disclosure=0.8)
+    found = sanitisation.find_personal_data(docs_of(spark, texts), bits_left=0.7)
     rows = {r.id: r for r in found.collect()}
     assert [(s.kind, texts[5][s.start : s.end]) for s in rows[5].entities] == [
         ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
@@ -199,6 +199,14 @@ def test_neighbours_of_every_entity_are_judged(spark):
     assert terms == {"quendle", "tamsel"}
 
 
+def test_words_cut_by_the_reach_are_no_neighbours():
+    # The address is made up for the test.
+    text = "x" * 30 + "," * (sanitisation.REACH - 5) + "bob@mail.example.org" + "," * (sanitisation.REACH - 5) + "y" * 30
+    assert sanitisation.neighbours(text, sanitisation.entities(text)) == []
+    near = f"{'x' * 30} bob@mail.example.org {'y' * 30}"
+    assert len(sanitisation.neighbours(near, sanitisation.entities(near))) == 2
+
+
 def test_token_store_round_trip(spark, odd_docs, no_docs, tokenizer_file):
     from tokenizers import Tokenizer
 
@@ -208,13 +216,14 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, tokenizer_file):
     path = new_folder(spark, "store")
     token_store.write_store(docs, path, tokenizer_file, segment_ids=50)
     start = 0
-    reference.encode_special_tokens = True
     for r in token_store.with_starts(token_store.read_store(spark, path)).orderBy("id").collect():
         ids = np.array([*reference.encode(texts[r.id] or "", add_special_tokens=False).ids, 0], "<u4")
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
     wanted = {r.id: r.ids for r in token_store.fetch(spark, path, [3, 4, 99]).collect()}
     assert wanted == {i: [*reference.encode(texts[i] or "", add_special_tokens=False).ids, 0] for i in (3, 4)}
+    assert len(token_store.files_holding(spark, path, [3])) == 1 and token_store.files_holding(spark, path, [99]) == []
+    assert token_store.fetch(spark, path, [99]).count() == 0
     for name, rows in (("odd", odd_docs), ("empty", no_docs)):
         path = new_folder(spark, name)
         token_store.write_store(rows, path, tokenizer_file)
