@@ -1,12 +1,14 @@
-"""Helpers shared by the corpus operators: materialising results, numbering rows and fixed-size hash filters."""
+"""Helpers shared by the corpus operators: materialising results, numbering rows, slicing batches and fixed-size hash filters."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,17 @@ def numbered(df: DataFrame, *order: str) -> DataFrame:
     return found.drop("_part", "_id", "_shift")
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut into small ones without copying.
+
+    Texts take several times their size as Python strings, so a task that
+    turns a column into a list should hold few of them at once.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class HashFilter:
     """A bitmap of fixed size that tells which 64-bit hashes may be in a set.
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.common import HashFilter
+from learnflow.llm.common import HashFilter, in_slices
 
 WINDOW = 5
 # Windows with fewer ordinary words than this say too little about an item.
@@ -155,7 +155,7 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, wanted: HashFi
 
     def run(batches):
         codes = _Codes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, hashes, places, slots, written = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = cut(text)

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnflow.llm.common import in_slices
+
 BUCKETS = 1 << 18
 GRAM_SIZES = (3, 4)
 # A word equal to the one before it also counts as this symbol, whatever the word is.
@@ -153,7 +155,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     def run(batches):
         odds = _WordOdds(model.odds)
-        for batch in batches:
+        for batch in in_slices(batches):
             out = []
             for text in batch.column(1).to_pylist():
                 words = text.split() if text else []

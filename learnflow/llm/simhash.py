@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.llm.common import materialise
+from learnflow.llm.common import in_slices, materialise
 
 HASH_SEED = 42
 # Bits of a part that a Hamming code covers; the rest of the part is free, each value its own anchor.
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``(id, fingerprint)`` for every row; ASCII letters are lower-cased, words end at ASCII white space."""
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             values = [fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["id", "fingerprint"])
 

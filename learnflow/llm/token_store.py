@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from learnflow.llm.common import in_slices
+
 MAGIC = b"TOKSEG01"
 HEADER = struct.Struct("<8sQQQQQ")
 NO_KEY = -(1 << 63)  # stands for a null key
@@ -131,6 +133,11 @@ def encoder(tokenizer_file: str) -> Encoder:
     return _encoders[tokenizer_file]
 
 
+def forget_encoders() -> None:
+    """Free the encoders of this process with all remembered pieces, since Spark uses its Python workers again."""
+    _encoders.clear()
+
+
 # --- the hash index -------------------------------------------------------
 
 
@@ -272,7 +279,7 @@ def write_store(
     def run(batches):
         encode = encoder(tokenizer_file)
         keys, texts, size = [], [], 0
-        for batch in batches:
+        for batch in in_slices(batches):
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encode(text)
                 keys.append(key)
@@ -290,6 +297,7 @@ def write_store(
     packed.write.option("maxRecordsPerFile", segments_per_file).option("lineSep", "\n").text(path)
 
     def ranges(batches):
+        forget_encoders()  # the texts are encoded by now
         for batch in batches:
             ends = [(file, s.keys[0], s.keys[-1]) for file, content in zip(batch.column(0).to_pylist(), batch.column(1))
                     for s in segments(content.as_buffer())]

@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from learnflow.llm import backoff_lm, mixing, quality_classifier, sanitisation, simhash, target_likeness, token_store
-from learnflow.llm.common import new_folder
+from learnflow.llm.common import in_slices, new_folder
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -235,3 +236,15 @@ def test_hash_index_is_minimal_and_perfect():
     moves, slots = token_store.build_index(keys)
     assert sorted(slots) == list(range(len(keys)))
     assert (token_store.find_slots(keys, moves, len(keys)) == slots).all()
+
+
+def test_large_batches_are_read_in_slices():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(n))}) for n in (0, 7, 3)]
+    assert [b.column(0).to_pylist() for b in in_slices(batches, 3)] == [[0, 1, 2], [3, 4, 5], [6], [0, 1, 2]]
+
+
+def test_encoders_are_freed(tokenizer_file):
+    first = token_store.encoder(tokenizer_file)
+    assert token_store.encoder(tokenizer_file) is first
+    token_store.forget_encoders()
+    assert token_store.encoder(tokenizer_file) is not first
