@@ -6,7 +6,27 @@ from types import SimpleNamespace
 
 from pyspark.sql import Row
 
-from learnflow.streaming import state
+from learnflow.streaming import jobs, state
+from learnflow.streaming.sources import file_feed
+
+
+def test_streams_keep_state_in_no_more_partitions_than_cores(spark, tmp_path):
+    """A session set up for large batch jobs doesn't multiply the files of every micro-batch."""
+    change = '{"database":"edu","table":"test_exam","type":"insert","ts":1756684800,"data":{"id":"1","score":"70"}}'
+    rows = [(0, 0, None, change)]
+    spark.createDataFrame(rows, "seq bigint, src_partition int, kafka_ts timestamp, value string").write.parquet(f"{tmp_path}/feed")
+    before = spark.conf.get(jobs.PARTITIONS)
+    spark.conf.set(jobs.PARTITIONS, "64")
+    try:
+        facts = jobs.exam_fact_stream(file_feed(spark, f"{tmp_path}/feed"))
+        query = jobs.start_to_files(facts, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get(jobs.PARTITIONS) == "64"
+    finally:
+        spark.conf.set(jobs.PARTITIONS, before)
+    used = {s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators}
+    assert used == {spark.sparkContext.defaultParallelism}
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
 
 
 class Entry:
