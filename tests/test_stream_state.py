@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from learnflow.streaming import jobs, state
 from learnflow.streaming.sources import file_feed
@@ -29,6 +30,18 @@ def test_streams_keep_state_in_no_more_partitions_than_cores(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 1
 
 
+def test_one_device_is_split_by_several_tasks(spark):
+    """The repair leaves a device's records in one partition; the split spreads them again."""
+    log = '{"common":{"mid":"load-test"},"ts":1756684800000,"page":{"page_id":"home"}}'
+    records = spark.range(200).coalesce(1).select(F.col("id").alias("seq"), F.lit("0").alias("is_new"), F.lit(log).alias("value"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = jobs.split_stream(records).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 200
+
+
 class Entry:
     """A value state that counts its calls."""
 
